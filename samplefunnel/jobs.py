@@ -7,11 +7,18 @@ DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from samplefunnel.operators import cleaning, dimensions, facts, funnel, rules
+from samplefunnel.operators import cleaning, dimensions, extracts, facts, funnel, quality, rules
+from samplefunnel.plans import reports
 from samplefunnel.sources import tables
 
+# Run identity used by the named jobs; a run's time is a parameter, never the clock.
+RUN_ID = "run_20251101_093000"
+AS_OF = dt.datetime(2025, 11, 1, 9, 30, 0)
+
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_lines(spark, root)
@@ -146,3 +153,119 @@ def clean_division_lines(spark: SparkSession, root: str) -> DataFrame:
 def coerce_dates(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.coerce_dates(_lines(spark, root))
 
+
+
+# --- extracts ---------------------------------------------------------------
+
+def zone_extract(spark: SparkSession, root: str) -> DataFrame:
+    return extracts.zone_extract(_lines(spark, root), _rules(spark, root))
+
+
+def division_extract(spark: SparkSession, root: str) -> DataFrame:
+    return extracts.division_extract(_lines(spark, root), _rules(spark, root))
+
+
+def extract_without_rules(spark: SparkSession, root: str) -> DataFrame:
+    return extracts.zone_extract(_lines(spark, root), None)
+
+
+def column_widths(spark: SparkSession, root: str) -> DataFrame:
+    return extracts.column_widths(zone_extract(spark, root))
+
+
+def extract_preview(spark: SparkSession, root: str) -> DataFrame:
+    return extracts.extract_preview(zone_extract(spark, root))
+
+
+def artifact_names(spark: SparkSession, root: str) -> DataFrame:
+    lines = _lines(spark, root)
+    zone_facts = facts.collapse(lines, _rules(spark, root))
+    return reports.artifact_names(dimensions.zone_labels(zone_facts),
+                                  dimensions.extract_zone_labels(lines),
+                                  dimensions.division_labels(lines), AS_OF)
+
+
+# --- quality ----------------------------------------------------------------
+
+def volume_stats(spark: SparkSession, root: str) -> DataFrame:
+    lines = _lines(spark, root)
+    return quality.volume_stats(lines, facts.collapse(lines, _rules(spark, root)))
+
+
+def unmatched_rules(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unmatched_rules(_lines(spark, root), _rules(spark, root))
+
+
+def unmapped_statuses(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unmapped_statuses(_zone_facts(spark, root))
+
+
+def tally_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.tally_check(zone_summary(spark, root))
+
+
+def reason_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.reason_check(_zone_facts(spark, root))
+
+
+def zone_total_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.zone_total_check(_zone_facts(spark, root))
+
+
+def label_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.label_conflicts(_lines(spark, root))
+
+
+def duplicate_area_managers(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_area_managers(area_labels(spark, root))
+
+
+def extract_vs_summary(spark: SparkSession, root: str) -> DataFrame:
+    return quality.extract_vs_summary(zone_extract(spark, root), zone_summary(spark, root))
+
+
+def source_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.source_check(zone_extract(spark, root), _lines(spark, root))
+
+
+def value_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.value_profile(_lines(spark, root))
+
+
+def top_values(spark: SparkSession, root: str) -> DataFrame:
+    return quality.top_values(value_profile(spark, root))
+
+
+def address_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.address_check(_lines(spark, root),
+                                 tables.read_table(spark, root, "division_directory"))
+
+
+def quality_findings(spark: SparkSession, root: str) -> DataFrame:
+    lines = _lines(spark, root)
+    rule_table = _rules(spark, root)
+    zone_facts = reports.persist(facts.collapse(lines, rule_table))
+    summary = funnel.zone_summary_from_facts(zone_facts)
+    return quality.quality_findings({
+        "unmatched_rules": quality.unmatched_rules(lines, rule_table),
+        "unmapped_statuses": quality.unmapped_statuses(zone_facts),
+        "tally_check": quality.tally_check(summary),
+        "reason_check": quality.reason_check(zone_facts),
+        "zone_total_check": quality.zone_total_check(zone_facts),
+        "label_conflicts": quality.label_conflicts(lines),
+        "duplicate_area_managers": quality.duplicate_area_managers(funnel.area_labels(zone_facts)),
+        "extract_vs_summary": quality.extract_vs_summary(
+            extracts.zone_extract(lines, rule_table), summary),
+    })
+
+
+# --- complete runs ----------------------------------------------------------
+
+def complete_zone_reports(spark: SparkSession, root: str) -> DataFrame:
+    return reports.complete_zone_reports(_lines(spark, root), _rules(spark, root), RUN_ID, AS_OF,
+                                         reports.output_root(spark))
+
+
+def complete_division_reports(spark: SparkSession, root: str) -> DataFrame:
+    return reports.complete_division_reports(_lines(spark, root), _rules(spark, root), RUN_ID,
+                                             AS_OF, reports.output_root(spark))

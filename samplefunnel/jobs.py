@@ -11,13 +11,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samplefunnel.operators import cleaning, dimensions, extracts, facts, funnel, quality, rules
+from samplefunnel.operators import (cleaning, dimensions, extracts, facts, funnel, grids, outbox,
+                                    quality, rules)
 from samplefunnel.plans import reports
-from samplefunnel.sources import tables
+from samplefunnel.sources import artifacts, tables
 
 # Run identity used by the named jobs; a run's time is a parameter, never the clock.
 RUN_ID = "run_20251101_093000"
 AS_OF = dt.datetime(2025, 11, 1, 9, 30, 0)
+# Sender and blind-copy list of the prepared messages.
+SENDER = "sample-reports@example.com"
+BCC = ("sample-reports-archive@example.com",)
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -269,3 +273,132 @@ def complete_zone_reports(spark: SparkSession, root: str) -> DataFrame:
 def complete_division_reports(spark: SparkSession, root: str) -> DataFrame:
     return reports.complete_division_reports(_lines(spark, root), _rules(spark, root), RUN_ID,
                                              AS_OF, reports.output_root(spark))
+
+
+# --- report files and grids -------------------------------------------------
+
+def list_artifacts(spark: SparkSession, root: str) -> DataFrame:
+    return artifacts.list_artifacts(tables.read_table(spark, root, "report_files"))
+
+
+def latest_run(spark: SparkSession, root: str) -> DataFrame:
+    return artifacts.latest_run(list_artifacts(spark, root))
+
+
+def match_artifacts(spark: SparkSession, root: str) -> DataFrame:
+    return artifacts.match_artifacts(list_artifacts(spark, root))
+
+
+def _cells(spark: SparkSession, root: str) -> DataFrame:
+    return tables.read_table(spark, root, "report_cells")
+
+
+def _merges(spark: SparkSession, root: str) -> DataFrame:
+    return tables.read_table(spark, root, "report_merges")
+
+
+def fill_merged(spark: SparkSession, root: str) -> DataFrame:
+    return grids.fill_merged(_cells(spark, root), _merges(spark, root))
+
+
+def locate_table(spark: SparkSession, root: str) -> DataFrame:
+    return grids.locate_table(_cells(spark, root))
+
+
+def table_body(spark: SparkSession, root: str) -> DataFrame:
+    cells = _cells(spark, root)
+    return grids.table_body(cells, grids.locate_table(cells))
+
+
+def map_headers(spark: SparkSession, root: str) -> DataFrame:
+    cells = _cells(spark, root)
+    return grids.map_headers(cells, _merges(spark, root), grids.locate_table(cells))
+
+
+def reload_summaries(spark: SparkSession, root: str) -> DataFrame:
+    return grids.reload_summaries(_cells(spark, root), _merges(spark, root))
+
+
+def reload_division_summaries(spark: SparkSession, root: str) -> DataFrame:
+    return grids.reload_division_summaries(_cells(spark, root))
+
+
+# --- recipients and messages ------------------------------------------------
+
+def _directory(spark: SparkSession, root: str) -> DataFrame:
+    return tables.read_table(spark, root, "division_directory")
+
+
+def area_cc_lists(spark: SparkSession, root: str) -> DataFrame:
+    return outbox.area_cc_lists(_lines(spark, root))
+
+
+def directory_lists(spark: SparkSession, root: str) -> DataFrame:
+    return outbox.directory_lists(_directory(spark, root))
+
+
+def attach_recipients(spark: SparkSession, root: str) -> DataFrame:
+    return outbox.attach_recipients(division_labels(spark, root), _directory(spark, root))
+
+
+def route_cc(spark: SparkSession, root: str) -> DataFrame:
+    return outbox.route_cc(division_labels(spark, root), tables.read_table(spark, root, "cc_routes"))
+
+
+def html_table(spark: SparkSession, root: str) -> DataFrame:
+    return outbox.html_table(zone_totals(spark, root))
+
+
+def _zone_messages(spark: SparkSession, root: str) -> DataFrame:
+    lines = _lines(spark, root)
+    rule_table = _rules(spark, root)
+    manifest = reports.complete_zone_reports(lines, rule_table, RUN_ID, AS_OF,
+                                             reports.output_root(spark))
+    tables_html = outbox.html_table(funnel.zone_totals(funnel.zone_summary(lines, rule_table)))
+    return outbox.zone_outbox(dimensions.zone_list(lines), manifest, tables_html, RUN_ID, AS_OF,
+                              SENDER, BCC)
+
+
+def _division_messages(spark: SparkSession, root: str) -> DataFrame:
+    lines = _lines(spark, root)
+    rule_table = _rules(spark, root)
+    manifest = reports.complete_division_reports(lines, rule_table, RUN_ID, AS_OF,
+                                                 reports.output_root(spark))
+    labels = dimensions.division_labels(lines)
+    return outbox.division_outbox(
+        labels, outbox.attach_recipients(labels, _directory(spark, root)),
+        outbox.route_cc(labels, tables.read_table(spark, root, "cc_routes")),
+        funnel.division_summary(lines, rule_table), manifest, RUN_ID, AS_OF, SENDER, BCC)
+
+
+def zone_outbox(spark: SparkSession, root: str) -> DataFrame:
+    return _zone_messages(spark, root)
+
+
+def division_outbox(spark: SparkSession, root: str) -> DataFrame:
+    return _division_messages(spark, root)
+
+
+def send_log(spark: SparkSession, root: str) -> DataFrame:
+    lines = _lines(spark, root)
+    rows = outbox.send_log_rows(_zone_messages(spark, root), dimensions.zone_list(lines),
+                                _division_messages(spark, root), dimensions.division_labels(lines),
+                                RUN_ID, AS_OF)
+    log_path = reports.output_root(spark) + "/send_log"
+    outbox.append_send_log(rows, log_path)
+    logged = spark.read.schema(rows.schema).parquet(log_path)
+    return logged.filter(logged.run_id == RUN_ID).select(
+        "run_id", "run_date", "logged_at", "kind", "group_key", "group_name", "recipients")
+
+
+def delivery_audit(spark: SparkSession, root: str) -> DataFrame:
+    lines = _lines(spark, root)
+    rule_table = _rules(spark, root)
+    out_root = reports.output_root(spark)
+    manifest = reports.complete_zone_reports(lines, rule_table, RUN_ID, AS_OF, out_root)
+    tables_html = outbox.html_table(funnel.zone_totals(funnel.zone_summary(lines, rule_table)))
+    messages = outbox.zone_outbox(dimensions.zone_list(lines), manifest, tables_html, RUN_ID,
+                                  AS_OF, SENDER, BCC)
+    extract_rows = reports.read_back(spark, f"{out_root}/{RUN_ID}/zone_extract",
+                                     extracts.zone_extract(lines, rule_table).schema)
+    return outbox.delivery_audit(manifest, messages, extract_rows, lines, RUN_ID)

@@ -138,3 +138,49 @@ SELECT c.zone_code, c.area_code,
             ELSE c.area_code || ' - ' || coalesce(h.area_hq, h.rep_hq) END AS area_label,
        c.area_manager, c.* EXCLUDE (zone_code, area_code, area_manager)
 FROM counts c JOIN hqs h USING ({keys})"""
+
+
+def clean_zone_cte(name: str = "zone_clean") -> str:
+    """CTE of zone-cleaned lines: keys present, codes non-blank, zone code and name trimmed."""
+    return f"""
+{name} AS (
+  SELECT * REPLACE ({strip('zone_code')} AS zone_code, {strip('zone_manager')} AS zone_manager)
+  FROM request_lines
+  WHERE zone_code IS NOT NULL AND zone_manager IS NOT NULL AND area_code IS NOT NULL
+    AND area_manager IS NOT NULL AND {strip('zone_code')} <> '' AND {strip('area_code')} <> '')"""
+
+
+def clean_division_cte(name: str = "division_clean") -> str:
+    """CTE of division-cleaned lines: keys present, codes non-blank and trimmed."""
+    return f"""
+{name} AS (
+  SELECT * REPLACE ({strip('division_code')} AS division_code, {strip('area_code')} AS area_code)
+  FROM request_lines
+  WHERE division_code IS NOT NULL AND area_code IS NOT NULL AND area_manager IS NOT NULL
+    AND {strip('division_code')} <> '' AND {strip('area_code')} <> '')"""
+
+
+def to_day(x: str) -> str:
+    """A raw date text as a day, or NULL (same formats as the Spark parser)."""
+    s = strip(x)
+    return f"""(CASE
+  WHEN regexp_full_match({s}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+    THEN CAST(try_strptime({s}, '%Y-%m-%d %H:%M:%S') AS DATE)
+  WHEN regexp_full_match({s}, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+    THEN CAST(try_strptime({s}, '%Y-%m-%d') AS DATE)
+  WHEN regexp_full_match({s}, '\\d{{2}}/\\d{{2}}/\\d{{4}}')
+    THEN CAST(try_strptime({s}, '%d/%m/%Y') AS DATE)
+  WHEN regexp_full_match({s}, '\\d{{1,7}}') AND TRY_CAST({s} AS INTEGER) <= 2958465
+    THEN CAST(DATE '1899-12-30' + TRY_CAST({s} AS INTEGER) AS DATE)
+END)"""
+
+
+def modal(src: str, keys: str, col: str, alias: str) -> str:
+    """Most frequent non-null ``col`` per ``keys``, ties to the smallest value."""
+    return f"""
+{alias} AS (
+  SELECT {keys}, {col} FROM (
+    SELECT {keys}, {col},
+           row_number() OVER (PARTITION BY {keys} ORDER BY count(*) DESC, {col}) AS rn
+    FROM {src} WHERE {col} IS NOT NULL GROUP BY {keys}, {col})
+  WHERE rn = 1)"""

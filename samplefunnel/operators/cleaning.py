@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from samplefunnel.functions import sqltext
 from samplefunnel.functions.dates import DATE_COLUMNS, display_date, to_day
 from samplefunnel.functions.text import strip_ws
 
@@ -62,3 +63,19 @@ def coerce_dates(lines: DataFrame) -> DataFrame:
     days = lines.select("row_ord", *[to_day(c).alias(c) for c in DATE_COLUMNS])
     return days.select("row_ord", *DATE_COLUMNS,
                        *[display_date(c).alias(f"{c}_text") for c in DATE_COLUMNS])
+
+
+# Reference SQL (see samplefunnel.functions.sqltext).
+CLEAN_ZONE_LINES_SQL = f"""WITH {sqltext.clean_zone_cte().lstrip()}
+SELECT row_ord, request_id, zone_code, zone_manager, area_code, area_manager FROM zone_clean"""
+
+CLEAN_DIVISION_LINES_SQL = f"""WITH {sqltext.clean_division_cte().lstrip()}
+SELECT row_ord, request_id, division_code, affiliate, division_name, area_code, area_manager
+FROM division_clean"""
+
+COERCE_DATES_SQL = f"""WITH d AS (
+  SELECT row_ord, {", ".join(f"{sqltext.to_day(c)} AS {c}" for c in DATE_COLUMNS)}
+  FROM request_lines)
+SELECT row_ord, {", ".join(DATE_COLUMNS)},
+       {", ".join(f"strftime({c}, '%d/%m/%Y') AS {c}_text" for c in DATE_COLUMNS)}
+FROM d"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from samplefunnel.functions import sqltext
 from samplefunnel.functions.text import first_nn
 from samplefunnel.operators.cleaning import clean_division_lines, clean_zone_lines
 
@@ -51,3 +52,32 @@ def zone_list(lines: DataFrame, prefix: str = MAILED_ZONE_PREFIX) -> DataFrame:
     return (kept.groupBy("zone_code")
             .agg(F.mode("zone_manager", True).alias("zone_name"),
                  F.mode("zone_email", True).alias("zone_email")))
+
+
+# Reference SQL (see samplefunnel.functions.sqltext).
+ZONE_LABELS_SQL = f"""WITH {sqltext.rules_ctes()},{sqltext.resolved_ctes()},{sqltext.facts_cte()},
+zones AS (SELECT DISTINCT zone_code FROM facts),
+{sqltext.modal('facts', 'zone_code', 'zone_manager', 'names').lstrip()},
+{sqltext.modal('facts', 'zone_code', 'zone_email', 'emails').lstrip()}
+SELECT z.zone_code, n.zone_manager AS zone_name, e.zone_email
+FROM zones z LEFT JOIN names n USING (zone_code) LEFT JOIN emails e USING (zone_code)"""
+
+EXTRACT_ZONE_LABELS_SQL = f"""WITH {sqltext.clean_zone_cte().lstrip()}
+SELECT zone_code,
+       arg_min(zone_manager, row_ord) FILTER (WHERE zone_manager IS NOT NULL) AS zone_name,
+       arg_min(zone_email, row_ord) FILTER (WHERE zone_email IS NOT NULL) AS zone_email
+FROM zone_clean GROUP BY zone_code"""
+
+DIVISION_LABELS_SQL = f"""WITH {sqltext.clean_division_cte().lstrip()}
+SELECT division_code,
+       arg_min(affiliate, row_ord) FILTER (WHERE affiliate IS NOT NULL) AS affiliate,
+       arg_min(division_name, row_ord) FILTER (WHERE division_name IS NOT NULL) AS division_name
+FROM division_clean GROUP BY division_code"""
+
+ZONE_LIST_SQL = f"""WITH {sqltext.clean_zone_cte().lstrip()},
+mailed AS (SELECT * FROM zone_clean WHERE starts_with(zone_code, '{MAILED_ZONE_PREFIX}')),
+zones AS (SELECT DISTINCT zone_code FROM mailed),
+{sqltext.modal('mailed', 'zone_code', 'zone_manager', 'names').lstrip()},
+{sqltext.modal('mailed', 'zone_code', 'zone_email', 'emails').lstrip()}
+SELECT z.zone_code, n.zone_manager AS zone_name, e.zone_email
+FROM zones z LEFT JOIN names n USING (zone_code) LEFT JOIN emails e USING (zone_code)"""

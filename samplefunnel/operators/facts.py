@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from samplefunnel.functions import sqltext
 from samplefunnel.functions.buckets import classify_reason
 from samplefunnel.functions.text import first_nn, status_token
 from samplefunnel.operators.rules import resolve
@@ -76,3 +77,19 @@ def request_reasons(lines: DataFrame, rules: DataFrame) -> DataFrame:
         classify_reason("rto_reason", "final_status", "independent").alias("reason_independent"),
         classify_reason("rto_reason", "final_status", "independent_hold").alias("reason_hold"),
     )
+
+
+# Reference SQL (see samplefunnel.functions.sqltext).
+_FACTS = f"WITH {sqltext.rules_ctes()},{sqltext.resolved_ctes()},{sqltext.facts_cte()}"
+
+REQUEST_FACT_SQL = f"""{_FACTS}
+SELECT request_id, zone_code, area_code, zone_manager, zone_email, area_manager, area_email,
+       rep_hq, rep_email, created_by, hcp_code, final_status, rto_reason, area_hq
+FROM facts"""
+
+REQUEST_REASONS_SQL = f"""{_FACTS}
+SELECT request_id, zone_code, area_code, final_status,
+       {sqltext.reason_case('return_gated')} AS reason_gated,
+       {sqltext.reason_case('independent')} AS reason_independent,
+       {sqltext.reason_case('independent_hold')} AS reason_hold
+FROM facts"""

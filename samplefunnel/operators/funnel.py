@@ -168,3 +168,83 @@ ZONE_SUMMARY_SQL = sqltext.zone_summary_sql("return_gated")
 ZONE_SUMMARY_INDEPENDENT_SQL = sqltext.zone_summary_sql("independent")
 ZONE_SUMMARY_HOLD_SQL = sqltext.zone_summary_sql("independent_hold", rep_col="created_by")
 ZONE_SUMMARY_BY_CREATOR_SQL = sqltext.zone_summary_sql("independent", rep_col="created_by")
+
+_FACTS = f"WITH {sqltext.rules_ctes()},{sqltext.resolved_ctes()},{sqltext.facts_cte()}"
+_AREA = "zone_code, area_code, area_manager"
+
+REACH_COUNTS_SQL = f"""{_FACTS}
+SELECT {_AREA}, count(DISTINCT rep_email)::BIGINT AS n_reps,
+       count(DISTINCT hcp_code)::BIGINT AS n_hcps, count(*)::BIGINT AS n_facts
+FROM facts WHERE area_manager IS NOT NULL GROUP BY {_AREA}"""
+
+
+def _bucket_counts_sql() -> str:
+    b = {n: f"count(*) FILTER (WHERE {sqltext.in_bucket(n)})" for n in
+         ("cancelled", "pending_ho", "pending_invoice", "pending_dispatch", "delivered",
+          "in_transit", "rto")}
+    any_bucket = " OR ".join(sqltext.in_bucket(n) for n in b)
+    return f"""{_FACTS}
+SELECT {_AREA}, {b['cancelled']}::BIGINT AS cancelled, {b['pending_ho']}::BIGINT AS pending_ho,
+  {b['pending_invoice']}::BIGINT AS pending_invoice,
+  {b['pending_dispatch']}::BIGINT AS pending_dispatch, {b['delivered']}::BIGINT AS delivered,
+  {b['in_transit']}::BIGINT AS in_transit, {b['rto']}::BIGINT AS rto,
+  ({b['delivered']} + {b['in_transit']} + {b['rto']})::BIGINT AS dispatched,
+  ({b['pending_invoice']} + {b['pending_dispatch']} + {b['delivered']} + {b['in_transit']}
+   + {b['rto']})::BIGINT AS sent_to_hub,
+  count(*) FILTER (WHERE NOT ({any_bucket}))::BIGINT AS unmapped, count(*)::BIGINT AS n_facts
+FROM facts WHERE area_manager IS NOT NULL GROUP BY {_AREA}"""
+
+
+BUCKET_COUNTS_SQL = _bucket_counts_sql()
+
+ZONE_SUMMARY_CLEAN_SQL = sqltext.zone_summary_sql(
+    "return_gated", src="zone_clean", prelude=sqltext.clean_zone_cte().lstrip() + ",")
+
+_COUNTS = ", ".join(COUNT_COLUMNS)
+ZONE_TOTALS_SQL = f"""WITH s AS ({ZONE_SUMMARY_SQL}),
+rows AS (
+  SELECT *, false AS is_total FROM s
+  UNION ALL
+  SELECT zone_code, NULL, NULL, NULL,
+         {", ".join(f"sum({c})::BIGINT" for c in COUNT_COLUMNS)}, true
+  FROM s GROUP BY zone_code)
+SELECT *, row_number() OVER (ORDER BY zone_code, is_total, area_code NULLS LAST,
+                                      area_manager NULLS LAST)::BIGINT AS position
+FROM rows"""
+
+
+def _division_summary_sql(policy: str) -> str:
+    keys = "division_code"
+    values = ("affiliate", "division_name", "rep_email", "created_by", "hcp_code", "rto_reason")
+    return f"""WITH {sqltext.clean_division_cte().lstrip()},{sqltext.rules_ctes()},
+{sqltext.resolved_ctes('division_clean')},{sqltext.facts_cte('division_clean', ('division_code',), values)},
+labels AS (
+  SELECT division_code,
+         arg_min(affiliate, row_ord) FILTER (WHERE affiliate IS NOT NULL) AS affiliate,
+         arg_min(division_name, row_ord) FILTER (WHERE division_name IS NOT NULL) AS division_name
+  FROM division_clean GROUP BY division_code),
+counts AS ({sqltext.summary_select('facts', keys, policy)})
+SELECT c.division_code, l.affiliate, l.division_name, c.* EXCLUDE (division_code)
+FROM counts c LEFT JOIN labels l USING (division_code)"""
+
+
+DIVISION_SUMMARY_SQL = _division_summary_sql("return_gated")
+DIVISION_SUMMARY_HOLD_SQL = _division_summary_sql("independent_hold")
+
+AREA_LABELS_SQL = f"""{_FACTS},
+area_facts AS (SELECT * FROM facts WHERE area_manager IS NOT NULL),
+{sqltext.modal('area_facts', _AREA, 'area_email', 'emails').lstrip()},
+hqs AS (
+  SELECT {_AREA},
+         arg_min(rep_hq, request_id) FILTER (WHERE rep_hq IS NOT NULL) AS rep_hq,
+         arg_min(area_hq, request_id) FILTER (WHERE area_hq IS NOT NULL) AS area_hq
+  FROM area_facts GROUP BY {_AREA})
+SELECT h.zone_code, h.area_code, h.area_manager, e.area_email, h.rep_hq, h.area_hq,
+       CASE WHEN coalesce(h.area_hq, h.rep_hq) IS NULL THEN h.area_code
+            ELSE h.area_code || ' - ' || coalesce(h.area_hq, h.rep_hq) END AS area_label
+FROM hqs h LEFT JOIN emails e USING ({_AREA})"""
+
+APPROX_REACH_COUNTS_SQL = """
+SELECT zone_code, count(DISTINCT rep_email)::DOUBLE AS approx_reps,
+       count(DISTINCT hcp_code)::DOUBLE AS approx_hcps, count(*)::BIGINT AS n_lines
+FROM request_lines WHERE zone_code IS NOT NULL GROUP BY zone_code"""

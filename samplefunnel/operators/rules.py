@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from samplefunnel.functions import sqltext
 from samplefunnel.functions.text import NO_RULE, canonical_set, norm, status_token
 from samplefunnel.session import sized_broadcast
 
@@ -108,3 +109,23 @@ def pending_flag(lines: DataFrame) -> DataFrame:
             .groupBy("request_id")
             .agg(F.bool_or(F.coalesce(norm("status") == PENDING_STATUS, F.lit(False)))
                  .alias("has_action_pending")))
+
+
+# Reference SQL (see samplefunnel.functions.sqltext).
+RULE_COMPILE_SQL = f"""WITH {sqltext.rules_ctes()}
+SELECT status_set, final_answer, rule_ord FROM rules"""
+
+STATUS_SETS_SQL = f"""WITH {sqltext.rules_ctes()},{sqltext.resolved_ctes()}
+SELECT request_id, status_set, n_lines FROM sets"""
+
+FINAL_STATUS_SQL = f"""WITH {sqltext.rules_ctes()},{sqltext.resolved_ctes()}
+SELECT request_id, final_status, rule_matched FROM resolved"""
+
+LINE_STATUS_SQL = f"""WITH {sqltext.rules_ctes()},{sqltext.resolved_ctes()}
+SELECT l.row_ord, l.request_id, l.status, r.final_status, r.rule_matched
+FROM request_lines l LEFT JOIN resolved r ON l.request_id = r.request_id"""
+
+PENDING_FLAG_SQL = f"""
+SELECT request_id,
+       bool_or(coalesce({sqltext.norm('status')} = '{PENDING_STATUS}', false)) AS has_action_pending
+FROM request_lines WHERE request_id IS NOT NULL GROUP BY request_id"""

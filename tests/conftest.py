@@ -77,5 +77,7 @@ def assert_same_as_sql(df, root: str, sql: str):
     got = canon_rows([tuple(r) for r in df.collect()])
     want = canon_rows(expected)
     assert len(got) == len(want), (len(got), len(want))
-    missing = [r for r in want if r not in set(got)]
-    assert got == want, missing[:5]
+    if got != want:
+        have = set(got)
+        missing = [r for r in want if r not in have]
+        raise AssertionError(f"{len(missing)} expected rows missing, e.g. {missing[:3]}")

@@ -79,6 +79,28 @@ def classify_reason(reason: str | Column, final_status: str | Column, policy: st
     return expr
 
 
+# Line-level reason categories carried into facts instead of the reason text.
+REASON_CATEGORY_COLUMNS = {"_reason_ind": "independent", "_reason_hold": "independent_hold"}
+
+
+def line_reason_categories(reason: str | Column = "rto_reason") -> dict[str, Column]:
+    """Status-independent categories of one line's reason, for each phrase list."""
+    return {name: classify_reason(reason, F.lit(None), policy)
+            for name, policy in REASON_CATEGORY_COLUMNS.items()}
+
+
+def fact_reason(policy: str, final_status: str = "final_status") -> Column:
+    """A fact's category under ``policy`` from the categories of its first reason."""
+    if policy == "independent":
+        return F.col("_reason_ind")
+    if policy == "independent_hold":
+        return F.col("_reason_hold")
+    if policy == "return_gated":
+        return F.when(F.col(final_status) == RETURN_STATUS,
+                      F.coalesce(F.col("_reason_ind"), F.lit("non_contactable")))
+    raise ValueError(f"unknown reason policy {policy!r}; expected one of {POLICIES}")
+
+
 def funnel_aggregates(final_status: str = "final_status", reason_category: str = "_reason") -> list[Column]:
     """Aggregate expressions for the bucket and reason counts (before subtotals)."""
     fs = F.col(final_status)

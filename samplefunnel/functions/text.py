@@ -80,8 +80,20 @@ def display_cell(c: str | Column) -> Column:
 def first_nn(c: str | Column, order: str | Column = "row_ord") -> Column:
     """The first non-null value of ``c`` in ``order``: an aggregate.
 
-    ``min_by`` ignores rows whose ordering is null, so null values are
-    skipped and each column is taken independently of the others.
+    Each column is taken independently of the others, so one result can mix
+    rows. See ``first_where``.
     """
     c = col_(c)
-    return F.min_by(c, F.when(c.isNotNull(), col_(order)))
+    return first_where(c, c.isNotNull(), order)
+
+
+def first_where(value: str | Column, present: Column, order: str | Column = "row_ord") -> Column:
+    """``value`` of the first row (in ``order``) where ``present`` holds: an aggregate.
+
+    Rows where ``present`` is false rank after all others, so the minimum of
+    (absent, position, value) is the wanted row, or a null value when no row
+    qualifies. Comparing one struct is cheaper than ``min_by``.
+    """
+    absent = F.when(present, F.lit(0)).otherwise(F.lit(1))
+    return F.min(F.struct(absent.alias("a"), col_(order).alias("o"),
+                          F.when(present, col_(value)).alias("v")))["v"]

@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from samplefunnel.functions import sqltext
-from samplefunnel.functions.buckets import classify_reason
-from samplefunnel.functions.text import first_nn, status_token
+from samplefunnel.functions.buckets import (REASON_CATEGORY_COLUMNS, classify_reason,
+                                            line_reason_categories)
+from samplefunnel.functions.text import first_nn, first_where, status_token
 from samplefunnel.operators.rules import resolve
 
 ZONE_KEYS = ("zone_code", "area_code")
@@ -36,16 +37,25 @@ DIVISION_FACT_VALUES = ("affiliate", "division_name", "rep_email", "created_by",
 
 
 def collapse(lines: DataFrame, rules: DataFrame, keys: Sequence[str] = ZONE_KEYS,
-             values: Sequence[str] = ZONE_FACT_VALUES) -> DataFrame:
+             values: Sequence[str] = ZONE_FACT_VALUES, reason_categories: bool = False) -> DataFrame:
     """Facts per (request_id, *keys) with ``final_status`` and ``rule_matched``.
 
     ``lines`` are the lines over which statuses are resolved (all lines for
-    summaries, the cleaned lines for extract-side reports).
+    summaries, the cleaned lines for extract-side reports). With
+    ``reason_categories`` the first reason is carried as its categories
+    (``_reason_ind``, ``_reason_hold``) rather than as text: reasons can be
+    long remarks, and summaries need only the category.
     """
     keyed = lines.filter(F.col("request_id").isNotNull())
+    extra = []
+    if reason_categories:
+        has_reason = F.col("rto_reason").isNotNull()
+        keyed = keyed.withColumns(line_reason_categories())
+        extra = [first_where(c, has_reason).alias(c) for c in REASON_CATEGORY_COLUMNS]
     groups = keyed.groupBy("request_id", *keys).agg(
         F.collect_set(status_token("status")).alias("_part_set"),
         *[first_nn(c).alias(c) for c in values],
+        *extra,
     )
     per_request = Window.partitionBy("request_id")
     groups = groups.withColumn(
@@ -57,7 +67,8 @@ def collapse(lines: DataFrame, rules: DataFrame, keys: Sequence[str] = ZONE_KEYS
     for k in keys:
         not_null_keys = not_null_keys & F.col(k).isNotNull()
     return resolved.filter(not_null_keys).select(
-        "request_id", *keys, *values, "final_status", "rule_matched")
+        "request_id", *keys, *values, *[e for e in REASON_CATEGORY_COLUMNS if reason_categories],
+        "final_status", "rule_matched")
 
 
 def request_fact(lines: DataFrame, rules: DataFrame) -> DataFrame:

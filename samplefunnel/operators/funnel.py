@@ -12,15 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from samplefunnel.functions.buckets import (BUCKETS, COUNT_COLUMNS, classify_reason,
+from samplefunnel.functions.buckets import (BUCKETS, COUNT_COLUMNS, classify_reason, fact_reason,
                                             funnel_aggregates, in_any_bucket, with_subtotals)
 from samplefunnel.functions import sqltext
 from samplefunnel.functions.text import first_nn
 from samplefunnel.operators.cleaning import clean_division_lines, clean_zone_lines
 from samplefunnel.operators.dimensions import division_labels
-from samplefunnel.operators.facts import DIVISION_FACT_VALUES, DIVISION_KEYS, collapse
+from samplefunnel.operators.facts import DIVISION_KEYS, ZONE_KEYS, collapse
 
 AREA_KEYS = ("zone_code", "area_code", "area_manager")
+# Fact columns that label a summary row.
+ZONE_LABEL_VALUES = ("area_manager", "rep_hq", "area_hq")
 
 SUMMARY_COLUMNS = ("zone_code", "area_code", "area_label", "area_manager") + COUNT_COLUMNS
 DIVISION_SUMMARY_COLUMNS = ("division_code", "affiliate", "division_name") + COUNT_COLUMNS
@@ -32,9 +34,8 @@ def area_facts(facts: DataFrame) -> DataFrame:
 
 
 def area_label_aggregates() -> list[Column]:
-    """Modal area address and first HQs by request id, per summary row."""
+    """First rep and area HQs by request id, per summary row (for the area label)."""
     return [
-        F.mode("area_email", True).alias("area_email"),
         first_nn("rep_hq", "request_id").alias("rep_hq"),
         first_nn("area_hq", "request_id").alias("area_hq"),
     ]
@@ -68,10 +69,21 @@ def bucket_counts(facts: DataFrame, keys: Sequence[str] = AREA_KEYS) -> DataFram
                       "unmapped", "n_facts")
 
 
+def summary_facts(lines: DataFrame, rules: DataFrame, rep_col: str = "rep_email",
+                  keys: Sequence[str] = ZONE_KEYS, labels: Sequence[str] = ZONE_LABEL_VALUES) -> DataFrame:
+    """Facts with just what summaries need: labels, reach columns and reason categories."""
+    values = list(dict.fromkeys([*labels, rep_col, "hcp_code"]))
+    return collapse(lines, rules, keys, values, reason_categories=True)
+
+
 def funnel_summary(facts: DataFrame, keys: Sequence[str], policy: str = "return_gated",
                    rep_col: str = "rep_email", extra_aggs: Sequence[Column] = ()) -> DataFrame:
     """The 16 summary counts per ``keys`` over ``facts`` under a reason policy."""
-    classified = facts.withColumn("_reason", classify_reason("rto_reason", "final_status", policy))
+    if "_reason_ind" in facts.columns:
+        reason = fact_reason(policy)
+    else:
+        reason = classify_reason("rto_reason", "final_status", policy)
+    classified = facts.withColumn("_reason", reason)
     agg = classified.groupBy(*keys).agg(
         F.countDistinct(rep_col).alias("unique_reps"),
         F.countDistinct("hcp_code").alias("unique_hcps"),
@@ -99,7 +111,7 @@ def zone_summary(lines: DataFrame, rules: DataFrame, policy: str = "return_gated
     """
     if clean:
         lines = clean_zone_lines(lines, keep_all_columns=True)
-    facts = collapse(lines, rules)
+    facts = summary_facts(lines, rules, rep_col)
     return zone_summary_from_facts(facts, policy, rep_col)
 
 
@@ -136,7 +148,7 @@ def zone_totals(summary: DataFrame) -> DataFrame:
 def division_summary(lines: DataFrame, rules: DataFrame, policy: str = "return_gated") -> DataFrame:
     """Funnel per division over cleaned division lines; a request counts once per division."""
     kept = clean_division_lines(lines, keep_all_columns=True)
-    facts = collapse(kept, rules, DIVISION_KEYS, DIVISION_FACT_VALUES)
+    facts = summary_facts(kept, rules, "rep_email", DIVISION_KEYS, labels=())
     counts = funnel_summary(facts, DIVISION_KEYS, policy)
     labels = division_labels(lines)
     return (counts.join(labels, "division_code", "left")
@@ -158,7 +170,8 @@ def approx_reach_counts(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def area_labels(facts: DataFrame) -> DataFrame:
     """One row per (zone, area code, manager): modal address, first HQs and the label."""
-    out = area_facts(facts).groupBy(*AREA_KEYS).agg(*area_label_aggregates())
+    out = area_facts(facts).groupBy(*AREA_KEYS).agg(
+        F.mode("area_email", True).alias("area_email"), *area_label_aggregates())
     return out.select(*AREA_KEYS, "area_email", "rep_hq", "area_hq",
                       area_label().alias("area_label"))
 

@@ -79,25 +79,31 @@ def classify_reason(reason: str | Column, final_status: str | Column, policy: st
     return expr
 
 
-# Line-level reason categories carried into facts instead of the reason text.
-REASON_CATEGORY_COLUMNS = {"_reason_ind": "independent", "_reason_hold": "independent_hold"}
+# Line-level reason category carried into facts instead of the reason text:
+# the category under the four-phrase list, from which every policy follows.
+REASON_CATEGORY_COLUMNS = ("_reason_cat",)
 
 
 def line_reason_categories(reason: str | Column = "rto_reason") -> dict[str, Column]:
-    """Status-independent categories of one line's reason, for each phrase list."""
-    return {name: classify_reason(reason, F.lit(None), policy)
-            for name, policy in REASON_CATEGORY_COLUMNS.items()}
+    """The status-independent four-phrase category of one line's reason."""
+    return {"_reason_cat": classify_reason(reason, F.lit(None), "independent_hold")}
 
 
 def fact_reason(policy: str, final_status: str = "final_status") -> Column:
-    """A fact's category under ``policy`` from the categories of its first reason."""
+    """A fact's category under ``policy`` from the category of its first reason.
+
+    The three-phrase policies never yield hold delivery: a reason whose only
+    match is 'hold delivery' has no category there.
+    """
+    cat = F.col("_reason_cat")
+    three = F.when(cat != "hold_delivery", cat)
     if policy == "independent":
-        return F.col("_reason_ind")
+        return three
     if policy == "independent_hold":
-        return F.col("_reason_hold")
+        return cat
     if policy == "return_gated":
         return F.when(F.col(final_status) == RETURN_STATUS,
-                      F.coalesce(F.col("_reason_ind"), F.lit("non_contactable")))
+                      F.coalesce(three, F.lit("non_contactable")))
     raise ValueError(f"unknown reason policy {policy!r}; expected one of {POLICIES}")
 
 

@@ -43,7 +43,7 @@ def collapse(lines: DataFrame, rules: DataFrame, keys: Sequence[str] = ZONE_KEYS
     ``lines`` are the lines over which statuses are resolved (all lines for
     summaries, the cleaned lines for extract-side reports). With
     ``reason_categories`` the first reason is carried as its categories
-    (``_reason_ind``, ``_reason_hold``) rather than as text: reasons can be
+    (``_reason_cat``) rather than as text: reasons can be
     long remarks, and summaries need only the category.
     """
     keyed = lines.filter(F.col("request_id").isNotNull())

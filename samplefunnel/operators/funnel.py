@@ -79,7 +79,7 @@ def summary_facts(lines: DataFrame, rules: DataFrame, rep_col: str = "rep_email"
 def funnel_summary(facts: DataFrame, keys: Sequence[str], policy: str = "return_gated",
                    rep_col: str = "rep_email", extra_aggs: Sequence[Column] = ()) -> DataFrame:
     """The 16 summary counts per ``keys`` over ``facts`` under a reason policy."""
-    if "_reason_ind" in facts.columns:
+    if "_reason_cat" in facts.columns:
         reason = fact_reason(policy)
     else:
         reason = classify_reason("rto_reason", "final_status", policy)

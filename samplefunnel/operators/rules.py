@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from samplefunnel.functions import sqltext
 from samplefunnel.functions.text import NO_RULE, canonical_set, norm, status_token
-from samplefunnel.session import sized_broadcast
 
 # Largest compiled rule table that is shipped to every executor.
 MAX_BROADCAST_RULES = 100_000
@@ -25,12 +24,17 @@ PENDING_STATUS = "action pending / in process"
 
 
 def compile_rules(wide: DataFrame, status_cols: Sequence[str] | None = None,
-                  answer_col: str = "final_answer", order_col: str = "rule_ord") -> DataFrame:
+                  answer_col: str = "final_answer", order_col: str = "rule_ord",
+                  max_broadcast: int = MAX_BROADCAST_RULES) -> DataFrame:
     """One rule per distinct normalised status set; the last sheet row wins.
 
     The status cells of a row (any number of ``status_*`` columns) become a
     sorted set of distinct normalised values, null cells dropped. Rows with
     an empty set are ignored. The answer is kept exactly as written.
+
+    The compiled table has at most as many rows as the sheet; when the sheet
+    has at most ``max_broadcast`` rows (a count Parquet answers from file
+    footers) the result is marked for broadcast, otherwise joins shuffle.
     """
     if status_cols is None:
         status_cols = [c for c in wide.columns if c.startswith("status")]
@@ -39,10 +43,13 @@ def compile_rules(wide: DataFrame, status_cols: Sequence[str] | None = None,
         F.col(answer_col).alias("final_answer"),
         F.col(order_col).cast("long").alias("rule_ord"),
     ).filter(F.size("status_set") > 0)
-    return sets.groupBy("status_set").agg(
+    compiled = sets.groupBy("status_set").agg(
         F.max_by(F.col("final_answer"), F.col("rule_ord")).alias("final_answer"),
         F.max("rule_ord").alias("rule_ord"),
     )
+    if wide.limit(max_broadcast + 1).count() <= max_broadcast:
+        return F.broadcast(compiled)
+    return compiled
 
 
 def status_sets(lines: DataFrame) -> DataFrame:
@@ -61,13 +68,14 @@ def status_sets(lines: DataFrame) -> DataFrame:
 def resolve(sets: DataFrame, rules: DataFrame) -> DataFrame:
     """Attach ``final_status`` and ``rule_matched`` by exact set equality.
 
+    ``rules`` comes from ``compile_rules``, which decides whether it is small
+    enough to broadcast; the request side is never broadcast.
+
     A matched rule with a blank answer gives a null status that still counts
     as matched; a set that matches no rule gets the no-rule text.
     """
-    r = sized_broadcast(
-        rules.select("status_set", F.col("final_answer").alias("_answer"),
-                     F.lit(True).alias("_matched")),
-        MAX_BROADCAST_RULES)
+    r = rules.select("status_set", F.col("final_answer").alias("_answer"),
+                     F.lit(True).alias("_matched"))
     joined = sets.join(r, "status_set", "left")
     matched = F.coalesce(F.col("_matched"), F.lit(False))
     return (joined

@@ -10,11 +10,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from samplefunnel.operators import (cleaning, dimensions, extracts, facts, funnel, grids, outbox,
                                     quality, rules)
 from samplefunnel.plans import reports
-from samplefunnel.sources import artifacts, tables
+from samplefunnel.sources import artifacts, tables, workbooks
 
 # Run identity used by the named jobs; a run's time is a parameter, never the clock.
 RUN_ID = "run_20251101_093000"
@@ -402,3 +403,64 @@ def delivery_audit(spark: SparkSession, root: str) -> DataFrame:
     extract_rows = reports.read_back(spark, f"{out_root}/{RUN_ID}/zone_extract",
                                      extracts.zone_extract(lines, rule_table).schema)
     return outbox.delivery_audit(manifest, messages, extract_rows, lines, RUN_ID)
+
+
+# --- workbooks --------------------------------------------------------------
+
+def _workbook_root(spark: SparkSession) -> str:
+    return f"{reports.output_root(spark)}/{RUN_ID}/workbooks"
+
+
+def _titled(df: DataFrame, names, titles) -> DataFrame:
+    return df.select("group_key", *[df[n].alias(t) for n, t in zip(names, titles)])
+
+
+def summary_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    lines = _lines(spark, root)
+    rule_table = _rules(spark, root)
+    base = _workbook_root(spark)
+    zones = funnel.zone_totals(funnel.zone_summary(lines, rule_table)).withColumn(
+        "group_key", F.col("zone_code")).withColumn(
+        "area_label", F.coalesce(F.col("area_label"), F.when(F.col("is_total"), F.lit("Total"))))
+    zone_cols = ["area_label", "area_manager", *funnel.COUNT_COLUMNS]
+    zone_files = workbooks.write_group_workbooks(
+        _titled(zones, zone_cols + ["position"], [*outbox.SUMMARY_TITLES, "_pos"]),
+        f"{base}/zone_summary", "ZBM", order=["_pos"])
+    divisions = funnel.division_summary(lines, rule_table).withColumn(
+        "group_key", F.col("division_code"))
+    div_cols = ["affiliate", "division_code", "division_name", *funnel.COUNT_COLUMNS]
+    div_files = workbooks.write_group_workbooks(
+        _titled(divisions, div_cols, outbox.DIVISION_TITLES), f"{base}/division_summary",
+        "Division", order=["Division Code"])
+    return (zone_files.withColumn("kind", F.lit("zone_summary"))
+            .unionByName(div_files.withColumn("kind", F.lit("division_summary")))
+            .select("kind", "group_key", "path", "n_rows"))
+
+
+def extract_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    lines = _lines(spark, root)
+    rule_table = _rules(spark, root)
+    base = _workbook_root(spark)
+    order = ["area_code", "request_id", "row_ord"]
+    dates = ("request_date", "invoice_date", "dispatch_date", "delivery_date")
+    zone = extracts.zone_extract(lines, rule_table)
+    zone_files = workbooks.write_group_workbooks(
+        zone, f"{base}/zone_extract", "Extract", order=order,
+        widths=extracts.column_widths(zone), date_columns=dates)
+    division = extracts.division_extract(lines, rule_table)
+    division_files = workbooks.write_group_workbooks(
+        division, f"{base}/division_extract", "Extract", order=order,
+        widths=extracts.column_widths(division, extracts.DIVISION_EXTRACT_COLUMNS),
+        date_columns=dates)
+    return (zone_files.withColumn("kind", F.lit("zone_extract"))
+            .unionByName(division_files.withColumn("kind", F.lit("division_extract")))
+            .select("kind", "group_key", "path", "n_rows"))
+
+
+def workbook_cells(spark: SparkSession, root: str) -> DataFrame:
+    written = summary_workbooks(spark, root)
+    written.write.mode("overwrite").parquet(f"{_workbook_root(spark)}/summary_manifest")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
+        .option("pathGlobFilter", "*.xlsx").load(_workbook_root(spark))
+    cells, _ = workbooks.read_workbooks(files)
+    return cells

@@ -58,7 +58,8 @@ def artifact_names(zone_labels: DataFrame, extract_zone_labels: DataFrame,
 def output_root(spark: SparkSession) -> str:
     """Where runs write: ``samplefunnel.output.root``, else under the checkpoint folder.
 
-    In local mode, with neither set, a fresh scratch folder is used.
+    In local mode, with neither set, a fresh scratch folder is made once and
+    kept in the session setting, so later runs of the session share it.
     """
     root = spark.conf.get(OUTPUT_ROOT_CONF, None)
     if root:
@@ -67,7 +68,9 @@ def output_root(spark: SparkSession) -> str:
     if ckpt:
         return ckpt.rstrip("/") + "/reports"
     if spark.sparkContext.master.startswith("local"):
-        return tempfile.mkdtemp(prefix="samplefunnel-run-")
+        root = tempfile.mkdtemp(prefix="samplefunnel-run-")
+        spark.conf.set(OUTPUT_ROOT_CONF, root)
+        return root
     raise RuntimeError(f"set {OUTPUT_ROOT_CONF} or {CHECKPOINT_CONF} to a shared folder")
 
 

@@ -1,0 +1,269 @@
+"""Values-only spreadsheet workbooks: write one per group slice, decode into cell tables.
+
+Writing: rows are range-partitioned on (group, sort key) and each task
+writes, for every group in its slice, one workbook part of at most
+``MAX_SHEET_ROWS`` rows. A large group is therefore spread over many tasks
+and parts, in order. Files are written under a temporary name and renamed,
+so a retried task replaces its own part. The target folder must be a shared
+file system mounted on every executor.
+
+Reading: ``binaryFile`` lists the workbooks and each task decodes whole files
+(a workbook cannot be split) into (path, sheet, row, col, value) cells and
+merged ranges; parallelism comes from the number of files.
+
+Only what reports need is handled: inline and shared strings, numbers,
+booleans, sparse cells, merged ranges, column widths, and date serials
+(days from 1899-12-30) for date-formatted cells.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import os
+import re
+import uuid
+import zipfile
+from collections.abc import Iterator, Sequence
+from xml.etree import ElementTree as ET
+from xml.sax.saxutils import escape
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Rows a worksheet holds, header included.
+MAX_SHEET_ROWS = 1_048_576
+SERIAL_EPOCH = dt.date(1899, 12, 30)
+
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+_MAIN = _NS["m"]
+_REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+
+CELL_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("sheet", T.StringType()),
+    T.StructField("row", T.IntegerType()), T.StructField("col", T.IntegerType()),
+    T.StructField("value", T.StringType())])
+MERGE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("sheet", T.StringType()),
+    T.StructField("min_row", T.IntegerType()), T.StructField("max_row", T.IntegerType()),
+    T.StructField("min_col", T.IntegerType()), T.StructField("max_col", T.IntegerType())])
+WRITTEN_SCHEMA = T.StructType([
+    T.StructField("group_key", T.StringType()), T.StructField("path", T.StringType()),
+    T.StructField("n_rows", T.LongType())])
+
+
+def column_letter(col: int) -> str:
+    out = ""
+    while col:
+        col, rem = divmod(col - 1, 26)
+        out = chr(65 + rem) + out
+    return out
+
+
+def column_number(letters: str) -> int:
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n
+
+
+def _cell_xml(ref: str, value) -> str:
+    if value is None or (isinstance(value, float) and value != value):
+        return ""
+    if isinstance(value, bool):
+        return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
+    if isinstance(value, (int, float)) and not isinstance(value, bool):
+        return f'<c r="{ref}"><v>{value}</v></c>'
+    text = escape(str(value))
+    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+
+
+def workbook_bytes(sheet: str, header: Sequence[str], rows: Sequence[Sequence],
+                   widths: Sequence[int] | None = None, top: Sequence[Sequence] = ()) -> bytes:
+    """A one-sheet workbook: optional ``top`` rows, the header row, then ``rows``."""
+    lines = []
+    r = 0
+    for block in (list(top), [list(header)], rows):
+        for values in block:
+            r += 1
+            cells = "".join(_cell_xml(f"{column_letter(c)}{r}", v)
+                            for c, v in enumerate(values, start=1))
+            lines.append(f'<row r="{r}">{cells}</row>')
+    cols = ""
+    if widths:
+        cols = "<cols>" + "".join(f'<col min="{i}" max="{i}" width="{w}" customWidth="1"/>'
+                                  for i, w in enumerate(widths, start=1)) + "</cols>"
+    sheet_xml = (f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+                 f'<worksheet xmlns="{_MAIN}">{cols}<sheetData>{"".join(lines)}</sheetData></worksheet>')
+    parts = {
+        "[Content_Types].xml": (
+            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+            '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
+            '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+            '<Default Extension="xml" ContentType="application/xml"/>'
+            '<Override PartName="/xl/workbook.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
+            '<Override PartName="/xl/worksheets/sheet1.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
+            '</Types>'),
+        "_rels/.rels": (
+            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/officeDocument" Target="xl/workbook.xml"/>'
+            '</Relationships>'),
+        "xl/workbook.xml": (
+            f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+            f'<workbook xmlns="{_MAIN}" xmlns:r="{_REL}"><sheets>'
+            f'<sheet name="{escape(sheet)}" sheetId="1" r:id="rId1"/></sheets></workbook>'),
+        "xl/_rels/workbook.xml.rels": (
+            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" Target="worksheets/sheet1.xml"/>'
+            '</Relationships>'),
+        "xl/worksheets/sheet1.xml": sheet_xml,
+    }
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for name, text in parts.items():
+            z.writestr(name, text)
+    return buf.getvalue()
+
+
+def _write_atomic(path: str, content: bytes) -> None:
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    tmp = f"{path}.{uuid.uuid4().hex}.tmp"
+    with open(tmp, "wb") as fh:
+        fh.write(content)
+    os.replace(tmp, path)
+
+
+def write_group_workbooks(df: DataFrame, out_dir: str, sheet: str, order: Sequence[str],
+                          n_parts: int | None = None, widths: DataFrame | None = None,
+                          date_columns: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as workbooks per ``group_key`` slice; return (group_key, path, n_rows).
+
+    ``order`` sorts rows within a group; ``widths`` (group_key, column_name,
+    width) sizes the columns; date columns are shown day-first. Columns whose
+    name starts with '_' only order rows and are not written.
+    """
+    spark = df.sparkSession
+    n = n_parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = [c for c in df.columns if c != "group_key" and not c.startswith("_")]
+    hidden = [c for c in df.columns if c.startswith("_")]
+    shown = df.select("group_key", *[F.date_format(c, "dd/MM/yyyy").alias(c)
+                                     if c in date_columns else F.col(c) for c in cols], *hidden)
+    if widths is not None:
+        packed = widths.groupBy("group_key").agg(
+            F.map_from_entries(F.collect_list(F.struct("column_name", "width"))).alias("_w"))
+        shown = shown.join(packed, "group_key", "left")
+    else:
+        shown = shown.withColumn("_w", F.lit(None).cast("map<string,int>"))
+    sort = [F.col("group_key"), *[F.col(c).asc_nulls_last() for c in order]]
+    slices = shown.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+    root = out_dir.rstrip("/")
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyspark import TaskContext
+        part = TaskContext.get().partitionId() if TaskContext.get() else 0
+        frames = list(batches)
+        if not frames:
+            return
+        rows = pd.concat(frames, ignore_index=True)
+        out = []
+        for key, group in rows.groupby("group_key", sort=False, dropna=False):
+            w = group["_w"].iloc[0]
+            wl = [int(w.get(c, 10)) if isinstance(w, dict) else None for c in cols]
+            data = group[cols].astype(object).where(group[cols].notna(), None).values.tolist()
+            for start in range(0, len(data), MAX_SHEET_ROWS - 1):
+                chunk = data[start:start + MAX_SHEET_ROWS - 1]
+                safe = re.sub(r"[^A-Za-z0-9._-]", "_", str(key))
+                path = f"{root}/{safe}/part-{part:05d}-{start // (MAX_SHEET_ROWS - 1):03d}.xlsx"
+                _write_atomic(path, workbook_bytes(sheet, cols, chunk,
+                                                   wl if wl and wl[0] is not None else None))
+                out.append((key, path, len(chunk)))
+        yield pd.DataFrame(out, columns=["group_key", "path", "n_rows"])
+
+    return slices.mapInPandas(write, WRITTEN_SCHEMA)
+
+
+def _read_workbook(path: str, content: bytes) -> tuple[list, list]:
+    cells, merges = [], []
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        names = set(z.namelist())
+        shared = []
+        if "xl/sharedStrings.xml" in names:
+            for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS):
+                shared.append("".join(t.text or "" for t in si.iter(f"{{{_MAIN}}}t")))
+        book = ET.fromstring(z.read("xl/workbook.xml"))
+        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+        targets = {r.get("Id"): r.get("Target") for r in rels}
+        date_styles = _date_styles(z, names)
+        for sh in book.find("m:sheets", _NS):
+            target = targets[sh.get(f"{{{_REL}}}id")].lstrip("/")
+            part = target if target.startswith("xl/") else f"xl/{target}"
+            root = ET.fromstring(z.read(part))
+            sheet = sh.get("name")
+            for c in root.iter(f"{{{_MAIN}}}c"):
+                m = re.match(r"([A-Z]+)(\d+)", c.get("r", ""))
+                if not m:
+                    continue
+                value = _cell_value(c, shared, date_styles)
+                if value is not None and value != "":
+                    cells.append((path, sheet, int(m.group(2)), column_number(m.group(1)), value))
+            for mc in root.iter(f"{{{_MAIN}}}mergeCell"):
+                a, _, b = mc.get("ref").partition(":")
+                ma, mb = re.match(r"([A-Z]+)(\d+)", a), re.match(r"([A-Z]+)(\d+)", b or a)
+                merges.append((path, sheet, int(ma.group(2)), int(mb.group(2)),
+                               column_number(ma.group(1)), column_number(mb.group(1))))
+    return cells, merges
+
+
+def _date_styles(z: zipfile.ZipFile, names: set) -> set[int]:
+    """Indexes of cell styles that show dates (built-in date formats 14-22 or custom)."""
+    if "xl/styles.xml" not in names:
+        return set()
+    styles = ET.fromstring(z.read("xl/styles.xml"))
+    custom = {int(f.get("numFmtId")) for f in styles.iter(f"{{{_MAIN}}}numFmt")
+              if re.search(r"[dy]", (f.get("formatCode") or "").lower())}
+    xfs = styles.find("m:cellXfs", _NS)
+    out = set()
+    for i, xf in enumerate(xfs if xfs is not None else []):
+        fid = int(xf.get("numFmtId", 0))
+        if 14 <= fid <= 22 or fid in custom:
+            out.add(i)
+    return out
+
+
+def _cell_value(c, shared: list, date_styles: set[int]):
+    kind = c.get("t")
+    if kind == "inlineStr":
+        return "".join(t.text or "" for t in c.iter(f"{{{_MAIN}}}t"))
+    v = c.find("m:v", _NS)
+    if v is None or v.text is None:
+        return None
+    if kind == "s":
+        return shared[int(v.text)]
+    if kind == "b":
+        return "TRUE" if v.text == "1" else "FALSE"
+    if kind in (None, "n") and int(c.get("s", 0)) in date_styles:
+        day = SERIAL_EPOCH + dt.timedelta(days=int(float(v.text)))
+        return day.isoformat()
+    return v.text
+
+
+def read_workbooks(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decode workbook files (a ``binaryFile`` DataFrame) into cell and merge tables."""
+    def decode(batches: Iterator[pd.DataFrame], merged: bool) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for path, content in zip(batch["path"], batch["content"]):
+                cells, merges = _read_workbook(path, bytes(content))
+                rows.extend(merges if merged else cells)
+            cols = MERGE_SCHEMA.names if merged else CELL_SCHEMA.names
+            yield pd.DataFrame(rows, columns=cols)
+
+    by_file = files.select("path", "content").repartition(
+        max(1, files.sparkSession.sparkContext.defaultParallelism), "path")
+    cells = by_file.mapInPandas(lambda it: decode(it, False), CELL_SCHEMA)
+    merges = by_file.mapInPandas(lambda it: decode(it, True), MERGE_SCHEMA)
+    return cells, merges

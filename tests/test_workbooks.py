@@ -1,0 +1,70 @@
+"""Workbook round trips and decoding of a hand-made workbook."""
+
+import io
+import os
+import tempfile
+import zipfile
+
+from samplefunnel.sources import workbooks
+
+
+def test_group_workbooks_round_trip(spark):
+    rows = [("Z1", 2, "b & <c>", None), ("Z1", 1, "Dr. Ünal ", 3.5), ("Z2", 1, "x", 7.0),
+            ("Z1", 3, "", 0.0)]
+    df = spark.createDataFrame(rows, "group_key string, _ord long, name string, qty double")
+    # Spread over three tasks, a group may be written in several parts.
+    parts = workbooks.write_group_workbooks(df, tempfile.mkdtemp(prefix="wb-"), "Sheet",
+                                            order=["_ord"], n_parts=3)
+    manifest = {r["group_key"]: r["n_rows"] for r in
+                parts.groupBy("group_key").sum("n_rows").withColumnRenamed(
+                    "sum(n_rows)", "n_rows").collect()}
+    assert manifest == {"Z1": 3, "Z2": 1}
+    out = tempfile.mkdtemp(prefix="wb-")
+    assert workbooks.write_group_workbooks(df, out, "Sheet", order=["_ord"], n_parts=1).count() == 2
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(out)
+    cells, merges = workbooks.read_workbooks(files)
+    got = sorted((os.path.basename(os.path.dirname(r["path"])), r["row"], r["col"], r["value"])
+                 for r in cells.collect())
+    # Row 1 is the header; empty strings and nulls are not stored as cells.
+    assert ("Z1", 1, 1, "name") in got and ("Z1", 1, 2, "qty") in got
+    z1 = [g for g in got if g[0] == "Z1" and g[1] > 1]
+    assert [(c, v) for _, _, c, v in z1 if c == 1] == [(1, "Dr. Ünal "), (1, "b & <c>")]
+    assert ("Z1", 4, 2, "0.0") in got
+    assert merges.count() == 0
+
+
+def _handmade_workbook() -> bytes:
+    # A minimal workbook made up for the test: shared strings, a merge, a date-styled cell.
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    parts = {
+        "xl/workbook.xml": f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets>'
+                           f'<sheet name="ZBM" sheetId="1" r:id="rId1"/></sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/'
+                                      'package/2006/relationships"><Relationship Id="rId1" '
+                                      'Target="worksheets/sheet1.xml" Type="ws"/></Relationships>',
+        "xl/sharedStrings.xml": f'<sst xmlns="{main}"><si><t>Area Name</t></si>'
+                                f'<si><r><t>Tot</t></r><r><t>al</t></r></si></sst>',
+        "xl/styles.xml": f'<styleSheet xmlns="{main}"><cellXfs count="2"><xf numFmtId="0"/>'
+                         f'<xf numFmtId="14"/></cellXfs></styleSheet>',
+        "xl/worksheets/sheet1.xml": (
+            f'<worksheet xmlns="{main}"><sheetData>'
+            '<row r="7"><c r="A7" t="s"><v>0</v></c><c r="C7"><v>12</v></c></row>'
+            '<row r="9"><c r="B9" t="s"><v>1</v></c><c r="D9" s="1"><v>45000</v></c></row>'
+            '</sheetData><mergeCells count="1"><mergeCell ref="A7:B8"/></mergeCells></worksheet>'),
+    }
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        for name, text in parts.items():
+            z.writestr(name, text)
+    return buf.getvalue()
+
+
+def test_decode_shared_strings_merges_and_dates(spark):
+    files = spark.createDataFrame([("mem://book.xlsx", bytearray(_handmade_workbook()))],
+                                  "path string, content binary")
+    cells, merges = workbooks.read_workbooks(files)
+    got = sorted((r["row"], r["col"], r["value"]) for r in cells.collect())
+    assert got == [(7, 1, "Area Name"), (7, 3, "12"), (9, 2, "Total"), (9, 4, "2023-03-15")]
+    m = merges.collect()[0]
+    assert (m["min_row"], m["max_row"], m["min_col"], m["max_col"]) == (7, 8, 1, 2)

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from samplefunnel.functions import sqltext
 from samplefunnel.functions.buckets import COUNT_COLUMNS
 from samplefunnel.functions.text import display_cell, html_escape, strip_ws, valid_address
 from samplefunnel.operators.cleaning import clean_zone_lines
@@ -277,3 +278,24 @@ def delivery_audit(manifest: DataFrame, messages: DataFrame, extract_rows: DataF
                      F.coalesce("n_messages", F.lit(0)).cast("long").alias("n_messages"))
     ok = (F.col("foreign_rows") == 0) & (F.col("n_extract_files") == 1) & (F.col("n_messages") == 1)
     return out.withColumn("ok", ok)
+
+
+# Reference SQL (see samplefunnel.functions.sqltext).
+AREA_CC_LISTS_SQL = f"""WITH {sqltext.clean_zone_cte().lstrip()},
+firsts AS (
+  SELECT zone_code, {sqltext.strip('area_email')} AS address, min(row_ord) AS ord
+  FROM zone_clean WHERE {sqltext.valid_address('area_email')} GROUP BY ALL),
+lists AS (
+  SELECT zone_code, string_agg(address, '; ' ORDER BY ord) AS cc_list, count(*) AS n
+  FROM firsts GROUP BY zone_code)
+SELECT z.zone_code, coalesce(l.cc_list, '') AS cc_list, coalesce(l.n, 0)::BIGINT AS n_addresses
+FROM (SELECT DISTINCT zone_code FROM zone_clean) z LEFT JOIN lists l USING (zone_code)"""
+
+DIRECTORY_LISTS_SQL = f"""WITH d AS (
+  SELECT {sqltext.strip('division_code')} AS division_code, row_ord,
+         {sqltext.valid_address('email_id')} AS valid, {sqltext.strip('email_id')} AS address
+  FROM division_directory)
+SELECT division_code,
+       coalesce(string_agg(address, '; ' ORDER BY row_ord) FILTER (WHERE valid), '') AS address_list,
+       count(*) FILTER (WHERE valid)::BIGINT AS n_addresses
+FROM d WHERE division_code IS NOT NULL AND division_code <> '' GROUP BY division_code"""

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from samplefunnel.functions.buckets import POLICIES, classify_reason, in_any_bucket
+from samplefunnel.functions import sqltext
+from samplefunnel.functions.buckets import BUCKETS, POLICIES, classify_reason, in_any_bucket
 from samplefunnel.functions.text import valid_address
 from samplefunnel.operators.cleaning import clean_division_lines, clean_zone_lines, parse_dates
 from samplefunnel.operators.funnel import AREA_KEYS, area_facts
@@ -217,3 +218,101 @@ def quality_findings(checks: dict[str, DataFrame]) -> DataFrame:
         out = out.unionByName(p)
     return out.groupBy("check", "subject").agg(F.sum("n_findings").cast("long").alias("n_findings"))
 
+
+
+# Reference SQL (see samplefunnel.functions.sqltext).
+_RESOLVED = f"WITH {sqltext.rules_ctes()},{sqltext.resolved_ctes()}"
+_FACTS = f"{_RESOLVED},{sqltext.facts_cte()}"
+_AREA = "zone_code, area_code, area_manager"
+
+UNMATCHED_RULES_SQL = f"""{_RESOLVED}
+SELECT coalesce(sum(n_lines), 0)::BIGINT AS n_lines, count(*)::BIGINT AS n_requests
+FROM resolved WHERE NOT rule_matched"""
+
+UNMAPPED_STATUSES_SQL = f"""{_FACTS}
+SELECT {_AREA}, final_status, count(*)::BIGINT AS n_facts
+FROM facts
+WHERE area_manager IS NOT NULL
+  AND NOT coalesce(final_status IN ({sqltext.quoted([t for ts in BUCKETS.values() for t in ts])}), false)
+GROUP BY {_AREA}, final_status"""
+
+TALLY_CHECK_SQL = f"""WITH s AS ({sqltext.zone_summary_sql()})
+SELECT {_AREA}, requests_raised, cancelled + pending_ho + sent_to_hub AS calculated_total,
+       requests_raised - (cancelled + pending_ho + sent_to_hub) AS gap
+FROM s WHERE cancelled + pending_ho + sent_to_hub <> requests_raised"""
+
+REASON_CHECK_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (WITH s AS ({sqltext.zone_summary_sql(p)})
+SELECT '{p}' AS policy, {_AREA}, rto,
+       rto_incomplete_address + rto_non_contactable + rto_refused + rto_hold_delivery AS reason_total,
+       rto - (rto_incomplete_address + rto_non_contactable + rto_refused + rto_hold_delivery) AS gap
+FROM s WHERE rto_incomplete_address + rto_non_contactable + rto_refused + rto_hold_delivery <> rto)"""
+    for p in POLICIES)
+
+ZONE_TOTAL_CHECK_SQL = f"""{_FACTS}
+SELECT zone_code, count(DISTINCT request_id)::BIGINT AS distinct_requests,
+       count(*) FILTER (WHERE area_manager IS NOT NULL)::BIGINT AS area_sum,
+       (count(*) FILTER (WHERE area_manager IS NOT NULL) - count(DISTINCT request_id))::BIGINT AS difference
+FROM facts GROUP BY zone_code
+HAVING count(*) FILTER (WHERE area_manager IS NOT NULL) <> count(DISTINCT request_id)"""
+
+VOLUME_STATS_SQL = f"""{_FACTS},{sqltext.clean_zone_cte().lstrip()}
+SELECT 'lines' AS stage, count(*)::BIGINT AS n_rows, count(DISTINCT request_id)::BIGINT AS n_requests,
+       count(DISTINCT zone_code)::BIGINT AS n_zones, count(DISTINCT area_code)::BIGINT AS n_areas
+FROM request_lines
+UNION ALL
+SELECT 'facts', count(*), count(DISTINCT request_id), count(DISTINCT zone_code),
+       count(DISTINCT area_code) FROM facts
+UNION ALL
+SELECT 'zone_clean', count(*), count(DISTINCT request_id), count(DISTINCT zone_code),
+       count(DISTINCT area_code) FROM zone_clean"""
+
+LABEL_CONFLICTS_SQL = f"""WITH {sqltext.clean_zone_cte().lstrip()},{sqltext.clean_division_cte()},
+v AS (
+  SELECT 'zone_name' AS "check", zone_code AS group_key, zone_manager AS variant, count(*) AS n
+  FROM zone_clean WHERE zone_manager IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT 'division_name', division_code, division_name, count(*)
+  FROM division_clean WHERE division_name IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT 'affiliate', division_code, affiliate, count(*)
+  FROM division_clean WHERE affiliate IS NOT NULL GROUP BY ALL)
+SELECT "check", group_key, variant, n::BIGINT AS n_lines FROM (
+  SELECT *, count(*) OVER (PARTITION BY "check", group_key) AS k FROM v) WHERE k > 1"""
+
+VALUE_PROFILE_SQL = f"""WITH {sqltext.clean_zone_cte().lstrip()},
+p AS (
+  SELECT 'all' AS scope, 'rto_reason' AS column_name, NULL::VARCHAR AS zone_code,
+         rto_reason AS value, count(*) AS n FROM request_lines GROUP BY rto_reason
+  UNION ALL
+  SELECT 'all', 'rep_hq', NULL, rep_hq, count(*) FROM request_lines GROUP BY rep_hq
+  UNION ALL
+  SELECT 'zone', 'rto_reason', zone_code, rto_reason, count(*) FROM zone_clean
+  GROUP BY zone_code, rto_reason)
+SELECT scope, column_name, zone_code, value, n::BIGINT AS n_lines,
+       (sum(CASE WHEN value IS NOT NULL THEN n ELSE 0 END)
+          OVER (PARTITION BY scope, column_name, zone_code))::BIGINT AS non_null
+FROM p"""
+
+TOP_VALUES_SQL = f"""WITH vp AS ({VALUE_PROFILE_SQL}),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY scope, column_name, zone_code
+                               ORDER BY n_lines DESC, value ASC NULLS LAST) AS rank
+  FROM vp)
+SELECT scope, column_name, zone_code, rank::INTEGER AS rank, value, n_lines FROM r
+WHERE (scope = 'all' AND rank <= 10) OR (scope = 'zone' AND rank <= 5)"""
+
+ADDRESS_CHECK_SQL = f"""WITH a AS (
+  SELECT 'zone_email' AS source, zone_email AS address FROM request_lines
+  UNION ALL SELECT 'area_email', area_email FROM request_lines
+  UNION ALL SELECT 'rep_email', rep_email FROM request_lines
+  UNION ALL SELECT 'directory', email_id FROM division_directory)
+SELECT source, address, coalesce({sqltext.valid_address('address')}, false) AS valid,
+       count(*)::BIGINT AS n
+FROM a GROUP BY source, address"""
+
+DUPLICATE_AREA_MANAGERS_SQL = f"""{_FACTS}
+SELECT zone_code, area_code, count(DISTINCT area_manager)::BIGINT AS n_managers,
+       list_sort(list(DISTINCT area_manager)) AS managers
+FROM facts WHERE area_manager IS NOT NULL GROUP BY zone_code, area_code
+HAVING count(DISTINCT area_manager) > 1"""

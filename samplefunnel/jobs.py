@@ -464,3 +464,7 @@ def workbook_cells(spark: SparkSession, root: str) -> DataFrame:
         .option("pathGlobFilter", "*.xlsx").load(_workbook_root(spark))
     cells, _ = workbooks.read_workbooks(files)
     return cells
+
+
+def late_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_lines(_lines(spark, root), _rules(spark, root))

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from samplefunnel.functions import sqltext
 from samplefunnel.functions.buckets import BUCKETS, POLICIES, classify_reason, in_any_bucket
-from samplefunnel.functions.text import valid_address
+from samplefunnel.functions.text import NO_RULE, status_token, valid_address
 from samplefunnel.operators.cleaning import clean_division_lines, clean_zone_lines, parse_dates
 from samplefunnel.operators.funnel import AREA_KEYS, area_facts
 from samplefunnel.operators.rules import resolve, status_sets
+from samplefunnel.session import sized_broadcast
 
 
 def volume_stats(lines: DataFrame, facts: DataFrame) -> DataFrame:
@@ -316,3 +317,66 @@ SELECT zone_code, area_code, count(DISTINCT area_manager)::BIGINT AS n_managers,
        list_sort(list(DISTINCT area_manager)) AS managers
 FROM facts WHERE area_manager IS NOT NULL GROUP BY zone_code, area_code
 HAVING count(DISTINCT area_manager) > 1"""
+
+
+# Most export files whose order is broadcast to every executor.
+MAX_EXPORT_FILES = 1_000_000
+
+
+def late_lines(lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """Requests with lines that arrived in a later export file than their first line.
+
+    Export files are ordered by their first ``row_ord``. Per request: its first
+    file, its line count, how many lines came in later files, and the final
+    status resolved over the first file's lines only against the status over
+    all lines, so one can see how often late rows revise earlier reports.
+
+    Lines are aggregated once per (request, file) with map-side combine; the
+    request-level comparison runs over those few rows with a window.
+    """
+    keyed = lines.filter(F.col("request_id").isNotNull())
+    files = lines.groupBy("source_file").agg(F.min("row_ord").alias("_file_ord"))
+    per_file = keyed.groupBy("request_id", "source_file").agg(
+        F.collect_set(status_token("status")).alias("_set"), F.count(F.lit(1)).alias("_n"))
+    per_file = per_file.join(sized_broadcast(files, MAX_EXPORT_FILES), "source_file")
+    w = Window.partitionBy("request_id")
+    per_file = per_file.withColumn("_first_ord", F.min("_file_ord").over(w))
+    is_first = F.col("_file_ord") == F.col("_first_ord")
+    per_request = per_file.groupBy("request_id").agg(
+        F.min_by("source_file", "_file_ord").alias("first_source_file"),
+        F.sum("_n").alias("n_lines"),
+        F.sum(F.when(~is_first, F.col("_n")).otherwise(0)).alias("n_late_lines"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.when(is_first, F.col("_set"))))))
+        .alias("_before_set"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_set")))).alias("status_set"))
+    late = per_request.filter(F.col("n_late_lines") > 0)
+    after = resolve(late, rules).withColumnRenamed("final_status", "status_after").drop("rule_matched")
+    before = resolve(after.select("request_id", F.col("_before_set").alias("status_set")), rules) \
+        .select("request_id", F.col("final_status").alias("status_before"))
+    out = after.join(before, "request_id")
+    return out.select("request_id", "first_source_file", F.col("n_lines").cast("long"),
+                      F.col("n_late_lines").cast("long"), "status_before", "status_after",
+                      (~F.col("status_before").eqNullSafe(F.col("status_after"))).alias("changed"))
+
+LATE_LINES_SQL = f"""WITH {sqltext.rules_ctes()},
+files AS (SELECT source_file, min(row_ord) AS file_ord FROM request_lines GROUP BY source_file),
+l AS (SELECT l.*, f.file_ord FROM request_lines l JOIN files f USING (source_file)
+      WHERE l.request_id IS NOT NULL),
+r AS (SELECT request_id, min(file_ord) AS first_ord FROM l GROUP BY request_id),
+agg AS (
+  SELECT request_id, count(*) AS n_lines,
+         count(*) FILTER (WHERE file_ord > first_ord) AS n_late,
+         arg_min(source_file, file_ord) AS first_source_file,
+         list_sort(list_distinct(list(coalesce({sqltext.norm('status')}, 'nan')))) AS after_set,
+         list_sort(list_distinct(list(coalesce({sqltext.norm('status')}, 'nan'))
+                                 FILTER (WHERE file_ord = first_ord))) AS before_set
+  FROM l JOIN r USING (request_id) GROUP BY request_id),
+res AS (
+  SELECT a.request_id, a.first_source_file, a.n_lines::BIGINT AS n_lines,
+         a.n_late::BIGINT AS n_late_lines,
+         CASE WHEN rb.rule_ord IS NOT NULL THEN rb.final_answer ELSE '{NO_RULE}' END AS status_before,
+         CASE WHEN ra.rule_ord IS NOT NULL THEN ra.final_answer ELSE '{NO_RULE}' END AS status_after
+  FROM agg a LEFT JOIN rules rb ON a.before_set = rb.status_set
+             LEFT JOIN rules ra ON a.after_set = ra.status_set
+  WHERE a.n_late > 0)
+SELECT *, status_before IS DISTINCT FROM status_after AS changed FROM res"""

@@ -237,3 +237,18 @@ def test_summary_survives_repartitioning(spark, basic_rules):
     b = funnel.zone_summary(lines.repartition(7), basic_rules)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert F is not None
+
+
+def test_late_lines_revise_status(spark, basic_rules):
+    lines = tracker(spark, [
+        dict(request_id="R1", status="Delivered", source_file="export_01.xlsx"),
+        dict(request_id="R2", status="Delivered", source_file="export_01.xlsx"),
+        dict(request_id="R1", status="Return", source_file="export_02.xlsx"),
+        dict(request_id="R2", status="Delivered", source_file="export_02.xlsx"),
+        dict(request_id="R3", status="Return", source_file="export_02.xlsx"),
+    ])
+    got = {r["request_id"]: (r["first_source_file"], r["n_lines"], r["n_late_lines"],
+                             r["status_before"], r["status_after"], r["changed"])
+           for r in quality.late_lines(lines, basic_rules).collect()}
+    assert got == {"R1": ("export_01.xlsx", 2, 1, "Delivered", "Return", True),
+                   "R2": ("export_01.xlsx", 2, 1, "Delivered", "Delivered", False)}

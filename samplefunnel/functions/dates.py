@@ -27,13 +27,13 @@ def to_day(c: str | Column) -> Column:
     rolled over; the time of day is dropped.
     """
     s = strip_ws(col_(c))
-    serial = s.try_cast("int")
+    serial = F.regexp_replace(s, r"^0+(?=\d)", "").try_cast("int")
     return (
         F.when(s.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
                F.to_date(F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss"))))
         .when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
         .when(s.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(s, "dd/MM/yyyy"))
-        .when(s.rlike(r"^\d{1,7}$") & (serial <= MAX_SERIAL),
+        .when(s.rlike(r"^\d+$") & (serial <= MAX_SERIAL),
               F.date_add(F.lit(SERIAL_EPOCH).cast("date"), serial))
     )
 

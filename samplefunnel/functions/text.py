@@ -6,9 +6,15 @@ code generation on the executors; no Python is evaluated per row.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Characters whose case folding isn't their lower case, with their folding
+# ('ß': 'ss', final 'ς': 'σ').
+_FOLDED = {c: c.casefold() for c in map(chr, range(0x80, 0x20000)) if c.casefold() != c.lower()}
+
 # Leading or trailing Unicode white space, plus the four ASCII separator
 # controls that Python's str.strip() also removes.
 _EDGE_WS = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
@@ -33,8 +39,21 @@ def strip_ws(c: str | Column) -> Column:
 
 
 def norm(c: str | Column) -> Column:
-    """Trim Unicode white space, then case-fold (``ß`` becomes ``ss``)."""
-    return F.lower(F.upper(strip_ws(c)))
+    """Trim Unicode white space, then apply full Unicode case folding (``ß`` becomes ``ss``)."""
+    return casefold(strip_ws(c))
+
+
+def casefold(c: Column) -> Column:
+    """Full Unicode case folding.
+
+    Most texts are only put in lower case. A text with a character that folds
+    otherwise, or with a capital sigma, is folded one character at a time.
+    """
+    special = f"[Σ{''.join(_FOLDED)}]"
+    table = F.from_json(F.lit(json.dumps(_FOLDED)), "map<string,string>")
+    characters = F.regexp_extract_all(c, F.lit("(?s)."), F.lit(0))
+    folded = F.transform(characters, lambda x: F.coalesce(F.try_element_at(table, x), F.lower(x)))
+    return F.when(c.rlike(special), F.array_join(folded, "")).otherwise(F.lower(c))
 
 
 def status_token(c: str | Column) -> Column:

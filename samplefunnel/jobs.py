@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samplefunnel.operators import (cleaning, dimensions, extracts, facts, funnel, grids, outbox,
-                                    quality, rules)
+                                    quality, rules, trends)
 from samplefunnel.plans import reports
-from samplefunnel.sources import artifacts, tables, workbooks
+from samplefunnel.sources import artifacts, exports, tables
 
 # Run identity used by the named jobs; a run's time is a parameter, never the clock.
 RUN_ID = "run_20251101_093000"
@@ -44,7 +44,10 @@ def tracker_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_check(spark: SparkSession, root: str) -> DataFrame:
-    return tables.schema_check(tables.read_table(spark, root, "request_lines"))
+    """Stop and name every missing column, or list the required ones."""
+    lines = tables.read_table(spark, root, "request_lines")
+    tables.require_columns(lines)
+    return tables.schema_check(lines)
 
 
 def rule_compile(spark: SparkSession, root: str) -> DataFrame:
@@ -355,7 +358,8 @@ def _zone_messages(spark: SparkSession, root: str) -> DataFrame:
     rule_table = _rules(spark, root)
     manifest = reports.complete_zone_reports(lines, rule_table, RUN_ID, AS_OF,
                                              reports.output_root(spark))
-    tables_html = outbox.html_table(funnel.zone_totals(funnel.zone_summary(lines, rule_table)))
+    written = spark.read.parquet(f"{reports.output_root(spark)}/{RUN_ID}/zone_summary")
+    tables_html = outbox.html_table(written)
     return outbox.zone_outbox(dimensions.zone_list(lines), manifest, tables_html, RUN_ID, AS_OF,
                               SENDER, BCC)
 
@@ -369,7 +373,7 @@ def _division_messages(spark: SparkSession, root: str) -> DataFrame:
     return outbox.division_outbox(
         labels, outbox.attach_recipients(labels, _directory(spark, root)),
         outbox.route_cc(labels, tables.read_table(spark, root, "cc_routes")),
-        funnel.division_summary(lines, rule_table), manifest, RUN_ID, AS_OF, SENDER, BCC)
+        spark.read.parquet(f"{reports.output_root(spark)}/{RUN_ID}/division_summary"), manifest, RUN_ID, AS_OF, SENDER, BCC)
 
 
 def zone_outbox(spark: SparkSession, root: str) -> DataFrame:
@@ -380,6 +384,11 @@ def division_outbox(spark: SparkSession, root: str) -> DataFrame:
     return _division_messages(spark, root)
 
 
+def mail_run_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Closing totals of a mailing run, for zones and divisions."""
+    return outbox.run_totals(_zone_messages(spark, root), _division_messages(spark, root))
+
+
 def send_log(spark: SparkSession, root: str) -> DataFrame:
     lines = _lines(spark, root)
     rows = outbox.send_log_rows(_zone_messages(spark, root), dimensions.zone_list(lines),
@@ -387,9 +396,7 @@ def send_log(spark: SparkSession, root: str) -> DataFrame:
                                 RUN_ID, AS_OF)
     log_path = reports.output_root(spark) + "/send_log"
     outbox.append_send_log(rows, log_path)
-    logged = spark.read.schema(rows.schema).parquet(log_path)
-    return logged.filter(logged.run_id == RUN_ID).select(
-        "run_id", "run_date", "logged_at", "kind", "group_key", "group_name", "recipients")
+    return outbox.read_send_log(spark, log_path).filter(F.col("run_id") == RUN_ID)
 
 
 def delivery_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -397,7 +404,7 @@ def delivery_audit(spark: SparkSession, root: str) -> DataFrame:
     rule_table = _rules(spark, root)
     out_root = reports.output_root(spark)
     manifest = reports.complete_zone_reports(lines, rule_table, RUN_ID, AS_OF, out_root)
-    tables_html = outbox.html_table(funnel.zone_totals(funnel.zone_summary(lines, rule_table)))
+    tables_html = outbox.html_table(spark.read.parquet(f"{out_root}/{RUN_ID}/zone_summary"))
     messages = outbox.zone_outbox(dimensions.zone_list(lines), manifest, tables_html, RUN_ID,
                                   AS_OF, SENDER, BCC)
     extract_rows = reports.read_back(spark, f"{out_root}/{RUN_ID}/zone_extract",
@@ -405,66 +412,38 @@ def delivery_audit(spark: SparkSession, root: str) -> DataFrame:
     return outbox.delivery_audit(manifest, messages, extract_rows, lines, RUN_ID)
 
 
-# --- workbooks --------------------------------------------------------------
+# --- trends and follow-up ----------------------------------------------------
 
-def _workbook_root(spark: SparkSession) -> str:
-    return f"{reports.output_root(spark)}/{RUN_ID}/workbooks"
+def late_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_lines(_lines(spark, root), _rules(spark, root))
 
 
-def _titled(df: DataFrame, names, titles) -> DataFrame:
-    return df.select("group_key", *[df[n].alias(t) for n, t in zip(names, titles)])
+def zone_status_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per zone and export month, how far that month's new requests have come."""
+    return trends.zone_status_trend(_zone_facts(spark, root), _lines(spark, root))
 
 
-def summary_workbooks(spark: SparkSession, root: str) -> DataFrame:
-    lines = _lines(spark, root)
-    rule_table = _rules(spark, root)
-    base = _workbook_root(spark)
-    zones = funnel.zone_totals(funnel.zone_summary(lines, rule_table)).withColumn(
-        "group_key", F.col("zone_code")).withColumn(
-        "area_label", F.coalesce(F.col("area_label"), F.when(F.col("is_total"), F.lit("Total"))))
-    zone_cols = ["area_label", "area_manager", *funnel.COUNT_COLUMNS]
-    zone_files = workbooks.write_group_workbooks(
-        _titled(zones, zone_cols + ["position"], [*outbox.SUMMARY_TITLES, "_pos"]),
-        f"{base}/zone_summary", "ZBM", order=["_pos"])
-    divisions = funnel.division_summary(lines, rule_table).withColumn(
-        "group_key", F.col("division_code"))
-    div_cols = ["affiliate", "division_code", "division_name", *funnel.COUNT_COLUMNS]
-    div_files = workbooks.write_group_workbooks(
-        _titled(divisions, div_cols, outbox.DIVISION_TITLES), f"{base}/division_summary",
-        "Division", order=["Division Code"])
-    return (zone_files.withColumn("kind", F.lit("zone_summary"))
-            .unionByName(div_files.withColumn("kind", F.lit("division_summary")))
-            .select("kind", "group_key", "path", "n_rows"))
-
-
-def extract_workbooks(spark: SparkSession, root: str) -> DataFrame:
-    lines = _lines(spark, root)
-    rule_table = _rules(spark, root)
-    base = _workbook_root(spark)
-    order = ["area_code", "request_id", "row_ord"]
-    dates = ("request_date", "invoice_date", "dispatch_date", "delivery_date")
-    zone = extracts.zone_extract(lines, rule_table)
-    zone_files = workbooks.write_group_workbooks(
-        zone, f"{base}/zone_extract", "Extract", order=order,
-        widths=extracts.column_widths(zone), date_columns=dates)
-    division = extracts.division_extract(lines, rule_table)
-    division_files = workbooks.write_group_workbooks(
-        division, f"{base}/division_extract", "Extract", order=order,
-        widths=extracts.column_widths(division, extracts.DIVISION_EXTRACT_COLUMNS),
-        date_columns=dates)
-    return (zone_files.withColumn("kind", F.lit("zone_extract"))
-            .unionByName(division_files.withColumn("kind", F.lit("division_extract")))
-            .select("kind", "group_key", "path", "n_rows"))
-
-
-def workbook_cells(spark: SparkSession, root: str) -> DataFrame:
-    written = summary_workbooks(spark, root)
-    written.write.mode("overwrite").parquet(f"{_workbook_root(spark)}/summary_manifest")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
-        .option("pathGlobFilter", "*.xlsx").load(_workbook_root(spark))
-    cells, _ = workbooks.read_workbooks(files)
-    return cells
+def rep_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per rep within each area: requests raised, delivered and returned."""
+    return trends.rep_activity(_zone_facts(spark, root))
 
 
-def late_lines(spark: SparkSession, root: str) -> DataFrame:
-    return quality.late_lines(_lines(spark, root), _rules(spark, root))
+def open_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests still on their way, their stage and their age on the latest request day."""
+    return trends.open_requests(_zone_facts(spark, root), _lines(spark, root))
+
+
+def carrier_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per courier: lines carried, delivered and returned, and days to delivery."""
+    return trends.carrier_performance(_lines(spark, root))
+
+
+def zone_report_history(spark: SparkSession, root: str) -> DataFrame:
+    """How each zone's published figures moved from run to run."""
+    return trends.zone_report_history(list_artifacts(spark, root), reload_summaries(spark, root))
+
+
+def raw_tracker_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load raw exports by their headers, store the typed table and the rejected files, and return the table."""
+    rows, headers = (tables.read_table(spark, root, name) for name in ("export_rows", "export_headers"))
+    return exports.load_exports(rows, headers, f"{reports.output_root(spark)}/tracker")

@@ -65,17 +65,17 @@ def division_extract(lines: DataFrame, rules: DataFrame | None) -> DataFrame:
                       *DIVISION_EXTRACT_COLUMNS)
 
 
-def write_extracts(df: DataFrame, path: str, n_parts: int | None = None) -> None:
+def write_extracts(df: DataFrame, path: str) -> None:
     """Write one sorted folder per ``group_key`` under ``path``, replacing earlier output.
 
     Range partitioning on (group_key, area_code, request_id, row_ord) splits a
     large group over several tasks; parts of a group are then in sort order
-    by part number, and a task retry rewrites only its own files.
+    by part number, and a task retry rewrites only its own files. Spark sizes
+    the tasks: set ``spark.sql.adaptive.coalescePartitions.initialPartitionNum``
+    high, and it merges those with little data.
     """
-    spark = df.sparkSession
-    n = n_parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = extract_order()
-    (df.repartitionByRange(n, *order)
+    (df.repartitionByRange(*order)
        .sortWithinPartitions(*order)
        .write.mode("overwrite")
        .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)

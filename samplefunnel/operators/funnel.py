@@ -19,6 +19,7 @@ from samplefunnel.functions.text import first_nn
 from samplefunnel.operators.cleaning import clean_division_lines, clean_zone_lines
 from samplefunnel.operators.dimensions import division_labels
 from samplefunnel.operators.facts import DIVISION_KEYS, ZONE_KEYS, collapse
+from samplefunnel.session import cut_lineage
 
 AREA_KEYS = ("zone_code", "area_code", "area_manager")
 # Fact columns that label a summary row.
@@ -120,8 +121,10 @@ def zone_totals(summary: DataFrame) -> DataFrame:
 
     ``position`` numbers the rows: zones by code, areas by code then manager,
     the total last in its zone. Rows are numbered within each zone in
-    parallel; only the per-zone row counts pass through a global window.
+    parallel; only the per-zone row counts pass through a global window. The
+    summary is stored first, so its lines are read once for all of this.
     """
+    summary = cut_lineage(summary)
     counts = list(COUNT_COLUMNS)
     body = summary.withColumn("is_total", F.lit(False))
     totals = (summary.groupBy("zone_code")

@@ -19,6 +19,7 @@ CELL = ("path", "sheet", "row", "col")
 
 # Anchor text of the summary table's first header cell, per sheet kind.
 ZONE_SHEET = "ZBM"
+DIVISION_SHEET = "Division"
 ZONE_ANCHOR = "Area Name"
 DIVISION_ANCHOR = "Affiliate"
 # Rows searched for the anchor.
@@ -163,7 +164,7 @@ def map_headers(cells: DataFrame, merges: DataFrame, located: DataFrame) -> Data
 
 def _as_int(value: Column) -> Column:
     text = strip_ws(value)
-    return F.when(text.rlike(r"^[+-]?\d{1,18}$"), text.cast("long"))
+    return F.when(text.rlike(r"^[+-]?\d+$"), text.try_cast("long"))
 
 
 def reload_summaries(cells: DataFrame, merges: DataFrame) -> DataFrame:
@@ -188,7 +189,7 @@ def reload_summaries(cells: DataFrame, merges: DataFrame) -> DataFrame:
 def reload_division_summaries(cells: DataFrame, max_blank: int = 6) -> DataFrame:
     """Division summary sheets read back into one typed row per body row."""
     cells = distinct_cells(cells)
-    located = locate_table(cells).filter(F.col("sheet") != ZONE_SHEET)
+    located = locate_table(cells).filter(F.col("sheet") == DIVISION_SHEET)
     body = table_body(cells, located, max_blank=max_blank)
     header = (cells.join(located.filter(F.col("header_row").isNotNull()), list(SHEET))
               .filter(F.col("row") == F.col("header_row")))

@@ -10,17 +10,16 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samplefunnel.functions import sqltext
 from samplefunnel.functions.buckets import COUNT_COLUMNS
 from samplefunnel.functions.text import display_cell, html_escape, strip_ws, valid_address
 from samplefunnel.operators.cleaning import clean_zone_lines
-from samplefunnel.session import sized_broadcast
 
-# Largest directory or route table broadcast to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
+SEND_LOG_SCHEMA = ("logged_at timestamp, kind string, group_key string, group_name string, "
+                   "recipients string, run_date date, run_id string")
 
 NO_ADDRESS = "no valid address"
 NO_SUMMARY = "no summary"
@@ -88,7 +87,6 @@ def attach_recipients(divisions: DataFrame, directory: DataFrame) -> DataFrame:
     lists = d.groupBy("division_code").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("row_ord", "address"))),
                     lambda x: x["address"]).alias("to"))
-    lists = sized_broadcast(lists, MAX_BROADCAST_ROWS)
     out = divisions.select("division_code").join(lists, "division_code", "left")
     to = F.coalesce(F.col("to"), F.array().cast("array<string>"))
     return out.select("division_code", to.alias("to"),
@@ -104,7 +102,6 @@ def route_cc(divisions: DataFrame, routes: DataFrame) -> DataFrame:
     default = (clean.filter(F.col("affiliate").isNull())
                .agg(F.array_sort(F.collect_set("address")).alias("_default"))
                .withColumn("_k", F.lit(1)))
-    by_affiliate = sized_broadcast(by_affiliate, MAX_BROADCAST_ROWS)
     d = divisions.select("division_code", strip_ws("affiliate").alias("affiliate"))
     out = (d.join(by_affiliate, "affiliate", "left")
            .withColumn("_k", F.lit(1)).join(F.broadcast(default), "_k", "left"))
@@ -129,7 +126,8 @@ def _header_html(titles: Sequence[str]) -> str:
 
 def html_table(rows: DataFrame, key: str = "zone_code") -> DataFrame:
     """One HTML table per group from its zone_totals rows, in position order, total last."""
-    values = [F.col("area_label"), F.col("area_manager")] + [F.col(c) for c in COUNT_COLUMNS]
+    manager = F.when(F.col("is_total"), F.lit("Total")).otherwise(F.col("area_manager"))
+    values = [F.col("area_label"), manager] + [F.col(c) for c in COUNT_COLUMNS]
     tr = F.concat(
         F.when(F.col("is_total"), F.lit('<tr class="total" style="font-weight:bold;'
                                         'background:#e8e8e8">'))
@@ -161,6 +159,11 @@ def fill_pattern(pattern: str, fields: dict[str, Column]) -> Column:
     return out
 
 
+def _escaped(fields: dict[str, Column]) -> dict[str, Column]:
+    """The fields as text inside HTML."""
+    return {name: html_escape(value) for name, value in fields.items()}
+
+
 def _manifest_paths(manifest: DataFrame, run_id: str, kind: str, alias: str) -> DataFrame:
     return (manifest.filter((F.col("run_id") == run_id) & (F.col("kind") == kind))
             .groupBy("group_key").agg(F.min("path").alias(alias)))
@@ -196,7 +199,7 @@ def zone_outbox(zones: DataFrame, manifest: DataFrame, tables: DataFrame, run_id
         F.col("zone_code").alias("group_key"), to.alias("to"), cc.alias("cc"),
         F.array(*[F.lit(a) for a in bcc]).cast("array<string>").alias("bcc"),
         F.lit(sender).alias("sender"), fill_pattern(subject, fields).alias("subject"),
-        fill_pattern(body, {**fields, "table": F.col("html")}).alias("html_body"),
+        fill_pattern(body, {**_escaped(fields), "table": F.col("html")}).alias("html_body"),
         "attachment", skip.alias("skip_reason"))
 
 
@@ -222,7 +225,7 @@ def division_outbox(divisions: DataFrame, recipients: DataFrame, routes_cc: Data
         F.coalesce(F.col("cc"), F.array().cast("array<string>")).alias("cc"),
         F.array(*[F.lit(a) for a in bcc]).cast("array<string>").alias("bcc"),
         F.lit(sender).alias("sender"), fill_pattern(subject, fields).alias("subject"),
-        fill_pattern(body, {**fields, "table": F.col("html")}).alias("html_body"),
+        fill_pattern(body, {**_escaped(fields), "table": F.col("html")}).alias("html_body"),
         "attachment", skip.alias("skip_reason"))
 
 
@@ -247,13 +250,32 @@ def append_send_log(rows: DataFrame, log_path: str) -> None:
     """Append a run's log rows, partitioned by run date; a re-run replaces its own rows only.
 
     Rows sit under run_date/run_id partitions and dynamic partition overwrite
-    rewrites only the partitions present in ``rows``, so earlier runs stay
-    and a repeated run leaves exactly one copy.
+    rewrites only the partitions present in ``rows``, so earlier runs stay. A
+    run repeated on a later day has rows under both days; ``read_send_log``
+    returns those of the latest.
     """
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_date", "run_id").parquet(log_path))
 
 
+def read_send_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The send log with one copy of each run: the one logged last."""
+    logged = spark.read.schema(SEND_LOG_SCHEMA).parquet(log_path)
+    last = logged.groupBy("run_id").agg(F.max("logged_at").alias("_last"))
+    return (logged.join(last, "run_id").filter(F.col("logged_at") == F.col("_last"))
+            .select("run_id", "run_date", "logged_at", "kind", "group_key", "group_name", "recipients"))
+
+
+def run_totals(zone_messages: DataFrame, division_messages: DataFrame) -> DataFrame:
+    """Per kind of message: groups addressed, messages built and addresses written to."""
+    def totals(messages: DataFrame, kind: str) -> DataFrame:
+        sent = F.col("skip_reason").isNull()
+        return messages.agg(F.count(F.lit(1)).alias("n_groups"), F.count_if(sent).alias("n_messages"),
+                            F.coalesce(F.sum(F.when(sent, F.size("to"))), F.lit(0)).alias("n_recipients")) \
+            .select(F.lit(kind).alias("kind"), "n_groups", "n_messages", "n_recipients")
+    return totals(zone_messages, "zone").unionByName(totals(division_messages, "division"))
+
+
 def delivery_audit(manifest: DataFrame, messages: DataFrame, extract_rows: DataFrame,
                    lines: DataFrame, run_id: str) -> DataFrame:
     """Per zone of a run: foreign extract rows, extract files and messages, and whether all is well.

@@ -18,7 +18,6 @@ from samplefunnel.functions.text import NO_RULE, status_token, valid_address
 from samplefunnel.operators.cleaning import clean_division_lines, clean_zone_lines, parse_dates
 from samplefunnel.operators.funnel import AREA_KEYS, area_facts
 from samplefunnel.operators.rules import resolve, status_sets
-from samplefunnel.session import sized_broadcast
 
 
 def volume_stats(lines: DataFrame, facts: DataFrame) -> DataFrame:
@@ -146,15 +145,14 @@ def source_check(extract: DataFrame, lines: DataFrame) -> DataFrame:
 def value_profile(lines: DataFrame) -> DataFrame:
     """Value frequencies (null included) of reasons and rep HQs overall, and reasons per zone."""
     def profile(df: DataFrame, column: str, scope: str, by: str | None) -> DataFrame:
-        keys = [by] if by else []
-        counts = df.groupBy(*keys, F.col(column).alias("value")).agg(
-            F.count(F.lit(1)).alias("n_lines"))
-        w = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(1))
-        non_null = F.sum(F.when(F.col("value").isNotNull(), F.col("n_lines")).otherwise(0)).over(w)
-        zone = F.col(by) if by else F.lit(None).cast("string")
-        return counts.select(F.lit(scope).alias("scope"), F.lit(column).alias("column_name"),
-                             zone.alias("zone_code"), "value", "n_lines",
-                             non_null.cast("long").alias("non_null"))
+        zone = F.col(by) if by else F.lit("")
+        values = df.select(zone.alias("_zone"), F.col(column).alias("value"))
+        counts = values.groupBy("_zone", "value").agg(F.count(F.lit(1)).alias("n_lines"))
+        totals = values.groupBy("_zone").agg(F.count("value").alias("non_null"))
+        return counts.join(totals, "_zone").select(
+            F.lit(scope).alias("scope"), F.lit(column).alias("column_name"),
+            (F.col("_zone") if by else F.lit(None).cast("string")).alias("zone_code"),
+            "value", "n_lines", "non_null")
     kept = clean_zone_lines(lines, keep_all_columns=True)
     return (profile(lines, "rto_reason", "all", None)
             .unionByName(profile(lines, "rep_hq", "all", None))
@@ -162,13 +160,17 @@ def value_profile(lines: DataFrame) -> DataFrame:
 
 
 def top_values(profile: DataFrame, k_all: int = 10, k_zone: int = 5) -> DataFrame:
-    """Most frequent values per scope, column and zone; ties to the smaller value, null last."""
-    w = Window.partitionBy("scope", "column_name", "zone_code").orderBy(
-        F.col("n_lines").desc(), F.col("value").asc_nulls_last())
-    ranked = profile.withColumn("rank", F.row_number().over(w))
-    keep = F.when(F.col("scope") == "all", F.col("rank") <= k_all).otherwise(F.col("rank") <= k_zone)
-    return ranked.filter(keep).select("scope", "column_name", "zone_code",
-                                      F.col("rank").cast("int"), "value", "n_lines")
+    """Most frequent values per scope, column and zone; ties to the smaller value, null last.
+
+    Each scope is ranked up to a fixed rank, so tasks drop lower values before the shuffle.
+    """
+    def top(scope: str, k: int) -> DataFrame:
+        w = Window.partitionBy("column_name", "zone_code").orderBy(
+            F.col("n_lines").desc(), F.col("value").asc_nulls_last())
+        ranked = profile.filter(F.col("scope") == scope).withColumn("rank", F.row_number().over(w))
+        return ranked.filter(F.col("rank") <= k).select("scope", "column_name", "zone_code",
+                                                        F.col("rank").cast("int"), "value", "n_lines")
+    return top("all", k_all).unionByName(top("zone", k_zone))
 
 
 def address_check(lines: DataFrame, directory: DataFrame) -> DataFrame:
@@ -319,8 +321,6 @@ FROM facts WHERE area_manager IS NOT NULL GROUP BY zone_code, area_code
 HAVING count(DISTINCT area_manager) > 1"""
 
 
-# Most export files whose order is broadcast to every executor.
-MAX_EXPORT_FILES = 1_000_000
 
 
 def late_lines(lines: DataFrame, rules: DataFrame) -> DataFrame:
@@ -338,7 +338,7 @@ def late_lines(lines: DataFrame, rules: DataFrame) -> DataFrame:
     files = lines.groupBy("source_file").agg(F.min("row_ord").alias("_file_ord"))
     per_file = keyed.groupBy("request_id", "source_file").agg(
         F.collect_set(status_token("status")).alias("_set"), F.count(F.lit(1)).alias("_n"))
-    per_file = per_file.join(sized_broadcast(files, MAX_EXPORT_FILES), "source_file")
+    per_file = per_file.join(files, "source_file")
     w = Window.partitionBy("request_id")
     per_file = per_file.withColumn("_first_ord", F.min("_file_ord").over(w))
     is_first = F.col("_file_ord") == F.col("_first_ord")

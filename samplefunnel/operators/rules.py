@@ -2,9 +2,8 @@
 
 A request's *status set* is the sorted set of its distinct normalised line
 statuses. A rule maps one exact set to a final status; there is no subset
-or superset matching. The compiled rule table is bounded by the rule sheet,
-so it is broadcast behind a row-count check; the request side, one row per
-request, is never broadcast.
+or superset matching. Joins with the compiled rules carry no hints: Spark
+broadcasts them while they are small.
 """
 
 from __future__ import annotations
@@ -17,24 +16,16 @@ from pyspark.sql import functions as F
 from samplefunnel.functions import sqltext
 from samplefunnel.functions.text import NO_RULE, canonical_set, norm, status_token
 
-# Largest compiled rule table that is shipped to every executor.
-MAX_BROADCAST_RULES = 100_000
-
 PENDING_STATUS = "action pending / in process"
 
 
 def compile_rules(wide: DataFrame, status_cols: Sequence[str] | None = None,
-                  answer_col: str = "final_answer", order_col: str = "rule_ord",
-                  max_broadcast: int = MAX_BROADCAST_RULES) -> DataFrame:
+                  answer_col: str = "final_answer", order_col: str = "rule_ord") -> DataFrame:
     """One rule per distinct normalised status set; the last sheet row wins.
 
     The status cells of a row (any number of ``status_*`` columns) become a
     sorted set of distinct normalised values, null cells dropped. Rows with
     an empty set are ignored. The answer is kept exactly as written.
-
-    The compiled table has at most as many rows as the sheet; when the sheet
-    has at most ``max_broadcast`` rows (a count Parquet answers from file
-    footers) the result is marked for broadcast, otherwise joins shuffle.
     """
     if status_cols is None:
         status_cols = [c for c in wide.columns if c.startswith("status")]
@@ -43,13 +34,10 @@ def compile_rules(wide: DataFrame, status_cols: Sequence[str] | None = None,
         F.col(answer_col).alias("final_answer"),
         F.col(order_col).cast("long").alias("rule_ord"),
     ).filter(F.size("status_set") > 0)
-    compiled = sets.groupBy("status_set").agg(
+    return sets.groupBy("status_set").agg(
         F.max_by(F.col("final_answer"), F.col("rule_ord")).alias("final_answer"),
         F.max("rule_ord").alias("rule_ord"),
     )
-    if wide.limit(max_broadcast + 1).count() <= max_broadcast:
-        return F.broadcast(compiled)
-    return compiled
 
 
 def status_sets(lines: DataFrame) -> DataFrame:
@@ -68,8 +56,7 @@ def status_sets(lines: DataFrame) -> DataFrame:
 def resolve(sets: DataFrame, rules: DataFrame) -> DataFrame:
     """Attach ``final_status`` and ``rule_matched`` by exact set equality.
 
-    ``rules`` comes from ``compile_rules``, which decides whether it is small
-    enough to broadcast; the request side is never broadcast.
+    ``rules`` comes from ``compile_rules``.
 
     A matched rule with a blank answer gives a null status that still counts
     as matched; a set that matches no rule gets the no-rule text.
@@ -93,16 +80,14 @@ def attach_status(lines: DataFrame, resolved: DataFrame,
                   cols: Sequence[str] = ("final_status", "rule_matched")) -> DataFrame:
     """Give every line its request's final status; null request ids get nulls.
 
-    Lines with a null request id are split off before the join so that they
-    do not all hash to one partition; AQE splits a skewed request key.
+    A null request id joins under a key of its own row, so that such lines
+    spread over all partitions instead of hashing to one.
     """
-    keyed = lines.filter(F.col("request_id").isNotNull())
-    unkeyed = lines.filter(F.col("request_id").isNull())
-    right = resolved.select("request_id", *cols)
-    out = keyed.join(right, "request_id", "left")
-    out = out.select(*lines.columns, *cols)
-    fills = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in cols]
-    return out.unionByName(unkeyed.select(*lines.columns, *fills))
+    keyed = lines.withColumns({
+        "_id": F.coalesce("request_id", F.lit("")),
+        "_row": F.when(F.col("request_id").isNull(), F.monotonically_increasing_id()).otherwise(-1)})
+    right = resolved.select(F.col("request_id").alias("_id"), F.lit(-1).cast("long").alias("_row"), *cols)
+    return keyed.join(right, ["_id", "_row"], "left").select(*lines.columns, *cols)
 
 
 def line_status(lines: DataFrame, rules: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ than what was planned. A failing task fails the whole run.
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +17,12 @@ from pyspark.sql import types as T
 
 from samplefunnel.functions.text import safe_name
 from samplefunnel.operators import dimensions, extracts, facts, funnel
-from samplefunnel.session import CHECKPOINT_CONF
+from samplefunnel.session import CHECKPOINT_CONF, cut_lineage, shared_folder
 
 OUTPUT_ROOT_CONF = "samplefunnel.output.root"
 
 MANIFEST_COLUMNS = ("run_id", "kind", "group_key", "file_name", "n_rows", "path")
+MANIFEST_SCHEMA = "run_id string, kind string, group_key string, file_name string, n_rows long, path string"
 
 
 # File-name prefix and time stamp of each kind of report file.
@@ -56,28 +56,15 @@ def artifact_names(zone_labels: DataFrame, extract_zone_labels: DataFrame,
 
 
 def output_root(spark: SparkSession) -> str:
-    """Where runs write: ``samplefunnel.output.root``, else under the checkpoint folder.
-
-    In local mode, with neither set, a fresh scratch folder is made once and
-    kept in the session setting, so later runs of the session share it.
-    """
+    """Where runs write: ``samplefunnel.output.root``, else under the checkpoint folder."""
     root = spark.conf.get(OUTPUT_ROOT_CONF, None)
     if root:
         return root.rstrip("/")
-    ckpt = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if ckpt:
-        return ckpt.rstrip("/") + "/reports"
-    if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="samplefunnel-run-")
-        spark.conf.set(OUTPUT_ROOT_CONF, root)
-        return root
-    raise RuntimeError(f"set {OUTPUT_ROOT_CONF} or {CHECKPOINT_CONF} to a shared folder")
+    return (spark.conf.get(CHECKPOINT_CONF, None) or shared_folder(spark)).rstrip("/") + "/reports"
 
 
 def _write_groups(df: DataFrame, path: str, sort_cols: list) -> None:
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    (df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
        .write.mode("overwrite").partitionBy("group_key").parquet(path))
 
 
@@ -95,7 +82,8 @@ def _manifest_part(spark: SparkSession, path: str, schema: T.StructType, kind: s
     """
     files = read_back(spark, path, schema).select(
         F.col(key).alias("group_key"),
-        F.regexp_replace(F.input_file_name(), "/[^/]*$", "").alias("dir"))
+        F.url_decode(F.replace(F.regexp_replace(F.input_file_name(), "/[^/]*$", ""),
+                               F.lit("+"), F.lit("%2B"))).alias("dir"))
     per_group = files.groupBy("group_key").agg(F.count(F.lit(1)).alias("n_rows"),
                                                F.min("dir").alias("path"))
     named = names.filter(F.col("kind") == kind).select("group_key", "file_name")
@@ -104,19 +92,16 @@ def _manifest_part(spark: SparkSession, path: str, schema: T.StructType, kind: s
         "n_rows", "path")
 
 
-def persist(df: DataFrame) -> DataFrame:
-    """Cut lineage through the shared checkpoint folder when one is configured."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+def _open_manifest(spark: SparkSession, path: str) -> None:
+    """Empty the run's manifest before its files are replaced, so that a run which fails lists none."""
+    spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("overwrite").parquet(path)
 
 
 def complete_zone_reports(lines: DataFrame, rules: DataFrame, run_id: str, as_of: dt.datetime,
                           out_root: str) -> DataFrame:
     """Write every zone summary (with totals) and zone extract of a run; return the manifest."""
     spark = lines.sparkSession
-    zone_facts = persist(facts.collapse(lines, rules))
+    zone_facts = cut_lineage(facts.collapse(lines, rules))
     summary = funnel.zone_totals(funnel.zone_summary_from_facts(zone_facts))
     extract = extracts.zone_extract(lines, rules)
     names = (file_names(dimensions.zone_labels(zone_facts), "zone_summary", "zone_code",
@@ -125,6 +110,7 @@ def complete_zone_reports(lines: DataFrame, rules: DataFrame, run_id: str, as_of
                                      "zone_code", "zone_name", as_of)))
     base = f"{out_root.rstrip('/')}/{run_id}"
     sum_path, ext_path = f"{base}/zone_summary", f"{base}/zone_extract"
+    _open_manifest(spark, f"{base}/manifest_zone")
     summary_rows = summary.withColumn("group_key", F.col("zone_code"))
     _write_groups(summary_rows, sum_path, [F.col("group_key"), F.col("position")])
     extracts.write_extracts(extract, ext_path)
@@ -148,6 +134,7 @@ def complete_division_reports(lines: DataFrame, rules: DataFrame, run_id: str,
                                      "division_name", as_of)))
     base = f"{out_root.rstrip('/')}/{run_id}"
     sum_path, ext_path = f"{base}/division_summary", f"{base}/division_extract"
+    _open_manifest(spark, f"{base}/manifest_division")
     _write_groups(summary, sum_path, [F.col("group_key")])
     extracts.write_extracts(extract, ext_path)
     manifest = (_manifest_part(spark, ext_path, extract.schema, "division_extract", run_id, names)
@@ -155,8 +142,3 @@ def complete_division_reports(lines: DataFrame, rules: DataFrame, run_id: str,
                                             run_id, names, key="division_code")))
     manifest.write.mode("overwrite").parquet(f"{base}/manifest_division")
     return spark.read.parquet(f"{base}/manifest_division").select(*MANIFEST_COLUMNS)
-
-
-def latest_manifest(spark: SparkSession, out_root: str, run_id: str, which: str = "zone") -> DataFrame:
-    return spark.read.parquet(f"{out_root.rstrip('/')}/{run_id}/manifest_{which}")
-

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,41 +31,27 @@ def build_session(master: str = "local[*]", app: str = "samplefunnel",
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder, which all executors share.
 
-    Jobs that cut lineage or keep state write there. The setting belongs to
-    the cluster; a job never invents a machine-local folder.
+    It is the one in ``spark.checkpoint.dir``. Only a session on a single machine
+    that names none gets a temporary one.
     """
-    value = spark.conf.get(CHECKPOINT_CONF, None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set for this session")
-    return value.rstrip("/")
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get(CHECKPOINT_CONF, None)
+        if folder is None:
+            if not (context.master == "local" or context.master.startswith("local[")):
+                raise RuntimeError(f"{CHECKPOINT_CONF} must name a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="checkpoints-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
 
 
-def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
-    """Use the session's checkpoint folder, setting ``default`` only when none is set."""
-    value = spark.conf.get(CHECKPOINT_CONF, None)
-    if not value:
-        os.makedirs(default, exist_ok=True)
-        spark.conf.set(CHECKPOINT_CONF, default)
-        value = default
-    spark.sparkContext.setCheckpointDir(value)
-    return value
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Store ``df`` in the shared checkpoint folder and go on from there.
 
-
-def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
-
-    Lookup tables (rules, routes, directories) are small by nature but come
-    from users; past the bound the join falls back to a shuffle join instead
-    of shipping an unbounded table to every executor.
+    Losing an executor then costs a re-read, not the whole computation.
     """
-    from pyspark.sql import functions as F
-
-    n = df.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(df)
-    return df
+    shared_folder(df.sparkSession)
+    return df.checkpoint()

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samplefunnel.llm import language_model, queries, simhash, spans, toxicity
-from samplefunnel.llm.common import read_table, shared_folder
+from samplefunnel.llm.common import read_table
+from samplefunnel.session import shared_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,7 +18,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import broadcast_below, cut_lineage
+from samplefunnel.session import cut_lineage
+
+from .common import broadcast_below
 
 ORDER = 4
 CLASSES = 64

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +49,7 @@ def grams(text: str) -> np.ndarray:
     """The n-gram ending at each character, as integers; the text begins after line breaks."""
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
     kinds = np.where(codes < len(CLASS_OF), CLASS_OF[np.minimum(codes, len(CLASS_OF) - 1)], 47 + codes % 17)
-    kinds = np.concatenate([np.full(ORDER - 1, 29), kinds]).astype(np.int64)
+    kinds = np.concatenate([np.full(ORDER - 1, 29), kinds]).astype(np.int32)
     n = len(codes)
     return sum(kinds[i:i + n] << (6 * (ORDER - 1 - i)) for i in range(ORDER))
 
@@ -62,25 +62,26 @@ def _parts(text: str) -> Iterator[np.ndarray]:
 
 
 def count_grams(documents: DataFrame, text: str = "text") -> DataFrame:
-    """``gram`` and ``n`` over all texts; each task adds up its own before the shuffle."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(CLASSES**ORDER, np.int64)
+    """``gram`` and ``n`` over all texts; each task adds up its own, a few million at a time."""
+    def tally(held: list[np.ndarray]) -> pa.RecordBatch:
+        seen, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_pydict({"gram": seen.astype(np.int64), "n": n})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         size = 0
         for batch in batches:
-            for t in batch["text"]:
-                for part in _parts(t or ""):
+            for t in batch.column(0):
+                for part in _parts(t.as_py() or ""):
                     held.append(part)
                     size += len(part)
                     if size >= CHARS_AT_ONCE:
-                        total += np.bincount(np.concatenate(held), minlength=len(total))
+                        yield tally(held)
                         held, size = [], 0
         if held:
-            total += np.bincount(np.concatenate(held), minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"gram": seen, "n": total[seen]})
+            yield tally(held)
 
-    return (documents.select(F.col(text).alias("text")).mapInPandas(count, "gram long, n long")
+    return (documents.select(F.col(text).alias("text")).mapInArrow(count, "gram long, n long")
             .groupBy("gram").agg(F.sum("n").alias("n")))
 
 
@@ -145,14 +146,14 @@ def perplexity_column(model: Broadcast[Model], text: Column) -> Column:
 
     Null and empty texts get that of the usual text alone.
     """
-    @F.pandas_udf("double")
-    def perplexities(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def perplexity(text: str) -> float:
+        total = sum(float(model.value.bits[part].sum(dtype=np.float64)) for part in _parts(text))
+        return 2 ** ((total + model.value.usual * PRIOR_CHARS) / (len(text) + PRIOR_CHARS))
+
+    @F.arrow_udf("double")
+    def perplexities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            values, bits, usual = [], model.value.bits, model.value.usual
-            for t in texts:
-                total = sum(float(bits[part].sum(dtype=np.float64)) for part in _parts(t or ""))
-                values.append(2 ** ((total + usual * PRIOR_CHARS) / (len(t or "") + PRIOR_CHARS)))
-            yield pd.Series(values, dtype="float64")
+            yield pa.array([perplexity(t.as_py() or "") for t in texts], pa.float64())
 
     return perplexities(text)
 
@@ -199,7 +200,8 @@ def train_filter(documents: DataFrame, labels: DataFrame, max_languages: int = 2
     """
     trusted = trusted_documents(documents.select("doc_id", "text", "lang"), labels)
     context = documents.sparkSession.sparkContext
-    model = context.broadcast(fit(trusted))
+    trained = fit(trusted)
+    model = context.broadcast(Model(trained.bits.astype(np.float16), trained.usual))  # half the memory on each worker
     scored = cut_lineage(trusted.select("lang", perplexity_column(model, F.col("text")).alias("perplexity")))
     known = thresholds(scored).orderBy(F.desc("trusted"), "lang").limit(max_languages).collect()
     other = thresholds(scored.withColumn("lang", F.lit("any"))).first()

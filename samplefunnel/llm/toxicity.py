@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from math import exp, expm1, log1p
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ WEIGHTS = 1 << 18
 PREFIXES = (3, 4, 5, 6)
 SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*|[.!?\n]+")
 WORD = re.compile(r"\w+")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 150_000
 SPANS = "array<struct<start:int,length:int,score:double>>"
 
 
@@ -144,9 +144,13 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
 def score_column(model: Broadcast[Model], text: Column) -> Column:
     """``score`` (0 to 1) and ``offending`` (start, length and score of the sentences
     at 0.5 or more, in characters) for each text. Null and empty texts score 0."""
-    @F.pandas_udf(f"score double, offending {SPANS}")
-    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    span = pa.struct({"start": pa.int32(), "length": pa.int32(), "score": pa.float64()})
+    result = pa.struct({"score": pa.float64(), "offending": pa.list_(span)})
+
+    @F.arrow_udf(f"score double, offending {SPANS}")
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.DataFrame([model.value.score(t) for t in texts], columns=["score", "offending"])
+            found = (model.value.score(t.as_py()) for t in texts)
+            yield pa.array([{"score": score, "offending": offending} for score, offending in found], result)
 
     return scores(text)

@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samplefunnel.session import cut_lineage
+
 from . import byte_bpe, html_text, language_model, neighbours, packing, sharding, simhash, spans, top_k, toxicity
 from .common import read_table
 
@@ -60,7 +62,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_documents(documents: DataFrame) -> DataFrame:
     pieces = documents.select("doc_id", F.explode(packing.pieces_column(F.col("text"), vocabulary("word_bpe_49k.json"))).alias("p"))
-    return packing.pack(pieces.select("doc_id", "p.*"))
+    # Stored first: packing in the same tasks would hold a second Python process for each.
+    return packing.pack(cut_lineage(pieces.select("doc_id", "p.*")))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

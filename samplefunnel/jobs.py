@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from samplefunnel.operators import (cleaning, dimensions, extracts, facts, funnel, grids, outbox,
                                     quality, rules, trends)
 from samplefunnel.plans import reports
+from samplefunnel.session import cut_lineage
 from samplefunnel.sources import artifacts, exports, tables
 
 # Run identity used by the named jobs; a run's time is a parameter, never the clock.
@@ -252,7 +253,7 @@ def address_check(spark: SparkSession, root: str) -> DataFrame:
 def quality_findings(spark: SparkSession, root: str) -> DataFrame:
     lines = _lines(spark, root)
     rule_table = _rules(spark, root)
-    zone_facts = reports.persist(facts.collapse(lines, rule_table))
+    zone_facts = cut_lineage(facts.collapse(lines, rule_table))
     summary = funnel.zone_summary_from_facts(zone_facts)
     return quality.quality_findings({
         "unmatched_rules": quality.unmatched_rules(lines, rule_table),

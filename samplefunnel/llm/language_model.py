@@ -24,7 +24,9 @@ from .common import broadcast_below
 
 ORDER = 4
 CLASSES = 64
-CHARS_AT_ONCE = 1 << 22
+#: Characters of one text that are looked at together, and n-grams that a task holds before it adds them up.
+CHARS_AT_ONCE = 1 << 18
+GRAMS_AT_ONCE = 1 << 21
 #: Characters of typical text added to every document, so that a few words don't decide.
 PRIOR_CHARS = 200
 
@@ -62,7 +64,7 @@ def _parts(text: str) -> Iterator[np.ndarray]:
 
 
 def count_grams(documents: DataFrame, text: str = "text") -> DataFrame:
-    """``gram`` and ``n`` over all texts; each task adds up its own, a few million at a time."""
+    """``gram`` and ``n`` over all texts; each task adds up its own, two million at a time."""
     def tally(held: list[np.ndarray]) -> pa.RecordBatch:
         seen, n = np.unique(np.concatenate(held), return_counts=True)
         return pa.RecordBatch.from_pydict({"gram": seen.astype(np.int64), "n": n})
@@ -75,7 +77,7 @@ def count_grams(documents: DataFrame, text: str = "text") -> DataFrame:
                 for part in _parts(t.as_py() or ""):
                     held.append(part)
                     size += len(part)
-                    if size >= CHARS_AT_ONCE:
+                    if size >= GRAMS_AT_ONCE:
                         yield tally(held)
                         held, size = [], 0
         if held:

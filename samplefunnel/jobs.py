@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from samplefunnel.operators import (cleaning, dimensions, extracts, facts, funnel, grids, outbox,
                                     quality, rules, trends)
-from samplefunnel.plans import reports
+from samplefunnel.plans import release, reports
 from samplefunnel.session import cut_lineage
 from samplefunnel.sources import artifacts, exports, tables
 
@@ -413,6 +413,12 @@ def delivery_audit(spark: SparkSession, root: str) -> DataFrame:
     return outbox.delivery_audit(manifest, messages, extract_rows, lines, RUN_ID)
 
 
+def daily_release(spark: SparkSession, root: str) -> DataFrame:
+    """Write all zone reports, check them, and release only the messages of zones that pass."""
+    return release.daily_release(_lines(spark, root), _rules(spark, root), RUN_ID, AS_OF,
+                                 reports.output_root(spark), SENDER, BCC)
+
+
 # --- trends and follow-up ----------------------------------------------------
 
 def late_lines(spark: SparkSession, root: str) -> DataFrame:

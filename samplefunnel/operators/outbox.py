@@ -40,8 +40,8 @@ DEFAULT_SUBJECT = "Sample request status - {code} - {name} - {date}"
 DEFAULT_BODY = ("<p>Dear {name},</p><p>Please find the sample request status for {code} "
                 "as on {date}.</p>{table}<p>The line-level extract is attached.</p>")
 
-OUTBOX_COLUMNS = ("group_key", "to", "cc", "bcc", "sender", "subject", "html_body",
-                  "attachment", "skip_reason")
+OUTBOX_SCHEMA = ("group_key string, to array<string>, cc array<string>, bcc array<string>, sender string, "
+                 "subject string, html_body string, attachment string, skip_reason string")
 
 
 def _ordered_join(items: Column, order: str, value: str, sep: str = "; ") -> Column:
@@ -229,21 +229,25 @@ def division_outbox(divisions: DataFrame, recipients: DataFrame, routes_cc: Data
         "attachment", skip.alias("skip_reason"))
 
 
+def log_rows(messages: DataFrame, names: DataFrame, kind: str, code: str, name: str, run_id: str,
+             as_of: dt.datetime) -> DataFrame:
+    """One log row per prepared (not skipped) message; ``names`` has the columns ``code`` and ``name``."""
+    return (messages.filter(F.col("skip_reason").isNull())
+            .join(names.select(F.col(code).alias("group_key"), F.col(name).alias("group_name")),
+                  "group_key", "left")
+            .select(F.lit(run_id).alias("run_id"),
+                    F.lit(as_of.date()).cast("date").alias("run_date"),
+                    F.lit(as_of).cast("timestamp").alias("logged_at"),
+                    F.lit(kind).alias("kind"), "group_key", "group_name",
+                    F.array_join("to", "; ").alias("recipients")))
+
+
 def send_log_rows(zone_messages: DataFrame, zone_names: DataFrame, division_messages: DataFrame,
                   division_names: DataFrame, run_id: str, as_of: dt.datetime) -> DataFrame:
-    """Log rows for the prepared (not skipped) messages of one run."""
-    def rows(messages: DataFrame, names: DataFrame, kind: str, code: str, name: str):
-        return (messages.filter(F.col("skip_reason").isNull())
-                .join(names.select(F.col(code).alias("group_key"), F.col(name).alias("group_name")),
-                      "group_key", "left")
-                .select(F.lit(run_id).alias("run_id"),
-                        F.lit(as_of.date()).cast("date").alias("run_date"),
-                        F.lit(as_of).cast("timestamp").alias("logged_at"),
-                        F.lit(kind).alias("kind"), "group_key", "group_name",
-                        F.array_join("to", "; ").alias("recipients")))
-    return (rows(zone_messages, zone_names, "zone", "zone_code", "zone_name")
-            .unionByName(rows(division_messages, division_names, "division", "division_code",
-                              "division_name")))
+    """Log rows for the prepared zone and division messages of one run."""
+    return (log_rows(zone_messages, zone_names, "zone", "zone_code", "zone_name", run_id, as_of)
+            .unionByName(log_rows(division_messages, division_names, "division", "division_code",
+                                  "division_name", run_id, as_of)))
 
 
 def append_send_log(rows: DataFrame, log_path: str) -> None:

@@ -14,7 +14,7 @@ from samplefunnel.functions.dates import to_day
 from samplefunnel.functions.text import casefold, norm
 from samplefunnel.operators import extracts, funnel, grids, outbox, quality, rules, trends
 from samplefunnel.operators.facts import collapse
-from samplefunnel.plans import reports
+from samplefunnel.plans import release, reports
 from samplefunnel.sources import exports
 from samplefunnel.sources.tables import MissingColumnsError, TRACKER_SCHEMA
 
@@ -170,3 +170,27 @@ def test_extract_rows_come_from_the_source(spark, rule_table):
         ("ZN1", "a", dt.date(2025, 2, 1)), ("ZN1", "b", None)]
     foreign = extract.unionByName(extract.limit(1).withColumn("sku", F.lit("other")))
     assert [tuple(r) for r in quality.source_check(foreign, lines).collect()] == [("ZN1", 3, 1)]
+
+
+def test_release_holds_only_faulty_zones(spark, rule_table, tmp_path):
+    lines = tracker(spark, [{"request_id": "a", "zone_email": "z1@x"}, {"request_id": "b", "zone_email": "z1@x"},
+                            {"request_id": "c", "zone_code": "ZN2", "zone_email": "0"},
+                            {"request_id": "d", "zone_code": "ZN3 ", "zone_email": "z3@x"}])
+    run = lambda: release.daily_release(lines, rule_table, "run1", dt.datetime(2025, 1, 2), str(tmp_path), "me@x")
+    for _ in range(2):  # a repeated run replaces its messages and log
+        assert sorted(map(tuple, run().collect())) == [
+            ("ZN1", 2, 0, 2, 2, 0.0, None, True), ("ZN2", 1, 0, 1, 1, 0.0, "no valid address", False),
+            ("ZN3", 1, 0, 1, None, None, "no summary", False)]
+        assert [r["to"] for r in spark.read.parquet(f"{tmp_path}/run1/released").collect()] == [["z1@x"]]
+        assert [r["recipients"] for r in spark.read.parquet(f"{tmp_path}/run1/release_log").collect()] == ["z1@x"]
+
+
+def test_release_checks_find_foreign_rows_and_gaps(spark):
+    lines = tracker(spark, [{"zone_code": z} for z in ("ZN1", " ZN1", "ZN2", "ZN2", "ZN3")])
+    messages = spark.createDataFrame([(z, None) for z in ("ZN1", "ZN2", "ZN3", "ZN4")], "group_key string, skip_reason string")
+    written = spark.createDataFrame([(0, "a", "ZN1"), (1, None, "ZN1"), (2, "b", "ZN2"), (4, "c", "ZN2"), (4, "c", "ZN3")], release.EXTRACT_KEYS)
+    summary = spark.createDataFrame([("ZN1", True, 1), ("ZN1", False, 9), ("ZN2", True, 2), ("ZN3", True, 2), ("ZN4", True, 0)],
+                                    "zone_code string, is_total boolean, requests_raised long")
+    assert sorted(map(tuple, release.release_checks(messages, written, summary, lines).collect())) == [
+        ("ZN1", 2, 0, 1, 1, 0.0, None, True), ("ZN2", 2, 1, 2, 2, 0.0, "foreign rows", False),
+        ("ZN3", 1, 0, 1, 2, 0.5, "count gap", False), ("ZN4", 0, 0, 0, 0, None, "count gap", False)]

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,19 +35,23 @@ def runs_column(text: Column, run_sentences: int = 3, min_words: int = 8) -> Col
     White space and case don't count. Runs with fewer than ``min_words`` words are
     left out: they repeat by chance. A text with fewer sentences than a run is one run.
     """
-    @F.pandas_udf(RUNS)
-    def runs(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(RUNS)
+    def runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = []
+            hashes, places, ends = [], [], [0]
             for text in texts:
-                words = [s.lower().split() for s in sentences(text)]
+                words = [s.lower().split() for s in sentences(text.as_py())]
                 plain = [" ".join(w) for w in words]
                 sizes = np.append(0, np.cumsum([len(w) for w in words]))
                 last = max(1, len(words) - run_sentences + 1) if words else 0
-                found.append([{"run": xxhash.xxh3_128_digest(" ".join(plain[i:i + run_sentences]).encode("utf-8", "replace")),
-                               "sentence": i} for i in range(last)
-                              if sizes[min(i + run_sentences, len(words))] - sizes[i] >= min_words])
-            yield pd.Series(found, dtype="object")
+                starts = [i for i in range(last) if sizes[min(i + run_sentences, len(words))] - sizes[i] >= min_words]
+                hashes += [xxhash.xxh3_128_digest(" ".join(plain[i:i + run_sentences]).encode("utf-8", "replace"))
+                           for i in starts]
+                places += starts
+                ends.append(len(places))
+            found = pa.StructArray.from_arrays([pa.array(hashes, pa.binary()), pa.array(places, pa.int32())],
+                                               ["run", "sentence"])
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)
 
     return runs(text)
 

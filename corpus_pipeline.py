@@ -13,30 +13,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samplefunnel.llm import language_model, queries, simhash, spans, toxicity
-from samplefunnel.llm.common import read_table
+from samplefunnel.llm.common import pass_few_texts, read_table
 from samplefunnel.session import shared_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents with a toxicity below one half."""
+    pass_few_texts(spark)
     model = spark.sparkContext.broadcast(queries.toxicity_model(docs, read_table(spark, sf_dir, "labels")))
     return docs.where(toxicity.score_column(model, F.col("text"))["score"] < 0.5)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a model of trusted text finds no more surprising than its language allows."""
+    pass_few_texts(spark)
     quality = language_model.train_filter(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(quality.perplexity(F.col("text")) <= quality.threshold(F.col("lang")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
+    pass_few_texts(spark)
     groups = simhash.near_duplicates(docs)
     return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep repeated passages only where they come first. Documents of which nothing is left go."""
+    pass_few_texts(spark)
     shortened = spans.remove_repeated_spans(docs)
     kept = shortened.where("removed_runs is null or trim(text) <> ''")
     return kept.withColumn("n_chars", F.when(F.col("removed_runs").isNull(), F.col("n_chars"))
@@ -45,6 +49,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document in sequences of 4096 tokens."""
+    pass_few_texts(spark)
     return queries.pack_documents(docs)
 
 

@@ -18,3 +18,12 @@ def broadcast_below(df: DataFrame, max_rows: int) -> DataFrame:
     it the join is an ordinary shuffle join with the same result.
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def pass_few_texts(spark: SparkSession, rows: int = 500) -> None:
+    """Hand rows to Python ``rows`` at a time from now on in this session.
+
+    Spark's own 10,000 suit narrow rows. With whole texts such a batch is large, and
+    each running task holds it several times over, in the JVM and in Python.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)

@@ -152,6 +152,15 @@ def test_repeated_passages_stay_once(spark):
     assert spans.remove_repeated_spans(df.limit(0)).count() == 0
 
 
+def test_long_passages_of_few_sentences_stay_once(spark):
+    first, second = prose(910, 1, 30), prose(911, 1, 25)
+    rows = [(1, f"{prose(1, 3)} {first} {second} {prose(2, 2)}"), (2, f"{prose(3, 2)} {first} {second} {prose(4, 3)}"),
+            (3, f"{prose(5, 2)} and so {first} {second} {prose(6, 2)}"), (4, f"\n {prose(7, 1, 24)} {prose(8, 1)}"),
+            (5, f"{prose(9, 2)} {prose(912, 1)} {prose(10, 2)}"), (6, f"{prose(11, 2)} {prose(912, 1)} {prose(12, 2)}")]
+    got = {r["doc_id"]: r["text"] for r in spans.remove_repeated_spans(table(spark, rows)).collect()}
+    assert got == dict(rows) | {2: f"{prose(3, 2)} {prose(4, 3)}", 3: f"{prose(5, 2)} and so {first} {prose(6, 2)}"}
+
+
 def test_toxicity_from_document_labels(spark):
     """The offending word is made up for the test."""
     random = np.random.default_rng(3)

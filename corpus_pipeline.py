@@ -32,10 +32,20 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep exactly one row of each near-duplicate group.
+
+    It is the one with the smallest id; null ids come last, and of rows that share an
+    id any one stays. Rows are told apart by a number stored with them, so that a lost
+    executor can't number them anew.
+    """
     pass_few_texts(spark)
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    folder = f"{shared_folder(spark)}/numbered-{uuid.uuid4().hex}"
+    docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    place = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row")
+    groups = simhash.near_duplicates(rows.select(place.alias("place"), "doc.text"), "place")
+    first = groups.where("place.row = component_id.row").select("place.row")
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -70,6 +70,17 @@ def test_filter_keeps_prose_and_rejects_noise(spark):
     assert docs.where(nothing.perplexity(F.col("text")) <= nothing.threshold(F.col("lang"))).count() == len(rows)
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    import corpus_pipeline
+
+    rows = [(None, prose(1, 9)), (None, prose(2, 9)), (None, prose(3, 9)), (7, prose(3, 9)), (9, prose(3, 9)),
+            (4, prose(4, 9)), (4, prose(4, 9)), (4, prose(4, 9)), (4, prose(5, 9)), (None, prose(6, 9)), (None, prose(6, 9))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    want = [(None, prose(1, 9)), (None, prose(2, 9)), (7, prose(3, 9)), (4, prose(4, 9)), (4, prose(5, 9)), (None, prose(6, 9))]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, want)) and kept.dtypes == docs.dtypes
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pipeline(spark, folder):
     import corpus_pipeline

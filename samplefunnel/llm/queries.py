@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from samplefunnel.session import cut_lineage
 
-from . import byte_bpe, html_text, language_model, neighbours, packing, sharding, simhash, spans, top_k, toxicity
+from . import (byte_bpe, html_text, importance, language_model, merge_rounds, neighbours, packing, sharding, simhash,
+               source_terms, spans, top_k, toxicity)
 from .common import read_table
 
 SHARDS = 24
@@ -102,3 +103,21 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = documents.select("doc_id", "lang", quality.perplexity(F.col("text")).alias("perplexity"),
                               quality.threshold(F.col("lang")).alias("threshold"))
     return scored.withColumn("keep", F.col("perplexity") <= F.col("threshold"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight and score, and its rank if it is among the tenth drawn to resemble the benchmark."""
+    return importance.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, how far its sources are from each other and which terms stand out in each."""
+    return source_terms.audit(read_table(spark, folder, "documents"))
+
+
+def merged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids, special tokens in texts included, and of the text decoded from them."""
+    path = vocabulary("byte_bpe_50k.json")
+    ids = read_table(spark, folder, "documents").select("doc_id", merge_rounds.encode_column(F.col("text"), path).alias("ids"))
+    return ids.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                      F.sha2(merge_rounds.decode_column(F.col("ids"), path), 256).alias("decoded_sha256"))

@@ -20,8 +20,8 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 from tokenizers import pre_tokenizers
 
 from .byte_bpe import SPLIT_PATTERN, parts
@@ -32,6 +32,8 @@ CACHED_WORDS = 400_000
 CACHED_LETTERS = 64
 #: Characters whose words are merged together.
 CHARS_AT_ONCE = 1 << 20
+#: Rows whose texts are encoded together.
+ROWS_AT_ONCE = 500
 NO_MERGE = np.int64(1 << 40)
 _tokenizers: dict[str, MergeTokenizer] = {}
 
@@ -186,21 +188,28 @@ def tokenizer(path: str) -> MergeTokenizer:
     return _tokenizers[path]
 
 
-def encode_column(text: Column, path: str) -> Column:
-    """The ids of each text as bytes. The tokenizer file must be readable on every executor."""
-    @F.arrow_udf("binary")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array(tokenizer(path).encode(t.as_py() for t in texts), pa.binary())
+def add_ids(documents: DataFrame, path: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
+    """Replace each text by its ids as bytes and, in the column ``decoded`` if one is named, the text they stand for.
 
-    return ids(text)
-
-
-def decode_column(ids: Column, path: str) -> Column:
-    """The text that ids stand for."""
-    @F.arrow_udf("string")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
-            yield pa.array([tokenizer(path).decode(v.as_py()) for v in values], pa.string())
-
-    return decoded(ids)
+    Other columns that have these names already go. The tokenizer file must be
+    readable on every executor. A few rows at a time are encoded and handed back, so
+    that a task holds little beside the batch it is given.
+    """
+    added = {ids: "binary"} | ({decoded: "string"} if decoded else {})
+    kept = [name for name in documents.columns if name not in (*added, text)]
+    schema = T.StructType([documents.schema[name] for name in kept])
+    for name, kind in added.items():
+        schema = schema.add(name, kind)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = tokenizer(path)
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                *others, texts = batch.slice(start, ROWS_AT_ONCE).columns
+                found = tokens.encode(t.as_py() for t in texts)
+                new = [pa.array(found, pa.binary())]
+                if decoded:
+                    new.append(pa.array(map(tokens.decode, found), pa.string()))
+                yield pa.record_batch([*others, *new], schema.names)
+
+    return documents.select(*kept, text).mapInArrow(run, schema)

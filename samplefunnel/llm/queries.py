@@ -117,7 +117,7 @@ def source_differences(spark: SparkSession, folder: str) -> DataFrame:
 
 def merged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids, special tokens in texts included, and of the text decoded from them."""
-    path = vocabulary("byte_bpe_50k.json")
-    ids = read_table(spark, folder, "documents").select("doc_id", merge_rounds.encode_column(F.col("text"), path).alias("ids"))
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    ids = merge_rounds.add_ids(documents, vocabulary("byte_bpe_50k.json"), decoded="decoded")
     return ids.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                      F.sha2(merge_rounds.decode_column(F.col("ids"), path), 256).alias("decoded_sha256"))
+                      F.sha2("decoded", 256).alias("decoded_sha256"))

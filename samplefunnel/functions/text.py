@@ -47,13 +47,14 @@ def casefold(c: Column) -> Column:
     """Full Unicode case folding.
 
     Most texts are only put in lower case. A text with a character that folds
-    otherwise, or with a capital sigma, is folded one character at a time.
+    otherwise, or with a capital sigma, is folded one character at a time. Such
+    characters are beyond ASCII, which is quicker to test for.
     """
     special = f"[Σ{''.join(_FOLDED)}]"
     table = F.from_json(F.lit(json.dumps(_FOLDED)), "map<string,string>")
     characters = F.regexp_extract_all(c, F.lit("(?s)."), F.lit(0))
     folded = F.transform(characters, lambda x: F.coalesce(F.try_element_at(table, x), F.lower(x)))
-    return F.when(c.rlike(special), F.array_join(folded, "")).otherwise(F.lower(c))
+    return F.when(c.rlike(r"[^\x00-\x7F]") & c.rlike(special), F.array_join(folded, "")).otherwise(F.lower(c))
 
 
 def status_token(c: str | Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from samplefunnel.operators import (cleaning, dimensions, extracts, facts, funnel, grids, outbox,
                                     quality, rules, trends)
-from samplefunnel.plans import release, reports
+from samplefunnel.plans import mailing, release, reports
 from samplefunnel.session import cut_lineage
 from samplefunnel.sources import artifacts, exports, tables
 
@@ -41,7 +41,9 @@ def _zone_facts(spark: SparkSession, root: str) -> DataFrame:
 # --- loading and rules -----------------------------------------------------
 
 def tracker_load(spark: SparkSession, root: str) -> DataFrame:
-    return tables.tracker_load(spark, tables.table_path(root, "request_lines"))
+    """Load the exports under fixed names and types, store the typed table and return it."""
+    typed = tables.tracker_load(spark, tables.table_path(root, "request_lines"))
+    return tables.write_tracker(typed, f"{reports.output_root(spark)}/typed_tracker")
 
 
 def schema_check(spark: SparkSession, root: str) -> DataFrame:
@@ -381,6 +383,12 @@ def zone_outbox(spark: SparkSession, root: str) -> DataFrame:
     return _zone_messages(spark, root)
 
 
+def latest_run_outbox(spark: SparkSession, root: str) -> DataFrame:
+    """Messages from the newest finished run of each report root; no report is computed."""
+    return mailing.latest_run_outbox(zone_list(spark, root), list_artifacts(spark, root), _cells(spark, root),
+                                     _merges(spark, root), AS_OF, SENDER, BCC)
+
+
 def division_outbox(spark: SparkSession, root: str) -> DataFrame:
     return _division_messages(spark, root)
 
@@ -396,7 +404,7 @@ def send_log(spark: SparkSession, root: str) -> DataFrame:
                                 _division_messages(spark, root), dimensions.division_labels(lines),
                                 RUN_ID, AS_OF)
     log_path = reports.output_root(spark) + "/send_log"
-    outbox.append_send_log(rows, log_path)
+    outbox.append_send_log(rows, log_path, RUN_ID)
     return outbox.read_send_log(spark, log_path).filter(F.col("run_id") == RUN_ID)
 
 
@@ -410,7 +418,8 @@ def delivery_audit(spark: SparkSession, root: str) -> DataFrame:
                                   AS_OF, SENDER, BCC)
     extract_rows = reports.read_back(spark, f"{out_root}/{RUN_ID}/zone_extract",
                                      extracts.zone_extract(lines, rule_table).schema)
-    return outbox.delivery_audit(manifest, messages, extract_rows, lines, RUN_ID)
+    files = artifacts.list_files(spark, f"{out_root}/{RUN_ID}", "*.parquet")
+    return outbox.delivery_audit(files, messages, extract_rows, lines)
 
 
 def daily_release(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ Catalyst pushes the null tests into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samplefunnel.functions import sqltext
@@ -14,20 +14,24 @@ from samplefunnel.functions.dates import DATE_COLUMNS, display_date, to_day
 from samplefunnel.functions.text import strip_ws
 
 
-def _not_blank(c: str):
+def _not_blank(c: str) -> Column:
     return strip_ws(c) != ""
 
 
+def is_zone_line() -> Column:
+    """True for lines that zone extracts keep."""
+    return (F.col("zone_code").isNotNull() & F.col("zone_manager").isNotNull()
+            & F.col("area_code").isNotNull() & F.col("area_manager").isNotNull()
+            & _not_blank("zone_code") & _not_blank("area_code"))
+
+
 def clean_zone_lines(lines: DataFrame, keep_all_columns: bool = False) -> DataFrame:
     """Lines with zone code and name and area code and manager present and non-blank codes.
 
     Zone code and zone name are trimmed; area code and manager stay as given.
     Case is untouched.
     """
-    kept = lines.filter(
-        F.col("zone_code").isNotNull() & F.col("zone_manager").isNotNull()
-        & F.col("area_code").isNotNull() & F.col("area_manager").isNotNull()
-        & _not_blank("zone_code") & _not_blank("area_code"))
+    kept = lines.filter(is_zone_line())
     kept = kept.withColumns({"zone_code": strip_ws("zone_code"),
                              "zone_manager": strip_ws("zone_manager")})
     if keep_all_columns:

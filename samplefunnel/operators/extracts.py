@@ -27,8 +27,8 @@ ZONE_EXTRACT_COLUMNS = (
 )
 DIVISION_EXTRACT_COLUMNS = ZONE_EXTRACT_COLUMNS + ("zone_manager", "zone_code")
 
-# Most rows written into one part file.
-MAX_ROWS_PER_FILE = 1_000_000
+# Rows that one task sorts and writes, about 200 MB of text.
+ROWS_PER_TASK = 1_000_000
 
 # Widest column in an extract sheet, in characters.
 MAX_WIDTH = 50
@@ -65,20 +65,18 @@ def division_extract(lines: DataFrame, rules: DataFrame | None) -> DataFrame:
                       *DIVISION_EXTRACT_COLUMNS)
 
 
-def write_extracts(df: DataFrame, path: str) -> None:
+def write_extracts(df: DataFrame, path: str, n_rows: int) -> None:
     """Write one sorted folder per ``group_key`` under ``path``, replacing earlier output.
 
-    Range partitioning on (group_key, area_code, request_id, row_ord) splits a
-    large group over several tasks; parts of a group are then in sort order
-    by part number, and a task retry rewrites only its own files. Spark sizes
-    the tasks: set ``spark.sql.adaptive.coalescePartitions.initialPartitionNum``
-    high, and it merges those with little data.
+    ``n_rows``, the number of rows of ``df``, sets the number of tasks, whatever the
+    session's settings. They divide the full sort order (group_key, area_code,
+    request_id, row_ord), so a large group gets many of them, its parts are in sort
+    order by part number, and a task retry rewrites only its own files.
     """
     order = extract_order()
-    (df.repartitionByRange(*order)
+    (df.repartitionByRange(max(1, -(-n_rows // ROWS_PER_TASK)), *order)
        .sortWithinPartitions(*order)
        .write.mode("overwrite")
-       .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
        .partitionBy("group_key")
        .parquet(path))
 

@@ -8,6 +8,7 @@ the small recipient and route tables use size-checked broadcasts.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,10 +22,15 @@ from samplefunnel.operators.cleaning import clean_zone_lines
 SEND_LOG_SCHEMA = ("logged_at timestamp, kind string, group_key string, group_name string, "
                    "recipients string, run_date date, run_id string")
 
+ATTEMPT_SCHEMA = "run_id string, number long, attempt string"
+
 NO_ADDRESS = "no valid address"
 NO_SUMMARY = "no summary"
 NO_EXTRACT = "no extract"
 
+# The folder of a written zone extract in a part file's path, and the zone's code in it.
+EXTRACT_FOLDER = r"^(.*/zone_extract[^/]*/(?:.*/)?group_key=([^/]*)(?:/.*)?)/[^/]*$"
+
 # Column titles of the message table, in summary order.
 SUMMARY_TITLES = (
     "Area Name", "ABM Name", "# Unique TBMs", "# Unique HCPs", "# Requests Raised (A+B+C)",
@@ -159,9 +165,26 @@ def fill_pattern(pattern: str, fields: dict[str, Column]) -> Column:
     return out
 
 
-def _escaped(fields: dict[str, Column]) -> dict[str, Column]:
-    """The fields as text inside HTML."""
-    return {name: html_escape(value) for name, value in fields.items()}
+def fill_body(pattern: str, fields: dict[str, Column], table: Column) -> Column:
+    """Fill an HTML pattern with escaped fields and a finished table."""
+    return fill_pattern(pattern, {name: html_escape(value) for name, value in fields.items()} | {"table": table})
+
+
+def zone_fields(code: Column, as_of: dt.datetime) -> dict[str, Column]:
+    """What subject and body of a zone's message can name."""
+    return {"code": code, "name": F.col("zone_name"), "date": F.lit(as_of.strftime("%d/%m/%Y"))}
+
+
+def zone_recipient() -> Column:
+    """The zone's own address, if it is usable."""
+    return F.when(valid_address("zone_email"), F.array(strip_ws("zone_email"))).otherwise(F.array().cast("array<string>"))
+
+
+def zone_copies(copy_areas: bool) -> Column:
+    """The addresses of the zone's area managers (``cc_list``), or none."""
+    if not copy_areas:
+        return F.array().cast("array<string>")
+    return F.filter(F.split(F.coalesce("cc_list", F.lit("")), "; "), lambda x: x != "")
 
 
 def _manifest_paths(manifest: DataFrame, run_id: str, kind: str, alias: str) -> DataFrame:
@@ -185,21 +208,15 @@ def zone_outbox(zones: DataFrame, manifest: DataFrame, tables: DataFrame, run_id
          .join(tables.select("zone_code", "html"), "zone_code", "left"))
     if area_cc is not None:
         z = z.join(area_cc.select("zone_code", "cc_list"), "zone_code", "left")
-        cc = F.filter(F.split(F.coalesce("cc_list", F.lit("")), "; "), lambda x: x != "")
-    else:
-        cc = F.array().cast("array<string>")
-    to = F.when(valid_address("zone_email"), F.array(strip_ws("zone_email"))) \
-        .otherwise(F.array().cast("array<string>"))
     skip = (F.when(~valid_address("zone_email"), F.lit(NO_ADDRESS))
             .when(F.col("_summary").isNull(), F.lit(NO_SUMMARY))
             .when(F.col("attachment").isNull(), F.lit(NO_EXTRACT)))
-    date = as_of.strftime("%d/%m/%Y")
-    fields = {"code": F.col("zone_code"), "name": F.col("zone_name"), "date": F.lit(date)}
+    fields = zone_fields(F.col("zone_code"), as_of)
     return z.select(
-        F.col("zone_code").alias("group_key"), to.alias("to"), cc.alias("cc"),
+        F.col("zone_code").alias("group_key"), zone_recipient().alias("to"), zone_copies(area_cc is not None).alias("cc"),
         F.array(*[F.lit(a) for a in bcc]).cast("array<string>").alias("bcc"),
         F.lit(sender).alias("sender"), fill_pattern(subject, fields).alias("subject"),
-        fill_pattern(body, {**_escaped(fields), "table": F.col("html")}).alias("html_body"),
+        fill_body(body, fields, F.col("html")).alias("html_body"),
         "attachment", skip.alias("skip_reason"))
 
 
@@ -225,7 +242,7 @@ def division_outbox(divisions: DataFrame, recipients: DataFrame, routes_cc: Data
         F.coalesce(F.col("cc"), F.array().cast("array<string>")).alias("cc"),
         F.array(*[F.lit(a) for a in bcc]).cast("array<string>").alias("bcc"),
         F.lit(sender).alias("sender"), fill_pattern(subject, fields).alias("subject"),
-        fill_pattern(body, {**_escaped(fields), "table": F.col("html")}).alias("html_body"),
+        fill_body(body, fields, F.col("html")).alias("html_body"),
         "attachment", skip.alias("skip_reason"))
 
 
@@ -250,24 +267,31 @@ def send_log_rows(zone_messages: DataFrame, zone_names: DataFrame, division_mess
                                   "division_name", run_id, as_of)))
 
 
-def append_send_log(rows: DataFrame, log_path: str) -> None:
-    """Append a run's log rows, partitioned by run date; a re-run replaces its own rows only.
+def append_send_log(rows: DataFrame, log_path: str, run_id: str) -> None:
+    """Append the log rows of one run, partitioned by run date, in place of those it logged before.
 
-    Rows sit under run_date/run_id partitions and dynamic partition overwrite
-    rewrites only the partitions present in ``rows``, so earlier runs stay. A
-    run repeated on a later day has rows under both days; ``read_send_log``
-    returns those of the latest.
+    Rows are written under an attempt of their own, and count only once the attempt is
+    noted as the run's last. So a repeated run leaves one copy, also if its date or its
+    messages changed or it has none, and one that fails half-way leaves the earlier copy.
     """
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_date", "run_id").parquet(log_path))
+    spark = rows.sparkSession
+    attempts = f"{log_path}/attempts"
+    spark.createDataFrame([], ATTEMPT_SCHEMA).write.mode("append").parquet(attempts)  # there may be none yet
+    earlier = spark.read.schema(ATTEMPT_SCHEMA).parquet(attempts).filter(F.col("run_id") == run_id)
+    number = (earlier.agg(F.max("number")).first()[0] or 0) + 1
+    attempt = uuid.uuid4().hex
+    (rows.withColumn("attempt", F.lit(attempt)).write.mode("append")
+         .partitionBy("run_date", "attempt").parquet(f"{log_path}/rows"))
+    spark.createDataFrame([(run_id, number, attempt)], ATTEMPT_SCHEMA).coalesce(1).write.mode("append").parquet(attempts)
 
 
 def read_send_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """The send log with one copy of each run: the one logged last."""
-    logged = spark.read.schema(SEND_LOG_SCHEMA).parquet(log_path)
-    last = logged.groupBy("run_id").agg(F.max("logged_at").alias("_last"))
-    return (logged.join(last, "run_id").filter(F.col("logged_at") == F.col("_last"))
-            .select("run_id", "run_date", "logged_at", "kind", "group_key", "group_name", "recipients"))
+    """The send log with one copy of each run: that of its last finished attempt."""
+    attempts = spark.read.schema(ATTEMPT_SCHEMA).parquet(f"{log_path}/attempts")
+    last = attempts.groupBy("run_id").agg(F.max(F.struct("number", "attempt"))["attempt"].alias("attempt"))
+    logged = spark.read.schema(f"{SEND_LOG_SCHEMA}, attempt string").parquet(f"{log_path}/rows")
+    return logged.join(last, ["run_id", "attempt"], "left_semi").select(
+        "run_id", "run_date", "logged_at", "kind", "group_key", "group_name", "recipients")
 
 
 def run_totals(zone_messages: DataFrame, division_messages: DataFrame) -> DataFrame:
@@ -280,12 +304,13 @@ def run_totals(zone_messages: DataFrame, division_messages: DataFrame) -> DataFr
     return totals(zone_messages, "zone").unionByName(totals(division_messages, "division"))
 
 
-def delivery_audit(manifest: DataFrame, messages: DataFrame, extract_rows: DataFrame,
-                   lines: DataFrame, run_id: str) -> DataFrame:
-    """Per zone of a run: foreign extract rows, extract files and messages, and whether all is well.
+def delivery_audit(files: DataFrame, messages: DataFrame, extract_rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per zone of a run: foreign extract rows, extracts and messages, and whether all is well.
 
-    ``extract_rows`` are the written extract files read back (group_key,
-    row_ord); each row's source zone is found by its ``row_ord``.
+    ``files`` lists the run's folder as it is on storage. Each folder of a zone's part
+    files is one extract, wherever it lies there, so copies and left-overs show.
+    ``extract_rows`` are the written extracts read back (group_key, row_ord); each row's
+    source zone is found by its ``row_ord``.
     """
     origin = (lines.select("row_ord", strip_ws("zone_code").alias("_zone"))
               .dropDuplicates(["row_ord"]))
@@ -293,8 +318,11 @@ def delivery_audit(manifest: DataFrame, messages: DataFrame, extract_rows: DataF
                .groupBy("group_key")
                .agg(F.count_if(~F.coalesce(F.col("_zone") == F.col("group_key"), F.lit(False)))
                     .alias("foreign_rows")))
-    files = (manifest.filter((F.col("run_id") == run_id) & (F.col("kind") == "zone_extract"))
-             .groupBy("group_key").agg(F.count(F.lit(1)).alias("n_extract_files")))
+    key = F.regexp_extract("path", EXTRACT_FOLDER, 2)
+    files = (files.filter(F.col("path").rlike(EXTRACT_FOLDER))
+             .select(F.url_decode(F.replace(key, F.lit("+"), F.lit("%2B"))).alias("group_key"),
+                     F.regexp_extract("path", EXTRACT_FOLDER, 1).alias("folder"))
+             .groupBy("group_key").agg(F.countDistinct("folder").alias("n_extract_files")))
     sent = (messages.filter(F.col("skip_reason").isNull()).groupBy("group_key")
             .agg(F.count(F.lit(1)).alias("n_messages")))
     out = foreign.join(files, "group_key", "full").join(sent, "group_key", "full")

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from samplefunnel.functions import sqltext
 from samplefunnel.functions.buckets import BUCKETS, POLICIES, classify_reason, in_any_bucket
-from samplefunnel.functions.text import NO_RULE, status_token, valid_address
-from samplefunnel.operators.cleaning import clean_division_lines, clean_zone_lines, parse_dates
+from samplefunnel.functions.text import NO_RULE, status_token, strip_ws, valid_address
+from samplefunnel.operators.cleaning import clean_division_lines, clean_zone_lines, is_zone_line, parse_dates
 from samplefunnel.operators.funnel import AREA_KEYS, area_facts
 from samplefunnel.operators.rules import resolve, status_sets
+from samplefunnel.session import cut_lineage
 
 
 def volume_stats(lines: DataFrame, facts: DataFrame) -> DataFrame:
@@ -143,20 +144,25 @@ def source_check(extract: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def value_profile(lines: DataFrame) -> DataFrame:
-    """Value frequencies (null included) of reasons and rep HQs overall, and reasons per zone."""
-    def profile(df: DataFrame, column: str, scope: str, by: str | None) -> DataFrame:
-        zone = F.col(by) if by else F.lit("")
-        values = df.select(zone.alias("_zone"), F.col(column).alias("value"))
-        counts = values.groupBy("_zone", "value").agg(F.count(F.lit(1)).alias("n_lines"))
-        totals = values.groupBy("_zone").agg(F.count("value").alias("non_null"))
-        return counts.join(totals, "_zone").select(
-            F.lit(scope).alias("scope"), F.lit(column).alias("column_name"),
-            (F.col("_zone") if by else F.lit(None).cast("string")).alias("zone_code"),
-            "value", "n_lines", "non_null")
-    kept = clean_zone_lines(lines, keep_all_columns=True)
-    return (profile(lines, "rto_reason", "all", None)
-            .unionByName(profile(lines, "rep_hq", "all", None))
-            .unionByName(profile(kept, "rto_reason", "zone", "zone_code")))
+    """Value frequencies (null included) of reasons and rep HQs overall, and reasons per zone.
+
+    One read of the lines counts every value and every total; the few totals are then
+    joined to the values.
+    """
+    marked = lines.select("rto_reason", "rep_hq", F.when(is_zone_line(), strip_ws("zone_code")).alias("zone_code"))
+    sets = [["rto_reason"], ["rep_hq"], ["zone_code", "rto_reason"], [], ["zone_code"]]
+    counts = cut_lineage(marked.groupingSets(sets, "rto_reason", "rep_hq", "zone_code").agg(
+        F.grouping("rto_reason").alias("_no_reason"), F.grouping("rep_hq").alias("_no_hq"), F.grouping("zone_code").alias("_no_zone"),
+        F.count(F.lit(1)).alias("n_lines"), F.count("rto_reason").alias("_reasons"), F.count("rep_hq").alias("_hqs")))
+    # Lines that no zone extract keeps have no zone here.
+    counts = counts.filter("_no_zone = 1 or zone_code is not null").withColumn("_zone", F.coalesce("zone_code", F.lit("")))
+    totals = counts.filter("_no_reason = 1 and _no_hq = 1").select("_zone", F.col("_reasons").alias("_all_reasons"), F.col("_hqs").alias("_all_hqs"))
+    is_hq = F.col("_no_hq") == 0
+    return (counts.filter("_no_reason = 0 or _no_hq = 0").join(totals, "_zone")
+            .select(F.when(F.col("_no_zone") == 1, "all").otherwise("zone").alias("scope"),
+                    F.when(is_hq, "rep_hq").otherwise("rto_reason").alias("column_name"), "zone_code",
+                    F.when(is_hq, F.col("rep_hq")).otherwise(F.col("rto_reason")).alias("value"), "n_lines",
+                    F.when(is_hq, F.col("_all_hqs")).otherwise(F.col("_all_reasons")).alias("non_null")))
 
 
 def top_values(profile: DataFrame, k_all: int = 10, k_zone: int = 5) -> DataFrame:

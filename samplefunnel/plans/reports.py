@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from samplefunnel.functions.text import safe_name
 from samplefunnel.operators import dimensions, extracts, facts, funnel
+from samplefunnel.operators.cleaning import clean_division_lines, clean_zone_lines
 from samplefunnel.session import CHECKPOINT_CONF, cut_lineage, shared_folder
 
 OUTPUT_ROOT_CONF = "samplefunnel.output.root"
@@ -113,7 +114,7 @@ def complete_zone_reports(lines: DataFrame, rules: DataFrame, run_id: str, as_of
     _open_manifest(spark, f"{base}/manifest_zone")
     summary_rows = summary.withColumn("group_key", F.col("zone_code"))
     _write_groups(summary_rows, sum_path, [F.col("group_key"), F.col("position")])
-    extracts.write_extracts(extract, ext_path)
+    extracts.write_extracts(extract, ext_path, clean_zone_lines(lines).count())
     manifest = (_manifest_part(spark, sum_path, summary_rows.schema, "zone_summary", run_id, names,
                                key="zone_code")
                 .unionByName(_manifest_part(spark, ext_path, extract.schema, "zone_extract",
@@ -136,7 +137,7 @@ def complete_division_reports(lines: DataFrame, rules: DataFrame, run_id: str,
     sum_path, ext_path = f"{base}/division_summary", f"{base}/division_extract"
     _open_manifest(spark, f"{base}/manifest_division")
     _write_groups(summary, sum_path, [F.col("group_key")])
-    extracts.write_extracts(extract, ext_path)
+    extracts.write_extracts(extract, ext_path, clean_division_lines(lines).count())
     manifest = (_manifest_part(spark, ext_path, extract.schema, "division_extract", run_id, names)
                 .unionByName(_manifest_part(spark, sum_path, summary.schema, "division_summary",
                                             run_id, names, key="division_code")))

@@ -128,24 +128,22 @@ def tracker_load(spark: SparkSession, paths: str | Sequence[str], fmt: str = "pa
                  null_tokens: Sequence[str] = NULL_TOKENS, options: dict | None = None) -> DataFrame:
     """Load tracker export files into the typed tracker table.
 
-    Every file is read with the fixed schema (CSV as all-text, then cast);
-    null tokens become nulls, all other text is kept byte for byte. Repeats
-    are kept and ``row_ord`` keeps ordering the rows. Write the result with
-    ``write_tracker`` so later jobs read the typed table.
+    Null tokens become nulls, all other text is kept byte for byte. Repeats are kept and
+    ``row_ord`` keeps ordering the rows. CSV files may have their columns in any order,
+    each under its own name; see ``samplefunnel.sources.exports`` for original headers.
+    Write the result with ``write_tracker`` so later jobs read the typed table.
     """
-    reader = spark.read.options(**(options or {}))
     if fmt == "csv":
-        raw = (reader.option("header", True).option("inferSchema", False)
-               .option("nullValue", None).csv(paths))
-    else:
-        raw = reader.format(fmt).load(paths)
-    typed = conform_tracker(raw)
+        from samplefunnel.sources.exports import load_csv  # which needs this module
+        return load_csv(spark, paths, null_tokens=null_tokens, options=options)
+    typed = conform_tracker(spark.read.options(**(options or {})).format(fmt).load(paths))
     return null_tokens_to_null(typed, null_tokens)
 
 
-def write_tracker(df: DataFrame, path: str) -> None:
-    """Store the typed tracker table, replacing an earlier copy at ``path``."""
+def write_tracker(df: DataFrame, path: str) -> DataFrame:
+    """Store the typed tracker table, replacing an earlier copy at ``path``, and read it from there."""
     df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def schema_check(df: DataFrame) -> DataFrame:

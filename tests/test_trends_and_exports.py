@@ -139,7 +139,7 @@ def test_log_and_totals_of_a_mailing_run(spark, tmp_path):
     divisions = names.toDF("division_code", "division_name")
     path = str(tmp_path / "log")
     for run, day in (("r1", 1), ("r2", 1), ("r1", 2)):
-        outbox.append_send_log(outbox.send_log_rows(zones, names, none, divisions, run, dt.datetime(2025, 1, day, 9)), path)
+        outbox.append_send_log(outbox.send_log_rows(zones, names, none, divisions, run, dt.datetime(2025, 1, day, 9)), path, run)
     got = outbox.read_send_log(spark, path).select("run_id", "run_date", "group_key").collect()
     assert sorted(map(tuple, got)) == [("r1", dt.date(2025, 1, 2), "Z1"), ("r1", dt.date(2025, 1, 2), "Z3"),
                                        ("r2", dt.date(2025, 1, 1), "Z1"), ("r2", dt.date(2025, 1, 1), "Z3")]

@@ -126,19 +126,34 @@ def extract_vs_summary(extract: DataFrame, summary: DataFrame, threshold: float
                     F.coalesce(F.col("gap_ratio") > threshold, F.lit(True)).alias("flagged"))
 
 
+def _group_sums(rows: DataFrame) -> DataFrame:
+    """Per group: the number of rows, and two sums of row hashes that any order of the same rows gives."""
+    columns = [F.col(c) for c in rows.columns]
+    nulls = F.array(*[c.isNull() for c in columns])  # hashes pass over nulls
+    total = lambda seed: F.sum(F.xxhash64(F.lit(seed), *columns, nulls).cast("decimal(38,0)"))
+    return rows.groupBy("group_key").agg(F.count(F.lit(1)).alias("n_rows"), F.struct(F.count(F.lit(1)), total(1), total(2)).alias("sums"))
+
+
 def source_check(extract: DataFrame, lines: DataFrame) -> DataFrame:
     """Per extract group: rows, and rows without a matching source copy (multiset match).
 
     Rows are compared on the group key and every column the extract shares
-    with the cleaned, date-parsed source, final status excepted.
+    with the cleaned, date-parsed source, final status excepted. Groups with equal
+    checksums hold the same rows; only the rows of others are shuffled and matched.
     """
     source = parse_dates(clean_zone_lines(lines, keep_all_columns=True)) \
         .withColumn("group_key", F.col("zone_code"))
     shared = [c for c in extract.columns if c in source.columns and c != "final_status"]
-    leftover = extract.select(*shared).exceptAll(source.select(*shared))
+    extract, source = extract.select(*shared), source.select(*shared)
+    sums = _group_sums(extract).join(_group_sums(source).select("group_key", F.col("sums").alias("source_sums")), "group_key", "left")
+    groups = cut_lineage(sums.select("group_key", "n_rows", F.col("sums").eqNullSafe(F.col("source_sums")).alias("equal")))
+    different = groups.filter("not equal").select("group_key")
+    if different.isEmpty():
+        return groups.select("group_key", "n_rows", F.lit(0).cast("long").alias("n_unmatched"))
+    leftover = (extract.join(different, "group_key", "left_semi")
+                .exceptAll(source.join(different, "group_key", "left_semi")))
     unmatched = leftover.groupBy("group_key").agg(F.count(F.lit(1)).alias("n_unmatched"))
-    rows = extract.groupBy("group_key").agg(F.count(F.lit(1)).alias("n_rows"))
-    return (rows.join(unmatched, "group_key", "left")
+    return (groups.join(unmatched, "group_key", "left")
             .select("group_key", "n_rows",
                     F.coalesce(F.col("n_unmatched"), F.lit(0)).cast("long").alias("n_unmatched")))
 

@@ -170,6 +170,9 @@ def test_extract_rows_come_from_the_source(spark, rule_table):
         ("ZN1", "a", dt.date(2025, 2, 1)), ("ZN1", "b", None)]
     foreign = extract.unionByName(extract.limit(1).withColumn("sku", F.lit("other")))
     assert [tuple(r) for r in quality.source_check(foreign, lines).collect()] == [("ZN1", 3, 1)]
+    assert [tuple(r) for r in quality.source_check(extract, lines).collect()] == [("ZN1", 2, 0)]
+    moved = extract.withColumns({"sku": F.col("hcp_code"), "hcp_code": F.col("sku")})  # same values, another column
+    assert [tuple(r) for r in quality.source_check(moved.unionByName(extract.limit(1)), lines.limit(1)).collect()] == [("ZN1", 3, 2)]
 
 
 def test_release_holds_only_faulty_zones(spark, rule_table, tmp_path):

@@ -12,9 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samplefunnel.operators import (cleaning, dimensions, extracts, facts, funnel, grids, outbox,
+from samplefunnel.operators import (cleaning, dimensions, extracts, facts, followup, funnel, grids, outbox,
                                     quality, rules, trends)
-from samplefunnel.plans import mailing, release, reports
+from samplefunnel.plans import intake, mailing, release, reports
 from samplefunnel.session import cut_lineage
 from samplefunnel.sources import artifacts, exports, tables
 
@@ -449,6 +449,21 @@ def open_requests(spark: SparkSession, root: str) -> DataFrame:
     return trends.open_requests(_zone_facts(spark, root), _lines(spark, root))
 
 
+def missing_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Status sets without a rule, with the closest one, to complete the rule sheet."""
+    return followup.missing_rules(_lines(spark, root), _rules(spark, root))
+
+
+def repeat_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Items requested again for the same doctor within 30 days."""
+    return followup.repeat_samples(_lines(spark, root), _rules(spark, root))
+
+
+def item_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Quantities per sample item and month, and what became of them."""
+    return followup.item_demand(_lines(spark, root), _rules(spark, root))
+
+
 def carrier_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per courier: lines carried, delivered and returned, and days to delivery."""
     return trends.carrier_performance(_lines(spark, root))
@@ -459,6 +474,12 @@ def zone_report_history(spark: SparkSession, root: str) -> DataFrame:
     return trends.zone_report_history(list_artifacts(spark, root), reload_summaries(spark, root))
 
 
+def export_intake(spark: SparkSession, root: str) -> DataFrame:
+    """Take the raw exports into the tracker and refresh the zone summaries that they change."""
+    rows, headers = (tables.read_table(spark, root, name) for name in ("export_rows", "export_headers"))
+    return intake.export_intake(_lines(spark, root), _rules(spark, root), rows, headers, reports.output_root(spark))
+
+
 def raw_tracker_load(spark: SparkSession, root: str) -> DataFrame:
     """Load raw exports by their headers, store the typed table and the rejected files, and return the table."""
     rows, headers = (tables.read_table(spark, root, name) for name in ("export_rows", "export_headers"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from samplefunnel.operators import extracts, grids, outbox, rules
 from samplefunnel.operators.sheet_html import sheet_html
-from samplefunnel.plans import mailing, reports
+from samplefunnel.plans import intake, mailing, reports
 from samplefunnel.sources import artifacts, exports, tables
 from tests.test_trends_and_exports import tracker
 
@@ -173,3 +173,22 @@ def test_more_rows_are_written_by_more_tasks_in_order(spark, delivered, tmp_path
         rows = [tuple(r) for part in parts for r in spark.read.parquet(str(part)).select("area_code", "request_id", "row_ord").collect()]
         assert len(rows) == 81 and rows == sorted(rows)
     assert counts[0] == 1 and counts[1] > 5
+
+
+def test_intake_refreshes_changed_zones_once(spark, delivered, tmp_path):
+    lines = tracker(spark, [{"request_id": "a", "zone_code": "ZN1"}, {"request_id": "b", "zone_code": "ZN2"}, {"request_id": "c", "zone_code": "ZN3"}])
+    names = ["request_id", "status", "zone_code", "area_code", "area_manager", "rep_email", "hcp_code"]
+    headers = spark.createDataFrame([(n.upper(), n, n in ("request_id", "status")) for n in names], "header string, column_name string, required boolean")
+    rows = [("new", 1, [n.upper() for n in names]), ("new", 2, ["d", "delivered", "ZN1", "A1", "Ann", "r", "h"]),
+            ("new", 3, ["b", "lost", "ZN4", "A1", "Ann", "r", "h"]),  # also takes ZN2's request out of 'delivered'
+            ("new", 4, [None, "delivered", "ZN3", "A1", "Ann", "r", "h"]), ("bad", 1, ["STATUS"]), ("bad", 2, ["x"])]
+    rows = spark.createDataFrame(rows, "path string, sheet_row long, cells array<string>")
+    got = intake.export_intake(lines, delivered, rows, headers, str(tmp_path))
+    assert {tuple(r) for r in got.collect()} == {("ZN1", 1, 1, 2, 1, 2, 0, 0, True), ("ZN2", 0, 1, 1, 1, 0, 0, 0, True),
+                                                 ("ZN3", 1, 1, 1, 1, 1, 0, 0, False), ("ZN4", 1, 0, 1, 0, 0, 0, 0, True)}
+    assert sorted(os.listdir(tmp_path / "intake/zone_summary"))[-3:] == ["group_key=ZN1", "group_key=ZN2", "group_key=ZN4"]
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/intake/exports/rejected").collect()] == [("bad", ["request_id"])]
+    held = spark.read.parquet(f"{tmp_path}/intake/tracker")
+    assert held.count() == 6 and held.filter("source_file = 'new'").agg(F.min("row_ord")).first()[0] > 2
+    again = intake.export_intake(held, delivered, rows, headers, str(tmp_path / "again"))
+    assert {(r["new_lines"], r["summary_changed"]) for r in again.collect()} == {(0, False)}

@@ -98,31 +98,79 @@ def _open_manifest(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("overwrite").parquet(path)
 
 
-def complete_zone_reports(lines: DataFrame, rules: DataFrame, run_id: str, as_of: dt.datetime,
-                          out_root: str) -> DataFrame:
-    """Write every zone summary (with totals) and zone extract of a run; return the manifest."""
-    spark = lines.sparkSession
+def _zone_reports(lines: DataFrame, rules: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All rows of a run's zone summaries and zone extracts, by ``group_key``, and their file names."""
     zone_facts = cut_lineage(facts.collapse(lines, rules))
     summary = funnel.zone_totals(funnel.zone_summary_from_facts(zone_facts))
-    extract = extracts.zone_extract(lines, rules)
     names = (file_names(dimensions.zone_labels(zone_facts), "zone_summary", "zone_code",
                         "zone_name", as_of)
              .unionByName(file_names(dimensions.extract_zone_labels(lines), "zone_extract",
                                      "zone_code", "zone_name", as_of)))
+    return summary.withColumn("group_key", F.col("zone_code")), extracts.zone_extract(lines, rules), names
+
+
+def complete_zone_reports(lines: DataFrame, rules: DataFrame, run_id: str, as_of: dt.datetime,
+                          out_root: str) -> DataFrame:
+    """Write every zone summary (with totals) and zone extract of a run; return the manifest."""
+    spark = lines.sparkSession
+    summary, extract, names = _zone_reports(lines, rules, as_of)
     base = f"{out_root.rstrip('/')}/{run_id}"
-    sum_path, ext_path = f"{base}/zone_summary", f"{base}/zone_extract"
     _open_manifest(spark, f"{base}/manifest_zone")
-    summary_rows = summary.withColumn("group_key", F.col("zone_code"))
-    _write_groups(summary_rows, sum_path, [F.col("group_key"), F.col("position")])
-    extracts.write_extracts(extract, ext_path, clean_zone_lines(lines).count())
-    manifest = (_manifest_part(spark, sum_path, summary_rows.schema, "zone_summary", run_id, names,
+    _write_groups(summary, f"{base}/zone_summary", [F.col("group_key"), F.col("position")])
+    extracts.write_extracts(extract, f"{base}/zone_extract", clean_zone_lines(lines).count())
+    return _zone_manifest(spark, base, run_id, summary.schema, extract.schema, names)
+
+
+def _zone_manifest(spark: SparkSession, base: str, run_id: str, summary: T.StructType, extract: T.StructType,
+                   names: DataFrame) -> DataFrame:
+    """Write the manifest of what lies in a run's folder, and return it."""
+    manifest = (_manifest_part(spark, f"{base}/zone_summary", summary, "zone_summary", run_id, names,
                                key="zone_code")
-                .unionByName(_manifest_part(spark, ext_path, extract.schema, "zone_extract",
+                .unionByName(_manifest_part(spark, f"{base}/zone_extract", extract, "zone_extract",
                                             run_id, names)))
     manifest.write.mode("overwrite").parquet(f"{base}/manifest_zone")
     return spark.read.parquet(f"{base}/manifest_zone").select(*MANIFEST_COLUMNS)
 
 
+def _stored_groups(spark: SparkSession, path: str, schema: T.StructType, key: str) -> DataFrame:
+    """The groups in a folder of written reports: their data rows, and when the last file was written."""
+    rows = spark.read.schema(schema).parquet(path).select(F.col(key).alias("group_key"), "_metadata.file_modification_time")
+    return rows.groupBy("group_key").agg(F.count(F.lit(1)).alias("stored_rows"),
+                                         F.max("file_modification_time").alias("modified_at"))
+
+
+def resume_zone_reports(lines: DataFrame, rules: DataFrame, run_id: str, as_of: dt.datetime, out_root: str) -> DataFrame:
+    """Finish an interrupted ``complete_zone_reports`` with the same parameters.
+
+    What each group should hold is compared with what lies on storage. Only groups that
+    are missing or have another number of rows are written, and the manifest once every
+    group is whole. Returns one row per group and kind: what was found, whether it was
+    written again, and what is stored now. Resuming a whole run writes no report.
+    """
+    spark = lines.sparkSession
+    summary, extract, names = _zone_reports(lines, rules, as_of)
+    base = f"{out_root.rstrip('/')}/{run_id}"
+    _open_manifest(spark, f"{base}/manifest_zone")
+    order = {"zone_summary": [F.col("group_key"), F.col("position")], "zone_extract": extracts.extract_order()}
+    reports = []
+    for kind, rows, key in (("zone_summary", cut_lineage(summary), "zone_code"), ("zone_extract", cut_lineage(extract), "group_key")):
+        path = f"{base}/{kind}"
+        write = lambda df, mode: (df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("group_key").parquet(path))
+        write(rows.limit(0), "append")  # the folder may not be there yet
+        stored = _stored_groups(spark, path, rows.schema, key)
+        found = (F.when(F.col("stored_rows").isNull(), "missing").when(F.col("stored_rows") != F.col("n_rows"), "incomplete")
+                 .otherwise("whole"))
+        groups = cut_lineage(rows.groupBy("group_key").agg(F.count(F.lit(1)).alias("n_rows"))
+                             .join(stored, "group_key", "left").select("group_key", "n_rows", found.alias("found")))
+        lacking = rows.join(groups.filter("found <> 'whole'").select("group_key"), "group_key", "left_semi").select(rows.columns)
+        n_tasks = max(1, -(-lacking.count() // extracts.ROWS_PER_TASK))
+        write(lacking.repartitionByRange(n_tasks, *order[kind]).sortWithinPartitions(*order[kind]), "overwrite")
+        reports.append(groups.join(_stored_groups(spark, path, rows.schema, key), "group_key").withColumn("kind", F.lit(kind)))
+    manifest = _zone_manifest(spark, base, run_id, summary.schema, extract.schema, names).select("kind", "group_key", "path")
+    return reports[0].unionByName(reports[1]).join(manifest, ["kind", "group_key"]).select(
+        "kind", "group_key", "n_rows", "found", (F.col("found") != "whole").alias("rewritten"), "stored_rows", "path", "modified_at")
+
+
 def complete_division_reports(lines: DataFrame, rules: DataFrame, run_id: str,
                               as_of: dt.datetime, out_root: str) -> DataFrame:
     """Write every division extract and division summary of a run; return the manifest."""

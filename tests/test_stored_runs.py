@@ -192,3 +192,28 @@ def test_intake_refreshes_changed_zones_once(spark, delivered, tmp_path):
     assert held.count() == 6 and held.filter("source_file = 'new'").agg(F.min("row_ord")).first()[0] > 2
     again = intake.export_intake(held, delivered, rows, headers, str(tmp_path / "again"))
     assert {(r["new_lines"], r["summary_changed"]) for r in again.collect()} == {(0, False)}
+
+
+def test_interrupted_run_is_finished(spark, delivered, tmp_path):
+    lines = tracker(spark, [{"request_id": str(i), "zone_code": f"ZN{i % 3}"} for i in range(12)])
+    run = lines, delivered, "run", AS_OF, str(tmp_path)
+    whole = {(r["kind"], r["group_key"]): r["n_rows"] for r in reports.complete_zone_reports(*run).collect()}
+    extract = tmp_path / "run/zone_extract"
+    kept = {p: p.stat().st_mtime_ns for p in extract.glob("group_key=ZN2/*.parquet")}
+    shutil.rmtree(extract / "group_key=ZN0")
+    two = spark.read.parquet(str(extract / "group_key=ZN1")).limit(2).toPandas()
+    shutil.rmtree(extract / "group_key=ZN1")
+    os.makedirs(extract / "group_key=ZN1")
+    two.to_parquet(extract / "group_key=ZN1/part-0.parquet")
+    shutil.rmtree(tmp_path / "run/zone_summary")
+
+    got = reports.resume_zone_reports(*run).collect()
+    assert {(r["kind"], r["group_key"]): r["n_rows"] for r in got} == whole and all(r["stored_rows"] == r["n_rows"] for r in got)
+    assert {r["group_key"]: (r["found"], r["rewritten"]) for r in got if r["kind"] == "zone_extract"} == {
+        "ZN0": ("missing", True), "ZN1": ("incomplete", True), "ZN2": ("whole", False)}
+    assert {r["found"] for r in got if r["kind"] == "zone_summary"} == {"missing"}
+    assert kept == {p: p.stat().st_mtime_ns for p in extract.glob("group_key=ZN2/*.parquet")}
+    assert spark.read.parquet(str(extract)).select("row_ord").distinct().count() == 12
+    files = {p: p.stat().st_mtime_ns for p in (tmp_path / "run").glob("zone_*/*/*.parquet")}
+    assert not any(r["rewritten"] for r in reports.resume_zone_reports(*run).collect())
+    assert files == {p: p.stat().st_mtime_ns for p in (tmp_path / "run").glob("zone_*/*/*.parquet")}

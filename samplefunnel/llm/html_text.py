@@ -15,10 +15,11 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TAG = re.compile(r"""<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^>]*(?:>|\Z)""", re.S)
-ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'=<>`]+)))?""")
+TAG = re.compile(r"""<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^>]*(?:>|\Z)""", re.S)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 SPACES = re.compile(r"[ \t\n\r\f]+")
 STYLE_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+#: Elements inside more others than this are laid out as part of them, if they show.
 MAX_DEPTH = 512
 MAX_PADDING = 40
 
@@ -128,6 +129,7 @@ class Page:
         self.root = Element("", Flow())
         self.open = [self.root]
         self.unseen_rules: set[str] = set()
+        self.buried, self.burials = "", 0  # an unseen element too deep to be kept open, and how many of its kind are
 
     def close(self) -> None:
         """Fold the innermost element into what is around it."""
@@ -171,7 +173,18 @@ class Page:
             if self.open[i].tag in within:
                 return
 
+    def end(self, tag: str) -> None:
+        if self.burials:
+            self.burials -= tag == self.buried
+        else:
+            self.close_open({tag}, set() if tag == "table" or tag in ("body", "html") else CELLS - {tag})
+
     def start(self, tag: str, raw: str) -> None:
+        if self.burials:
+            if not (self.buried == "p" and tag in CLOSES_P):
+                self.burials += tag == self.buried
+                return
+            self.burials = 0
         if tag in CLOSES:
             self.close_open(*CLOSES[tag])
         elif tag in CLOSES_P:
@@ -208,10 +221,12 @@ class Page:
                                for k in ("colspan", "rowspan"))
         if tag not in VOID and len(self.open) < MAX_DEPTH:
             self.open.append(e)
+        elif tag not in VOID and around.shown and not (shown and visible):
+            self.buried, self.burials = tag, 1
 
     def text(self, data: str) -> None:
         e = self.open[-1]
-        if e.shown and e.visible and data:
+        if e.shown and e.visible and data and not self.burials:
             e.flow.text(unescape(data), e.exact)
 
     def read(self, html: str) -> str:
@@ -221,7 +236,7 @@ class Page:
             at = m.end()
             tag = (m[2] or "").lower()
             if tag and m[1]:
-                self.close_open({tag}, set() if tag == "table" or tag in ("body", "html") else CELLS - {tag})
+                self.end(tag)
             elif tag:
                 self.start(tag, m[3])
                 if tag in RAW:

@@ -191,7 +191,7 @@ def tokenizer(path: str) -> MergeTokenizer:
 def add_ids(documents: DataFrame, path: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """Replace each text by its ids as bytes and, in the column ``decoded`` if one is named, the text they stand for.
 
-    Other columns that have these names already go. The tokenizer file must be
+    Columns that already had these names are left out. The tokenizer file must be
     readable on every executor. A few rows at a time are encoded and handed back, so
     that a task holds little beside the batch it is given.
     """

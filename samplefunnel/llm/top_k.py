@@ -8,7 +8,11 @@ scores from there up are kept and ties broken by id.
 
 from __future__ import annotations
 
+import heapq
+import sys
 from collections.abc import Iterator
+from functools import partial
+from operator import mul
 
 import numpy as np
 import pandas as pd
@@ -21,7 +25,9 @@ from .vectors import is_finite, ranked, search_blocks, top_of_rows
 
 BINS = 4096
 QUERY_ROWS = 512
+#: Whole numbers below this are exact as doubles.
 EXACT = 1 << 53
+LARGEST, LONG = sys.float_info.max, (1 << 63) - 1
 
 
 def _scores(asking: pd.DataFrame, queries: np.ndarray, ids: np.ndarray,
@@ -65,6 +71,16 @@ def _narrow(vectors: DataFrame, queries: DataFrame, width: int, k: int, n: int,
         (F.col("wanted") - F.coalesce("last.above", F.lit(0))).alias("wanted"))
 
 
+def _whole_scores(k: int, asking: pd.DataFrame, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Each query's k highest scores in a block, in whole numbers of any size: slow, for the few vectors that need it."""
+    rows = [[int(x) for x in vector] for vector in vectors]
+    for query_id, query in zip(asking["id"], queries):
+        query = [int(x) for x in query]
+        scores = ((-sum(map(mul, query, row)), other) for other, row in zip(ids.tolist(), rows) if other != query_id)
+        for score, other in heapq.nsmallest(k, scores):
+            yield pd.DataFrame({"query_id": [query_id], "id": [other], "score": [max(-LONG, min(LONG, -score))]})
+
+
 def top_k(table: DataFrame, is_query: Column, k: int = 5, scale: int = 256, key: str = "vec_id",
           vector: str = "embedding") -> DataFrame:
     """For each query row, the k highest scores among the other rows: ``query_id``, ``rank``, ``id``, ``score``.
@@ -72,15 +88,21 @@ def top_k(table: DataFrame, is_query: Column, k: int = 5, scale: int = 256, key:
     A component x counts as floor(scale * x), and the score is the inner product of
     these. Null, empty and non-finite vectors and rows with a null key take no part;
     vectors of different lengths don't meet. A query with fewer than k others gets all.
+    Very long vectors are scored apart; a score that no long holds becomes the nearest that one does.
     """
-    whole = F.transform(F.col(vector), lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    usable = (table.where(is_finite(F.col(vector)) & F.col(key).isNotNull())
-              .select(F.col(key).alias("id"), whole.alias("vector"), is_query.alias("asks")))
+    scaled = lambda x: x.cast("double") * scale
+    whole = F.transform(F.col(vector), lambda x: F.when(F.abs(scaled(x)) < EXACT, F.floor(scaled(x)).cast("double"))
+                        .otherwise(F.greatest(F.least(scaled(x), F.lit(LARGEST)), F.lit(-LARGEST))))
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    n, n_queries, largest = usable.agg(F.count("*"), F.count_if("asks"), F.max(square)).first()
+    every = (table.where(is_finite(F.col(vector)) & F.col(key).isNotNull())
+             .select(F.col(key).alias("id"), whole.alias("vector"), is_query.alias("asks")).withColumn("square", square))
+    # Scores of ordinary vectors are exact in doubles.
+    usable = every.where(F.col("square") < EXACT)
+    ordinary = F.col("square") < EXACT
+    n, n_queries, largest, n_large, n_large_queries = every.agg(
+        F.count_if(ordinary), F.count_if(ordinary & F.col("asks")), F.max(F.when(ordinary, F.col("square"))),
+        F.count_if(~ordinary), F.count_if(~ordinary & F.col("asks"))).first()
     bound = int(largest or 0) + 1
-    if bound >= EXACT:
-        raise OverflowError(f"scores up to {bound} can't be told apart exactly; choose a smaller scale")
     vectors, queries = usable.select("id", "vector"), usable.where("asks").select("id", "vector")
 
     span = 2 * bound + 1
@@ -95,5 +117,11 @@ def top_k(table: DataFrame, is_query: Column, k: int = 5, scale: int = 256, key:
             r, c = top_of_rows(scores, ids, k)
             yield pd.DataFrame({"query_id": rows["id"].to_numpy()[r], "id": ids[c], "score": scores[r, c].astype(np.int64)})
 
-    found = search_blocks(vectors, queries.join(ranges, "id"), keep, "query_id long, id long, score long", n, n_queries)
+    scores = "query_id long, id long, score long"
+    found = search_blocks(vectors, queries.join(ranges, "id"), keep, scores, n, n_queries)
+    if n_large:
+        large = every.where(~ordinary)
+        for some, asking, n_some, n_asking in ((large, usable, n_large, n_queries), (every, large, n + n_large, n_large_queries)):
+            found = found.unionByName(search_blocks(some.select("id", "vector"), asking.where("asks").select("id", "vector"),
+                                                    partial(_whole_scores, k), scores, n_some, n_asking))
     return ranked(found, k).select("query_id", "rank", "id", "score")

@@ -195,3 +195,15 @@ def test_visible_text():
     assert html_text.visible_text(None) is None and html_text.visible_text("") == ""
     assert html_text.visible_text("a < b <b") == "a < b"
     assert html_text.visible_text("<div>" * 5000 + "deep" + "<table><td>" * 900 + "x").split() == ["deep", "x"]
+
+
+def test_quotes_count_only_where_a_value_begins():
+    page = "<p title=it's>Hello</p><p>World's end</p><p title='a>b' data-x=\"c>d\">last</p><p title = 'x' alt=o'hidden>shown</p>"
+    assert html_text.visible_text(page).split("\n") == ["Hello", "", "World's end", "", "last", "", "shown"]
+
+
+def test_unseen_elements_stay_unseen_at_any_depth():
+    deep = "<div>" * 2000
+    page = (f"{deep}a<script>var x = '<b>';</script>b<div hidden>no<div>no</div>no</div>c<style>.y{{display:none}}</style>"
+            "<span class=y>no<br>no</span>d<p hidden>no<div>e</div><i style='visibility:hidden'>no</i>f") + "</div>" * 2000 + "g"
+    assert html_text.visible_text(page).split() == ["abcd", "e", "f", "g"]

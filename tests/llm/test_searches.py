@@ -46,6 +46,15 @@ def test_top_k_equals_brute_force(spark, odd_rows):
     assert sorted(map(tuple, got.collect())) == brute(odd_rows, 10, 5, whole, True)
 
 
+def test_top_k_with_very_long_vectors(spark, odd_rows):
+    rows = odd_rows + [(500, [400_000.0] * 8), (501, [-3e9, *map(float, range(7))]), (510, [2.0**50, 1.0, *[0.0] * 6]), (511, [2.0**50 + 1, *[0.0] * 7])]
+    limit = 2**63 - 1
+    whole = lambda a, b: max(-limit, min(limit, sum(math.floor(256 * x) * math.floor(256 * y) for x, y in zip(a, b))))
+    got = top_k.top_k(table(spark, rows), F.col("vec_id") % 10 == 0, k=5)
+    assert sorted(map(tuple, got.collect())) == brute(rows, 10, 5, whole, True)
+    assert top_k.top_k(table(spark, [(0, [1e308]), (1, [1e308])]), F.col("vec_id") == 0).first()["score"] == limit
+
+
 def test_top_k_across_blocks(spark, odd_rows, monkeypatch):
     from samplefunnel.llm import vectors
     monkeypatch.setattr(vectors, "VECTORS_AT_ONCE", 60)

@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samplefunnel.session import cut_lineage
@@ -26,6 +26,9 @@ from .components import connected_components
 
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 1 << 17
+#: Fingerprints in a list from which on not every pair is made, and in each block of such a list.
+LONG_LIST = 64
+BLOCK = 4096
 
 
 def fingerprint(text: str | None, shingle_words: int = 4) -> int:
@@ -71,26 +74,85 @@ def index_positions(min_matches: int) -> list[tuple[int, ...]]:
     return chosen
 
 
-def close_pairs(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
-    """All pairs (a < b) of the distinct longs in column ``fingerprint`` that
-    differ in 1 to ``max_bits`` bits (at most 7)."""
-    if not 0 <= max_bits <= 7:
-        raise ValueError("max_bits must be between 0 and 7: with more, no byte need match")
-    min_matches = 8 - max_bits
-    byte = lambda value, i: F.shiftrightunsigned(value, 8 * i).bitwiseAND(F.lit(255))
+def _byte(value: Column, i: int) -> Column:
+    return F.shiftrightunsigned(value, 8 * i).bitwiseAND(F.lit(255))
+
+
+def postings(fingerprints: DataFrame, min_matches: int) -> DataFrame:
+    """The index: each of the distinct longs in column ``fingerprint`` under the ``list`` of every set of positions."""
     lists = []
     for number, positions in enumerate(index_positions(min_matches)):
         key = F.lit(number).cast("long")
         for i in positions:
-            key = key * 256 + byte(F.col("fingerprint"), i)
+            key = key * 256 + _byte(F.col("fingerprint"), i)
         lists.append(key)
-    postings = fingerprints.select("fingerprint", F.explode(F.array(*lists)).alias("list"))
-    a, b = postings.withColumnRenamed("fingerprint", "a"), postings.withColumnRenamed("fingerprint", "b")
+    return fingerprints.select("fingerprint", F.explode(F.array(*lists)).alias("list"))
+
+
+def _pairs(index: DataFrame, max_bits: int) -> DataFrame:
+    """All pairs (a < b) that meet in a list, have enough matching bytes, and differ in few enough bits."""
+    a, b = index.withColumnRenamed("fingerprint", "a"), index.withColumnRenamed("fingerprint", "b")
     differing = F.col("a").bitwiseXOR(F.col("b"))
-    matches = sum(F.when(byte(differing, i) == 0, 1).otherwise(0) for i in range(8))
+    matches = sum(F.when(_byte(differing, i) == 0, 1).otherwise(0) for i in range(8))
     pairs = a.join(b, (a["list"] == b["list"]) & (F.col("a") < F.col("b"))
-                   & (matches >= min_matches) & (F.bit_count(differing) <= max_bits))
-    return pairs.select("a", "b").distinct()
+                   & (matches >= 8 - max_bits) & (F.bit_count(differing) <= max_bits))
+    return pairs.select("a", "b")
+
+
+def _check_bits(max_bits: int) -> None:
+    if not 0 <= max_bits <= 7:
+        raise ValueError("max_bits must be between 0 and 7: with more, no byte need match")
+
+
+def close_pairs(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
+    """All pairs (a < b) of the distinct longs in column ``fingerprint`` that
+    differ in 1 to ``max_bits`` bits (at most 7)."""
+    _check_bits(max_bits)
+    return _pairs(postings(fingerprints, 8 - max_bits), max_bits).distinct()
+
+
+def spanning_links(values: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of close fingerprints, one fewer than there are in each group that closeness connects."""
+    rest, waiting = values, values[:0]
+    ends: list[tuple[np.ndarray, np.ndarray]] = [(rest[:0], rest[:0])]
+    while len(rest):
+        if not len(waiting):
+            waiting, rest = rest[:1], rest[1:]
+        at, waiting = waiting[0], waiting[1:]
+        differing = rest ^ at
+        matches = (differing.view(np.uint8).reshape(-1, 8) == 0).sum(axis=1)
+        near = matches >= 8 - max_bits
+        near[near] = np.bitwise_count(differing[near].view(np.uint64)) <= max_bits
+        found, rest = rest[near], rest[~near]
+        ends.append((np.full(len(found), at), found))
+        waiting = np.concatenate([waiting, found])
+    a, b = map(np.concatenate, zip(*ends))
+    return a, b
+
+
+def close_links(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
+    """Pairs of close fingerprints that connect the same groups as ``close_pairs``, but not all of them.
+
+    Many near copies of one text share their lists. A list with over ``LONG_LIST`` of them
+    gives as many links as it takes to connect them, not every pair. It is cut into blocks,
+    and each two blocks are compared in a task of their own.
+    """
+    _check_bits(max_bits)
+    size = F.count(F.lit(1)).over(Window.partitionBy("list"))
+    index = postings(fingerprints, 8 - max_bits).withColumn("size", size)
+    short = _pairs(index.where(F.col("size") <= LONG_LIST).select("fingerprint", "list"), max_bits)
+
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("fingerprint"), blocks).cast("int")
+    others = F.filter(F.sequence(F.lit(0), blocks - 1), lambda i: (i != own) | (blocks == 1))
+    met = index.where(F.col("size") > LONG_LIST).select("fingerprint", "list", own.alias("own"), F.explode(others).alias("other"))
+
+    def link(block: pd.DataFrame) -> pd.DataFrame:
+        a, b = spanning_links(np.sort(block["fingerprint"].to_numpy(np.int64)), max_bits)  # so that lists give the same links
+        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    long = met.groupBy("list", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")).applyInPandas(link, "a long, b long")
+    return short.unionByName(long).distinct()
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text",
@@ -106,7 +168,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     """
     prints = cut_lineage(documents.select(F.col(key), fingerprint_column(F.col(text), shingle_words).alias("fingerprint")))
     classes = prints.groupBy("fingerprint").agg(F.min(key).alias("first_key"))
-    groups = connected_components(close_pairs(classes.select("fingerprint"), max_bits), "a", "b")
+    groups = connected_components(close_links(classes.select("fingerprint"), max_bits), "a", "b")
     rooted = (classes.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
               .withColumn("root", F.coalesce("root", "fingerprint")))
     names = rooted.groupBy("root").agg(F.min("first_key").alias("component_id"))

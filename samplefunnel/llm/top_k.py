@@ -76,9 +76,9 @@ def _whole_scores(k: int, asking: pd.DataFrame, queries: np.ndarray, ids: np.nda
     rows = [[int(x) for x in vector] for vector in vectors]
     for query_id, query in zip(asking["id"], queries):
         query = [int(x) for x in query]
-        scores = ((-sum(map(mul, query, row)), other) for other, row in zip(ids.tolist(), rows) if other != query_id)
+        scores = ((max(-LONG, min(LONG, -sum(map(mul, query, row)))), other) for other, row in zip(ids.tolist(), rows) if other != query_id)
         for score, other in heapq.nsmallest(k, scores):
-            yield pd.DataFrame({"query_id": [query_id], "id": [other], "score": [max(-LONG, min(LONG, -score))]})
+            yield pd.DataFrame({"query_id": [query_id], "id": [other], "score": [-score]})
 
 
 def top_k(table: DataFrame, is_query: Column, k: int = 5, scale: int = 256, key: str = "vec_id",

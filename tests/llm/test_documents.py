@@ -207,3 +207,19 @@ def test_unseen_elements_stay_unseen_at_any_depth():
     page = (f"{deep}a<script>var x = '<b>';</script>b<div hidden>no<div>no</div>no</div>c<style>.y{{display:none}}</style>"
             "<span class=y>no<br>no</span>d<p hidden>no<div>e</div><i style='visibility:hidden'>no</i>f") + "</div>" * 2000 + "g"
     assert html_text.visible_text(page).split() == ["abcd", "e", "f", "g"]
+
+
+def test_many_near_copies_give_few_links(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    flips = {sum(1 << int(b) for b in random.choice(24, 2, replace=False)) for _ in range(2000)}
+    near = {(1 << 40) ^ f for f in flips} | {(5 << 50) ^ 3 << i for i in range(30)}
+    values = sorted(near | set(random.integers(0, 2**62, 300).tolist()))
+    fingerprints = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    every = simhash.close_pairs(fingerprints)
+    groups = lambda pairs: sorted(map(tuple, components.connected_components(pairs, "a", "b").collect()))
+    want, n_pairs = groups(every), every.count()
+    for block in (4096, 40):  # in one block, and in several
+        monkeypatch.setattr(simhash, "BLOCK", block)
+        links = simhash.close_links(fingerprints)
+        assert links.exceptAll(every).count() == 0 and groups(links) == want
+        assert links.count() < (n_pairs / 5 if block == 4096 else n_pairs)

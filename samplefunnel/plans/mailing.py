@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from samplefunnel.operators import grids, outbox
 from samplefunnel.operators.sheet_html import sheet_html
+from samplefunnel.session import cut_lineage
 from samplefunnel.sources import artifacts
 
 
@@ -24,15 +25,15 @@ def latest_run_outbox(zones: DataFrame, manifest: DataFrame, cells: DataFrame, m
     as missing. A zone with several files gets the first by path, passing over summaries
     without a table. The message shows the summary as its sheet does.
     """
-    files = artifacts.newest_files(manifest)
+    files = cut_lineage(artifacts.newest_files(manifest))  # small tables that are used several times are stored
     summaries = files.filter("kind = 'zone_summary'")
-    cells = cells.join(summaries.select("path"), "path", "left_semi").filter(F.col("sheet") == grids.ZONE_SHEET)
-    located = grids.locate_table(cells)
+    cells = cut_lineage(cells.join(summaries.select("path"), "path", "left_semi").filter(F.col("sheet") == grids.ZONE_SHEET))
+    located = cut_lineage(grids.locate_table(cells))
     zone_file = ["report_root", "group_key"]
     summary = (summaries.join(located.filter("header_row is not null").select("path"), "path")
                .groupBy(*zone_file).agg(F.min("path").alias("summary_path")))
     extract = files.filter("kind = 'zone_extract'").groupBy(*zone_file).agg(F.min("path").alias("attachment"))
-    tables = sheet_html(cells, merges, located, grids.table_body(cells, located)).select(
+    tables = sheet_html(cells, merges, located, cut_lineage(grids.table_body(cells, located))).select(
         F.col("path").alias("summary_path"), "n_body_rows", "html")
 
     roots = files.select("report_root").distinct()

@@ -1,210 +1,332 @@
 """A quality filter: how surprising a text is to a model of trusted text.
 
-The model is an interpolated modified Kneser-Ney n-gram model over characters.
-Characters fall into 64 classes, so an n-gram is an integer below 64**n and the
-finished model has a fixed largest size, however much text it is trained on.
-Counts are gathered and joined in Spark, sharded by n-gram; every document gets
-its perplexity, and each language its own threshold.
+The model is an interpolated modified Kneser-Ney n-gram model over words. Its
+n-grams are counted, weighted and looked up in Spark, sharded by n-gram, so the
+model may grow with the trusted text. Every text gets a perplexity per word, and
+every language its own bounds, from quantiles over its trusted texts.
+
+Interpolation makes the log-probability of a text a plain sum. An n-gram that
+trusted text lacks has the probability of its ending times the weight that its
+beginning leaves to shorter n-grams. So each known n-gram gets one number, what
+it adds beyond its parts, and a text's total is the sum over the n-grams it holds.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samplefunnel.session import cut_lineage
+from samplefunnel.session import shared_folder
 
-from .common import broadcast_below
-
-ORDER = 4
-CLASSES = 64
-#: Characters of one text that are looked at together, and n-grams that a task holds before it adds them up.
+ORDER = 2
+#: Words with an id of their own, the most frequent ones of trusted text. Others share an id with words of like shape.
+VOCABULARY = 1 << 14
+#: Most n-grams (12 bytes each) that are sent to every task; texts are joined with the rest.
+FREQUENT = 1 << 21
+#: Words of typical text added to every document, so that a few words don't decide.
+PRIOR_WORDS = 20
+#: Characters of a text that are cut into words together, and n-grams that a task holds before it adds them up.
 CHARS_AT_ONCE = 1 << 18
 GRAMS_AT_ONCE = 1 << 21
-#: Characters of typical text added to every document, so that a few words don't decide.
-PRIOR_CHARS = 200
+
+ID_BITS = 20
+BEGIN, END, REPEATED, FIRST_SHAPE = 1, 2, 3, 4
+LENGTHS = 8
+FIRST_SIGN = FIRST_SHAPE + 20 * LENGTHS
+FIRST_WORD = FIRST_SHAPE + 25 * LENGTHS
+
+
+def _kinds() -> np.ndarray:
+    """The kind of each byte: 0 space, 1 small letter, 2 capital, 3 digit, 4 beyond ASCII, 5 any other sign."""
+    kinds = np.full(256, 5, np.uint8)
+    kinds[:33] = 0
+    kinds[127] = 0
+    kinds[ord("a"):ord("z") + 1] = 1
+    kinds[ord("A"):ord("Z") + 1] = 2
+    kinds[ord("0"):ord("9") + 1] = 3
+    kinds[128:] = 4
+    return kinds
 
 
-def _classes() -> np.ndarray:
-    """The class of each character below U+0250: letters of their own class, capitals
-    in one, digits in one, white space in two, other ASCII in 16, accented letters in 17."""
-    table = 47 + np.arange(0x250) % 17
-    table[:128] = 31 + np.arange(128) % 16
-    table[ord("a"):ord("z") + 1] = np.arange(26)
-    table[ord("A"):ord("Z") + 1] = 26
-    table[ord("0"):ord("9") + 1] = 27
-    table[[ord(" "), ord("\t"), 0xA0]] = 28
-    table[[ord("\n"), ord("\r")]] = 29
-    return table
+def _powers(base: int) -> np.ndarray:
+    """Powers of ``base`` modulo 2**64, for every byte that is looked at together."""
+    powers = np.full(4 * CHARS_AT_ONCE + 1, base, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers, dtype=np.uint64)
 
 
-CLASS_OF = _classes()
+KIND = _kinds()
+BYTE_VALUES = np.random.default_rng(64).integers(1, 1 << 63, 256, np.uint64)
+BASE = 0x9E3779B97F4A7C15
+UP, DOWN = _powers(BASE), _powers(pow(BASE, -1, 1 << 64))
 
 
-def grams(text: str) -> np.ndarray:
-    """The n-gram ending at each character, as integers; the text begins after line breaks."""
-    codes = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
-    kinds = np.where(codes < len(CLASS_OF), CLASS_OF[np.minimum(codes, len(CLASS_OF) - 1)], 47 + codes % 17)
-    kinds = np.concatenate([np.full(ORDER - 1, 29), kinds]).astype(np.int32)
-    n = len(codes)
-    return sum(kinds[i:i + n] << (6 * (ORDER - 1 - i)) for i in range(ORDER))
+def _parts(text: str) -> Iterator[str]:
+    """The text in parts of bounded length, cut at spaces (a longer run without any is cut where a part ends)."""
+    start = 0
+    while start < len(text):
+        end = start + CHARS_AT_ONCE
+        if end < len(text):
+            end = text.rfind(" ", start, end) + 1 or end
+        yield text[start:end]
+        start = end
 
 
-def _parts(text: str) -> Iterator[np.ndarray]:
-    """``grams`` of a text of any length, a bounded part at a time."""
-    for start in range(0, len(text), CHARS_AT_ONCE):
-        lead = min(start, ORDER - 1)
-        yield grams(text[start - lead:start + CHARS_AT_ONCE])[lead:]
+def words(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash and a shape for each word of a text.
 
+    A word is a run of letters and digits or a run of other signs; Chinese, Japanese and
+    Korean characters each begin a new one. The shape tells the kinds of the first and
+    last byte and the length, in powers of two.
+    """
+    hashes, shapes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for part in _parts(text):
+        data = np.frombuffer(part.encode("utf-8", "replace"), np.uint8)
+        kind = KIND[data]
+        group = np.minimum(kind, 1) + (kind == 5)
+        change = np.flatnonzero(np.diff(group, prepend=0, append=0) | np.append((data >= 0xE3) & (data <= 0xED), False))
+        start, end = change[:-1], change[1:]
+        in_word = group[start] > 0
+        start, end = start[in_word], end[in_word]
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * UP[:len(data)], dtype=np.uint64)])
+        mixed = (sums[end] - sums[start]) * DOWN[start]
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(BASE)
+        hashes.append((mixed ^ (mixed >> np.uint64(29))).view(np.int64))
+        length = np.minimum(np.log2(end - start).astype(np.int64), LENGTHS - 1)
+        shapes.append(((kind[start] - 1).astype(np.int64) * 5 + kind[end - 1] - 1) * LENGTHS + length)
+    return np.concatenate(hashes), np.concatenate(shapes)
+
+
+def word_ids(text: str, vocabulary: np.ndarray) -> np.ndarray:
+    """The text as ids, by the sorted hashes of the known words.
+
+    A word equal to the one before it, or to the one before that (signs apart), has an
+    id of its own: trusted text hardly repeats words so, whether they are known or not.
+    """
+    hashes, shapes = words(text)
+    ids = FIRST_SHAPE + shapes
+    again = np.zeros(len(ids), bool)
+    again[1:] = hashes[1:] == hashes[:-1]
+    again[2:] |= (hashes[2:] == hashes[:-2]) & (ids[2:] < FIRST_SIGN)
+    if len(vocabulary):
+        place = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
+        ids = np.where(vocabulary[place] == hashes, FIRST_WORD + place, ids)
+    return np.where(again, REPEATED, ids)
+
+
+def grams(ids: np.ndarray, length: int, order: int) -> np.ndarray:
+    """All n-grams of ``length`` words in a text, each packed into one integer.
+
+    The text stands between begin and end marks. N-grams below the highest order
+    include the one that ends with the begin mark, since the first word follows it.
+    """
+    framed = np.concatenate([np.full(order - 1, BEGIN), ids, [END]]).astype(np.int64)
+    first = order - 1 - (length < order)
+    n = len(framed) - first
+    return sum(framed[first - i:first - i + n] << (ID_BITS * i) for i in range(length))
 
-def count_grams(documents: DataFrame, text: str = "text") -> DataFrame:
-    """``gram`` and ``n`` over all texts; each task adds up its own, two million at a time."""
-    def tally(held: list[np.ndarray]) -> pa.RecordBatch:
+
+def _tally(texts: DataFrame, values) -> DataFrame:
+    """How often each integer that ``values`` finds in a text occurs (``gram``, ``n``); each task adds up its own first."""
+    def total(held: list[np.ndarray]) -> pa.RecordBatch:
         seen, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_pydict({"gram": seen.astype(np.int64), "n": n})
+        return pa.RecordBatch.from_pydict({"gram": seen, "n": n})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         size = 0
         for batch in batches:
-            for t in batch.column(0):
-                for part in _parts(t.as_py() or ""):
-                    held.append(part)
-                    size += len(part)
-                    if size >= GRAMS_AT_ONCE:
-                        yield tally(held)
-                        held, size = [], 0
+            for text in batch.column(0):
+                held.append(values(text.as_py() or ""))
+                size += len(held[-1])
+                if size >= GRAMS_AT_ONCE:
+                    yield total(held)
+                    held, size = [], 0
         if held:
-            yield tally(held)
+            yield total(held)
+
+    return texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
 
-    return (documents.select(F.col(text).alias("text")).mapInArrow(count, "gram long, n long")
-            .groupBy("gram").agg(F.sum("n").alias("n")))
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read again, so that Spark knows its size and can read it after a loss."""
+    folder = f"{shared_folder(df.sparkSession)}/language-model-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
 
-def _level(counts: DataFrame, lower: DataFrame | None, order: int) -> tuple[DataFrame, DataFrame]:
+def _level(counts: DataFrame, lower: DataFrame | None, order: int, ids: int) -> tuple[DataFrame, DataFrame]:
     """Probabilities of the seen n-grams of one order, and the weight each context leaves to the lower order.
 
     ``counts`` has ``gram`` and ``n``. The three discounts follow from how many
-    n-grams occur once, twice, three and four times.
+    n-grams occur once, twice, three and four times. ``gain`` is the log-probability
+    beyond what the context's weight and the lower order give already.
     """
     n1, n2, n3, n4 = counts.agg(*(F.count(F.when(F.col("n") == i, 1)) for i in (1, 2, 3, 4))).first()
     y = n1 / (n1 + 2 * n2) if n1 else 0.5
     discount = [min(max(i - (i + 1) * y * after / here, 0.05), i - 0.05) if here else 0.5 * i
                 for i, here, after in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
     taken = F.when(F.col("n") == 1, discount[0]).when(F.col("n") == 2, discount[1]).otherwise(discount[2])
-    grams = counts.select("gram", "n", taken.alias("taken"), F.expr("gram div 64").alias("context"))
-    contexts = grams.groupBy("context").agg(F.sum("n").alias("total"), F.sum("taken").alias("left"))
-    contexts = contexts.select("context", "total", (F.col("left") / F.col("total")).alias("back"))
-    joined = grams.join(contexts, "context").withColumn("suffix", F.col("gram") % CLASSES ** (order - 1))
-    below = F.lit(1 / CLASSES)
+    seen = counts.select("gram", "n", taken.alias("taken"), F.shiftright("gram", ID_BITS).alias("context"))
+    contexts = _stored(seen.groupBy("context").agg(F.sum("n").alias("total"), F.sum("taken").alias("left"))
+                       .select("context", "total", (F.col("left") / F.col("total")).alias("back")))
+    joined = seen.join(contexts, "context")
+    below = F.lit(1 / ids)
     if lower is not None:
-        joined = joined.join(lower.select(F.col("gram").alias("suffix"), F.col("p").alias("lower_p")), "suffix")
+        ending = F.col("gram").bitwiseAND((1 << ID_BITS * (order - 1)) - 1)
+        joined = joined.withColumn("ending", ending).join(
+            lower.select(F.col("gram").alias("ending"), F.col("p").alias("lower_p")), "ending")
         below = F.col("lower_p")
-    p = (F.col("n") - F.col("taken")) / F.col("total") + F.col("back") * below
-    return joined.select("gram", "n", p.alias("p")), contexts.select("context", "back")
+    share = F.col("back") * below
+    p = (F.col("n") - F.col("taken")) / F.col("total") + share
+    return (joined.select("gram", "n", p.alias("p"), F.log2(p / share).alias("gain")),
+            contexts.select(F.col("context").alias("gram"), F.log2("back").alias("back")))
 
 
 @dataclass
 class Model:
-    """``bits`` of surprise of every possible n-gram, and the ``usual`` bits in the text it was trained on."""
+    """What every task gets: known words, log-probabilities of single words, and the most frequent n-grams."""
 
-    bits: np.ndarray
+    order: int
+    vocabulary: np.ndarray
+    single: np.ndarray
+    frequent: np.ndarray
+    gains: np.ndarray
     usual: float
 
 
-def fit(documents: DataFrame, text: str = "text") -> Model:
-    """Train on the texts of ``documents``. The table has 64**4 numbers (64 MB).
+def fit(texts: DataFrame, order: int = ORDER, vocabulary: int = VOCABULARY,
+        frequent: int = FREQUENT) -> tuple[Model, DataFrame]:
+    """Train on all texts (the one column of ``texts``).
 
-    The highest order uses counts, the lower ones the number of different
-    characters seen before an n-gram. With no text, all n-grams are alike.
+    Returns the part of the model that every task gets, of bounded size, and the table
+    of all other n-grams (``gram``, ``gain``), which may be of any size. The highest
+    order uses counts, the lower ones the number of different words seen before an
+    n-gram. With no text, all words are alike. ``order`` is 2 or 3.
     """
-    counts = {ORDER: cut_lineage(count_grams(documents, text))}
-    for order in range(ORDER - 1, 0, -1):
-        shorter = (F.col("gram") % CLASSES**order).alias("gram")
-        counts[order] = cut_lineage(counts[order + 1].groupBy(shorter).agg(F.count("*").alias("n")))
-    table, lower = np.full(1, 1 / CLASSES, np.float32), None
-    for order in range(1, ORDER + 1):
-        seen, contexts = _level(counts[order], lower, order)
-        lower = cut_lineage(seen)
-        seen, contexts = lower.toPandas(), contexts.toPandas()
-        back = np.ones(CLASSES ** (order - 1), np.float32)
-        back[contexts["context"].to_numpy(np.int64)] = contexts["back"]
-        table = np.tile(table, CLASSES)
-        table.reshape(-1, CLASSES)[:] *= back[:, None]
-        table[seen["gram"].to_numpy(np.int64)] = seen["p"]
-    bits = -np.log2(np.maximum(table, np.float32(1e-12)))
-    usual = np.average(bits[seen["gram"]], weights=seen["n"]) if len(seen) else np.log2(CLASSES)
-    return Model(bits, float(usual))
-
-
-def perplexity_column(model: Broadcast[Model], text: Column) -> Column:
-    """Perplexity per character of each text, by a model that ``fit`` returned.
-
-    Null and empty texts get that of the usual text alone.
+    common = _tally(texts, lambda text: words(text)[0]).orderBy(F.desc("n"), "gram").limit(vocabulary)
+    known = np.sort(np.array([r["gram"] for r in common.select("gram").collect()], np.int64))
+    ids = FIRST_WORD + len(known)
+    counts = {order: _stored(_tally(texts, lambda text: grams(word_ids(text, known), order, order)))}
+    for length in range(order - 1, 0, -1):
+        ending = F.col("gram").bitwiseAND((1 << ID_BITS * length) - 1).alias("gram")
+        counts[length] = _stored(counts[length + 1].groupBy(ending).agg(F.count("*").alias("n")))
+
+    seen, left = {}, {}
+    for length in range(1, order + 1):
+        level, left[length - 1] = _level(counts[length], seen.get(length - 1), length, ids)
+        seen[length] = _stored(level)
+    # A single word that was never seen has the even share that the empty context leaves.
+    back = left[0].first()
+    single = np.full(ids, (back["back"] if back else 0) - np.log2(ids))
+    for row in seen[1].select("gram", F.log2("p").alias("p")).collect():
+        single[row["gram"]] = row["p"]
+    single[BEGIN] = 0
+    for row in left[1].collect():
+        single[row["gram"]] += row["back"]
+
+    tables = [seen[order].select("gram", "n", "gain")]
+    for length in range(2, order):
+        both = seen[length].join(left[length], "gram", "full")
+        tables.append(both.select("gram", F.coalesce("n", F.lit(1)).alias("n"),
+                                  (F.coalesce("gain", F.lit(0.0)) + F.coalesce("back", F.lit(0.0))).alias("gain")))
+    table = tables[0]
+    for other in tables[1:]:
+        table = _stored(table.unionByName(other))
+    # The smallest power of two such that n-grams at least so frequent fit the bound.
+    size = F.floor(F.log2("n"))
+    least, held = 64, 0
+    for power, n in sorted(table.groupBy(size).count().collect(), reverse=True):
+        held += n
+        if held > frequent:
+            break
+        least = power
+    often = table.where(size >= least).select("gram", "gain").toPandas().sort_values("gram")
+    usual = seen[order].agg(F.sum(F.col("n") * F.log2("p")) / F.sum("n")).first()[0]
+    model = Model(order, known, single, often["gram"].to_numpy(np.int64), often["gain"].to_numpy(np.float32),
+                  -np.log2(ids) if usual is None else usual)
+    return model, table.where(size < least).select("gram", "gain")
+
+
+def perplexities(texts: DataFrame, model: Model, rare: DataFrame) -> DataFrame:
+    """``text_key`` (``xxhash64`` of the text) and ``perplexity`` per word of each different text.
+
+    ``texts`` has the columns ``text_key`` and ``text``. Each text adds up its frequent
+    n-grams at once; the others are joined with the ``rare`` ones of the model. A text
+    that occurs many times is summed as often and divided by that number.
     """
-    def perplexity(text: str) -> float:
-        total = sum(float(model.value.bits[part].sum(dtype=np.float64)) for part in _parts(text))
-        return 2 ** ((total + model.value.usual * PRIOR_CHARS) / (len(text) + PRIOR_CHARS))
-
-    @F.arrow_udf("double")
-    def perplexities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array([perplexity(t.as_py() or "") for t in texts], pa.float64())
-
-    return perplexities(text)
-
+    sent = texts.sparkSession.sparkContext.broadcast(model)
 
-def thresholds(trusted: DataFrame, quantile: float = 0.995, margin: float = 1.1) -> DataFrame:
-    """Per language (column ``lang``), the perplexity above which a text is rejected:
-    ``margin`` times a high quantile over trusted texts (column ``perplexity``)."""
-    limit = F.percentile_approx("perplexity", quantile, 10_000) * margin
-    return trusted.groupBy("lang").agg(limit.alias("threshold"), F.count("*").alias("trusted"))
-
-
-def trusted_documents(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
-                      label: str = "quality", max_listed: int = 2_000_000) -> DataFrame:
-    """The documents with label 1. Up to ``max_listed`` keys are sent to the texts; more are joined by a shuffle."""
-    keys = labels.where(F.col(label) == 1).select(key).distinct()
-    return documents.join(broadcast_below(keys, max_listed), key, "left_semi")
-
-
-@dataclass
-class Filter:
-    """A trained model, each language's threshold, and the one for languages without trusted text."""
-
-    model: Broadcast[Model]
-    limits: dict[str | None, float]
-    other: float
-
-    def perplexity(self, text: Column) -> Column:
-        return perplexity_column(self.model, text)
-
-    def threshold(self, lang: Column) -> Column:
-        """The threshold of each row's language."""
-        chosen = F.lit(self.other)
-        for name, limit in self.limits.items():
-            chosen = F.when(lang.eqNullSafe(F.lit(name)), limit).otherwise(chosen)
-        return chosen
-
-
-def train_filter(documents: DataFrame, labels: DataFrame, max_languages: int = 200) -> Filter:
-    """Train on all documents labelled as good and set the thresholds from their perplexities.
-
-    ``documents`` has ``doc_id``, ``text`` and ``lang``; a null language is one of its
-    own. Languages beyond the ``max_languages`` with most trusted documents share the
-    threshold of all trusted text. Without trusted text nothing is rejected.
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = sent.value
+        for batch in batches:
+            out: list[tuple[np.ndarray, ...]] = []
+            for key, text in zip(batch.column(0).to_numpy(), batch.column(1)):
+                ids = word_ids(text.as_py() or "", m.vocabulary)
+                bits = m.single[grams(ids, 1, m.order)].sum()
+                held, times = np.unique(np.concatenate([grams(ids, n, m.order) for n in range(2, m.order + 1)]),
+                                        return_counts=True)
+                if len(m.frequent):
+                    place = np.minimum(np.searchsorted(m.frequent, held), len(m.frequent) - 1)
+                    found = m.frequent[place] == held
+                    bits += (m.gains[place[found]] * times[found]).sum(dtype=np.float64)
+                    held, times = held[~found], times[~found]
+                # A text's own row has a negative n-gram, which spreads such rows and meets no other.
+                own = np.int64(key) | np.int64(-1 << 63)
+                out.append((np.append(held, own), np.full(len(held) + 1, key), np.append(times, len(ids) + 1),
+                            np.append(np.zeros(len(held)), bits)))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)],
+                                                 ["gram", "text_key", "n", "bits"])
+
+    parts = texts.select("text_key", "text").mapInArrow(look_up, "gram long, text_key long, n long, bits double")
+    own = F.col("gram") < 0
+    joined = parts.join(rare, "gram", "left").where(own | F.col("gain").isNotNull())
+    sums = joined.groupBy("text_key").agg(
+        F.sum(F.when(own, F.col("bits")).otherwise(F.col("n") * F.col("gain"))).alias("bits"),
+        F.sum(F.when(own, F.col("n"))).alias("words"), F.count(F.when(own, 1)).alias("copies"))
+    surprise = -(F.col("bits") / F.col("copies") + model.usual * PRIOR_WORDS)
+    return sums.select("text_key", F.pow(2.0, surprise / (F.col("words") / F.col("copies") + PRIOR_WORDS)).alias("perplexity"))
+
+
+def assess(documents: DataFrame, labels: DataFrame, columns: list[str] | None = None, quantile: float = 0.995,
+           margin: float = 1.5, held_out: int = 5) -> DataFrame:
+    """Rate every document by a model of all documents whose label ``quality`` is 1.
+
+    ``documents`` has ``doc_id``, ``text`` and ``lang``. Returns one row for each of its
+    rows: ``doc`` (a struct of the named columns, by default all), ``perplexity``,
+    ``lowest``, ``highest`` and ``keep``. The bounds are quantiles over the trusted
+    texts of the language, widened by ``margin``: text may be too odd, and also too
+    predictable, as when words repeat. A model knows its own training text too well,
+    so one in ``held_out`` trusted texts is left out of it, and the upper bound comes from those.
+
+    A null language is one of its own; languages without such text get the bounds of
+    all languages together, and without any, everything is kept. Null and empty texts
+    are rated as nearly typical text. Repeated rows are rated alike.
     """
-    trusted = trusted_documents(documents.select("doc_id", "text", "lang"), labels)
-    context = documents.sparkSession.sparkContext
-    trained = fit(trusted)
-    model = context.broadcast(Model(trained.bits.astype(np.float16), trained.usual))  # half the memory on each worker
-    scored = cut_lineage(trusted.select("lang", perplexity_column(model, F.col("text")).alias("perplexity")))
-    known = thresholds(scored).orderBy(F.desc("trusted"), "lang").limit(max_languages).collect()
-    other = thresholds(scored.withColumn("lang", F.lit("any"))).first()
-    return Filter(model, {r["lang"]: r["threshold"] for r in known}, other["threshold"] if other else float("inf"))
+    key = F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")
+    good = labels.where(F.col("quality") == 1).select("doc_id").distinct()
+    trusted = documents.select("doc_id", "text", "lang").join(good, "doc_id", "left_semi")
+    left_out = F.pmod("text_key", F.lit(held_out)) == 0
+    model, rare = fit(trusted.select(key, "text").where(~left_out).select("text"))
+    scores = _stored(perplexities(documents.select(key, "text"), model, rare))
+
+    rated = trusted.select("lang", key).join(scores, "text_key")
+    unseen = F.when(left_out, F.col("perplexity"))
+    bounds = [(F.percentile_approx("perplexity", 1 - quantile, 10_000) / margin).alias("lowest"),
+              (F.percentile_approx(unseen, quantile, 10_000) * margin).alias("highest")]
+    by_language = _stored(rated.groupBy(F.col("lang").alias("of")).agg(*bounds))
+    lowest, highest = rated.agg(*bounds).first()
+    rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in columns or documents.columns)).alias("doc"),
+                            F.col("lang").alias("language"), key)
+    return (rows.join(scores, "text_key").join(by_language, F.col("language").eqNullSafe(F.col("of")), "left")
+            .select("doc", "perplexity",
+                    F.coalesce("lowest", F.lit(0.0 if lowest is None else lowest)).alias("lowest"),
+                    F.coalesce("highest", F.lit(float("inf") if highest is None else highest)).alias("highest"))
+            .withColumn("keep", F.col("perplexity").between(F.col("lowest"), F.col("highest"))))

@@ -97,12 +97,10 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's perplexity, its language's threshold, and whether it is kept."""
-    documents = read_table(spark, folder, "documents")
-    quality = language_model.train_filter(documents, read_table(spark, folder, "labels"))
-    scored = documents.select("doc_id", "lang", quality.perplexity(F.col("text")).alias("perplexity"),
-                              quality.threshold(F.col("lang")).alias("threshold"))
-    return scored.withColumn("keep", F.col("perplexity") <= F.col("threshold"))
+    """Every document's perplexity, the bounds of its language, and whether it is kept."""
+    rated = language_model.assess(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"),
+                                  ["doc_id", "lang"])
+    return rated.select("doc.*", "perplexity", "lowest", "highest", "keep")
 
 
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:

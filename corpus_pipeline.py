@@ -25,10 +25,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model of trusted text finds no more surprising than its language allows."""
+    """Keep the documents that are as surprising to a model of trusted text as trusted text of their language."""
     pass_few_texts(spark)
-    quality = language_model.train_filter(docs, read_table(spark, sf_dir, "labels"))
-    return docs.where(quality.perplexity(F.col("text")) <= quality.threshold(F.col("lang")))
+    return language_model.assess(docs, read_table(spark, sf_dir, "labels")).where("keep").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -247,9 +247,9 @@ def fit(texts: DataFrame, order: int = ORDER, vocabulary: int = VOCABULARY,
         if held > frequent:
             break
         least = power
-    often = table.where(size >= least).select("gram", "gain").toPandas().sort_values("gram")
+    often = table.where(size >= least).select("gram", F.col("gain").cast("float")).toArrow().sort_by("gram")
     usual = seen[order].agg(F.sum(F.col("n") * F.log2("p")) / F.sum("n")).first()[0]
-    model = Model(order, known, single, often["gram"].to_numpy(np.int64), often["gain"].to_numpy(np.float32),
+    model = Model(order, known, single, often["gram"].to_numpy(), often["gain"].to_numpy(),
                   -np.log2(ids) if usual is None else usual)
     return model, table.where(size < least).select("gram", "gain")
 

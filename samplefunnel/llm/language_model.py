@@ -311,7 +311,7 @@ def assess(documents: DataFrame, labels: DataFrame, columns: list[str] | None =
     are rated as nearly typical text. Repeated rows are rated alike.
     """
     key = F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")
-    good = labels.where(F.col("quality") == 1).select("doc_id").distinct()
+    good = _stored(labels.where(F.col("quality") == 1).select("doc_id").distinct())
     trusted = documents.select("doc_id", "text", "lang").join(good, "doc_id", "left_semi")
     left_out = F.pmod("text_key", F.lit(held_out)) == 0
     model, rare = fit(trusted.select(key, "text").where(~left_out).select("text"))

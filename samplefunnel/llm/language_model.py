@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from samplefunnel.session import shared_folder
 
+from .common import broadcast_below
+
 ORDER = 2
 #: Words with an id of their own, the most frequent ones of trusted text. Others share an id with words of like shape.
 VOCABULARY = 1 << 14
@@ -311,11 +313,11 @@ def assess(documents: DataFrame, labels: DataFrame, columns: list[str] | None =
     are rated as nearly typical text. Repeated rows are rated alike.
     """
     key = F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")
-    good = _stored(labels.where(F.col("quality") == 1).select("doc_id").distinct())
+    good = broadcast_below(_stored(labels.where(F.col("quality") == 1).select("doc_id").distinct()))
     trusted = documents.select("doc_id", "text", "lang").join(good, "doc_id", "left_semi")
     left_out = F.pmod("text_key", F.lit(held_out)) == 0
     model, rare = fit(trusted.select(key, "text").where(~left_out).select("text"))
-    scores = _stored(perplexities(documents.select(key, "text"), model, rare))
+    scores = broadcast_below(_stored(perplexities(documents.select(key, "text"), model, rare)))
 
     rated = trusted.select("lang", key).join(scores, "text_key")
     unseen = F.when(left_out, F.col("perplexity"))

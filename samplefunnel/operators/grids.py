@@ -5,6 +5,10 @@ ranges. These jobs fill merged ranges, find the summary table by its anchor
 header, read its body up to a run of blank rows, map header texts to
 summary fields and parse the counts. Each sheet's cells are grouped by
 (path, sheet); windows only ever span one sheet.
+
+Cells repeat so much that a file of them is a small part of their size in memory.
+Spark would take such a table for small enough to broadcast, so joins with cells
+ask for a sort-merge join.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samplefunnel.functions.text import strip_ws
+from samplefunnel.session import cut_lineage
 
 SHEET = ("path", "sheet")
 CELL = ("path", "sheet", "row", "col")
@@ -59,18 +64,18 @@ def fill_merged(cells: DataFrame, merges: DataFrame) -> DataFrame:
     ranges = merges.dropDuplicates(["path", "sheet", "min_row", "min_col", "max_row", "max_col"])
     top_left = cells.select("path", "sheet", F.col("row").alias("min_row"),
                             F.col("col").alias("min_col"), F.col("value").alias("_tl"))
-    valued = ranges.join(top_left, ["path", "sheet", "min_row", "min_col"])
+    valued = ranges.join(top_left.hint("merge"), ["path", "sheet", "min_row", "min_col"])
     covered = (valued
                .withColumn("row", F.explode(F.sequence("min_row", "max_row")))
                .withColumn("col", F.explode(F.sequence("min_col", "max_col")))
                .withColumn("_from", ~((F.col("row") == F.col("min_row"))
                                       & (F.col("col") == F.col("min_col")))))
-    covered = covered.groupBy(*CELL).agg(
-        F.min_by(F.struct(F.col("_tl").alias("value"), F.col("_from").alias("from_merge")),
-                 F.struct("min_row", "min_col")).alias("m")).select(*CELL, "m.value", "m.from_merge")
-    own = cells.join(covered.select(*CELL), list(CELL), "left_anti") \
-        .withColumn("from_merge", F.lit(False))
-    return covered.unionByName(own).select(*CELL, "value", "from_merge")
+    # A range's value goes before the cell's own; of several ranges, the first counts.
+    filled = covered.select(*CELL, F.struct(F.lit(0).alias("own"), "min_row", "min_col").alias("place"),
+                            F.struct(F.col("_tl").alias("value"), F.col("_from").alias("from_merge")).alias("v"))
+    own = cells.select(*CELL, F.struct(F.lit(1).alias("own"), F.col("row").alias("min_row"), F.col("col").alias("min_col")).alias("place"),
+                       F.struct("value", F.lit(False).alias("from_merge")).alias("v"))
+    return filled.unionByName(own).groupBy(*CELL).agg(F.min_by("v", "place").alias("v")).select(*CELL, "v.value", "v.from_merge")
 
 
 def _anchor(sheet: Column) -> Column:
@@ -87,37 +92,29 @@ def _is_total(value: Column) -> Column:
 
 def locate_table(cells: DataFrame) -> DataFrame:
     """Per sheet: the anchor header cell, the header width and the Total row."""
-    cells = distinct_cells(cells)
-    sheets = cells.select(*SHEET).distinct()
-    hits = cells.filter((F.col("row") >= 1) & (F.col("row") <= ANCHOR_ROWS)
-                        & F.col("value").contains(_anchor(F.col("sheet"))))
-    anchor = hits.groupBy(*SHEET).agg(F.min(F.struct("row", "col")).alias("a")).select(
-        *SHEET, F.col("a.row").alias("header_row"), F.col("a.col").alias("header_col"))
+    row, col, value = F.col("row"), F.col("col"), F.col("value")
+    hit = (row >= 1) & (row <= ANCHOR_ROWS) & value.contains(_anchor(F.col("sheet")))
+    anchor = F.min(F.when(hit, F.struct("row", "col"))).over(Window.partitionBy(*SHEET))
+    cells = distinct_cells(cells).withColumn("_a", anchor)
+    header_row, header_col = F.col("_a.row"), F.col("_a.col")
     # Header width: the run of consecutive non-blank cells starting at the anchor.
-    header_cells = (cells.join(anchor, list(SHEET))
-                    .filter((F.col("row") == F.col("header_row"))
-                            & (F.col("col") >= F.col("header_col")) & _non_blank(F.col("value"))))
-    rn = F.row_number().over(Window.partitionBy(*SHEET).orderBy("col"))
-    width = (header_cells.withColumn("_run", F.col("col") - rn)
-             .filter(F.col("_run") == F.col("header_col") - 1)
-             .groupBy(*SHEET).agg(F.count(F.lit(1)).cast("int").alias("n_headers")))
-    totals = (cells.join(anchor, list(SHEET))
-              .filter((F.col("row") > F.col("header_row")) & (F.col("col") == F.col("header_col"))
-                      & _is_total(F.col("value")))
-              .groupBy(*SHEET).agg(F.min("row").alias("total_row")))
-    return (sheets.join(anchor, list(SHEET), "left").join(width, list(SHEET), "left")
-            .join(totals, list(SHEET), "left")
-            .select(*SHEET, "header_row", "header_col",
-                    F.when(F.col("header_row").isNotNull(),
-                           F.coalesce(F.col("n_headers"), F.lit(0))).cast("int").alias("n_headers"),
-                    F.col("total_row").cast("int")))
+    in_header = F.coalesce((row == header_row) & (col >= header_col) & _non_blank(value), F.lit(False))
+    rn = F.row_number().over(Window.partitionBy(*SHEET, "_in_header").orderBy("col"))
+    cells = cells.withColumn("_in_header", in_header).withColumn("_rn", rn)
+    is_total = (row > header_row) & (col == header_col) & _is_total(value)
+    return cells.groupBy(*SHEET).agg(
+        F.first(header_row).cast("int").alias("header_row"), F.first(header_col).cast("int").alias("header_col"),
+        F.count_if(F.col("_in_header") & (col - F.col("_rn") == header_col - 1)).alias("_n"),
+        F.min(F.when(is_total, row)).cast("int").alias("total_row")).select(
+        *SHEET, "header_row", "header_col",
+        F.when(F.col("header_row").isNotNull(), F.col("_n")).cast("int").alias("n_headers"), "total_row")
 
 
 def table_body(cells: DataFrame, located: DataFrame, max_blank: int = 2) -> DataFrame:
     """Body rows below each header, up to the first run of ``max_blank`` empty rows."""
     cells = distinct_cells(cells)
     loc = located.filter(F.col("header_row").isNotNull())
-    in_table = (cells.join(loc, list(SHEET))
+    in_table = (cells.hint("merge").join(loc, list(SHEET))
                 .filter((F.col("row") > F.col("header_row"))
                         & (F.col("col") >= F.col("header_col"))
                         & (F.col("col") < F.col("header_col") + F.col("n_headers"))))
@@ -149,9 +146,13 @@ def _header_test(text: Column, alternatives: tuple[tuple[str, ...], ...]) -> Col
 
 def map_headers(cells: DataFrame, merges: DataFrame, located: DataFrame) -> DataFrame:
     """Per zone sheet: the column of each summary field, by ordered header-text tests."""
-    filled = fill_merged(cells, merges)
+    return _header_fields(fill_merged(cells, merges), located)
+
+
+def _header_fields(filled: DataFrame, located: DataFrame) -> DataFrame:
+    """``map_headers`` for cells whose merged ranges are filled."""
     loc = located.filter((F.col("sheet") == ZONE_SHEET) & F.col("header_row").isNotNull())
-    header = (filled.join(loc.select(*SHEET, "header_row"), list(SHEET))
+    header = (filled.hint("merge").join(loc.select(*SHEET, "header_row"), list(SHEET))
               .filter(F.col("row") == F.col("header_row"))
               .withColumn("_text", strip_ws("value")))
     field = None
@@ -169,15 +170,17 @@ def _as_int(value: Column) -> Column:
 
 def reload_summaries(cells: DataFrame, merges: DataFrame) -> DataFrame:
     """Zone summary sheets read back into typed rows, one per body row."""
-    located = locate_table(cells)
-    body = table_body(cells, located).filter(F.col("sheet") == ZONE_SHEET)
-    fields = map_headers(cells, merges, located)
-    filled = fill_merged(cells, merges)
+    in_zones = F.col("sheet") == ZONE_SHEET
+    cells = cut_lineage(distinct_cells(cells.filter(in_zones)))  # tables that are used several times are stored
+    located = cut_lineage(locate_table(cells))
+    filled = cut_lineage(fill_merged(cells, merges.filter(in_zones)))
     wanted = ("area_label", "area_manager", "requests_raised", "delivered", "rto")
-    values = (body.join(fields.filter(F.col("field").isin(*wanted)), list(SHEET))
-              .join(filled.select(*SHEET, "row", "col", "value"), [*SHEET, "row", "col"], "left"))
-    wide = values.groupBy(*SHEET, "row").pivot("field", list(wanted)).agg(F.first("value"))
-    out = body.join(wide, [*SHEET, "row"], "left")
+    columns = _header_fields(filled, located).groupBy(*SHEET).agg(
+        *[F.max(F.when(F.col("field") == name, F.col("col"))).alias(f"_{name}") for name in wanted])
+    body = table_body(cells, located).join(columns.hint("merge"), list(SHEET), "left")
+    values = body.join(filled.select(*SHEET, "row", "col", "value").hint("merge"), [*SHEET, "row"], "left")
+    out = values.groupBy(*SHEET, "row", "is_total").agg(
+        *[F.max(F.when(F.col("col") == F.col(f"_{name}"), F.col("value"))).alias(name) for name in wanted])
     return out.select(
         "path", "row",
         strip_ws("area_label").alias("area_label"), strip_ws("area_manager").alias("area_manager"),
@@ -191,13 +194,13 @@ def reload_division_summaries(cells: DataFrame, max_blank: int = 6) -> DataFrame
     cells = distinct_cells(cells)
     located = locate_table(cells).filter(F.col("sheet") == DIVISION_SHEET)
     body = table_body(cells, located, max_blank=max_blank)
-    header = (cells.join(located.filter(F.col("header_row").isNotNull()), list(SHEET))
+    header = (cells.hint("merge").join(located.filter(F.col("header_row").isNotNull()), list(SHEET))
               .filter(F.col("row") == F.col("header_row")))
     cols = header.groupBy(*SHEET).agg(
         F.min(F.when(F.col("value").contains("Requests Raised"), F.col("col"))).alias("_rr_col"),
         F.min(F.when(F.col("value").contains("RTO (I)"), F.col("col"))).alias("_rto_col"))
-    frame = body.join(located, list(SHEET)).join(cols, list(SHEET), "left")
-    values = frame.join(cells.select(*SHEET, "row", "col", "value"), [*SHEET, "row"], "left")
+    frame = body.hint("merge").join(located, list(SHEET)).join(cols.hint("merge"), list(SHEET), "left")
+    values = frame.join(cells.select(*SHEET, "row", "col", "value").hint("merge"), [*SHEET, "row"], "left")
     hc = F.col("header_col")
 
     def at(offset_or_col: Column) -> Column:

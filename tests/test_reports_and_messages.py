@@ -131,3 +131,16 @@ def test_reloaded_sheets_and_their_history(spark):
     history = trends.zone_report_history(files, reloaded)
     assert found(history, "run_id", "n_areas", "requests_raised", "delivered", "previous_run_id", "requests_raised_change") == [
         ("ZBM_Reports_20250101", 2, 7, 4, None, None), ("ZBM_Reports_20250201", 1, 9, 3, "ZBM_Reports_20250101", 2)]
+
+
+def test_no_cell_table_is_broadcast(spark, tmp_path):
+    header = ["Area Name", "ABM Name", "# Requests Raised", "Delivered (G)", "RTO (I)"]
+    cells = [cell for i in range(200) for cell in sheet(f"/r/{i}", header, ["IA1", "Ann", "5", "3", "1"])]
+    spark.createDataFrame(cells, CELLS).write.parquet(f"{tmp_path}/cells")  # few bytes for many cells
+    spark.createDataFrame([(f"/r/{i}", "ZBM", 4, 5, 1, 1) for i in range(200)], MERGES).write.parquet(f"{tmp_path}/merges")
+    cells, merges = spark.read.parquet(f"{tmp_path}/cells"), spark.read.parquet(f"{tmp_path}/merges")
+    located = grids.locate_table(cells)
+    for job in (located, grids.table_body(cells, located), grids.fill_merged(cells, merges), grids.map_headers(cells, merges, located),
+                grids.reload_summaries(cells, merges), grids.reload_division_summaries(cells)):
+        assert "Broadcast" not in job._jdf.queryExecution().executedPlan().toString()
+    assert grids.reload_summaries(cells, merges).count() == 200

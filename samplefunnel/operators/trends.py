@@ -89,7 +89,8 @@ def zone_report_history(artifacts: DataFrame, summaries: DataFrame) -> DataFrame
         *[F.coalesce(F.sum(F.when(~is_total, F.col(c))), F.lit(0)).alias(c) for c in figures])
     files = artifacts.filter(F.col("kind") == "zone_summary").withColumnRenamed("group_key", "zone_code")
     keys = ("report_root", "zone_code", "run_id")
-    chosen = (files.join(sums, "path").groupBy(*keys)
+    # Sums look small by the size of the cell files; there is one for each sheet ever published.
+    chosen = (files.join(sums.hint("merge"), "path").groupBy(*keys)
               .agg(F.min_by(F.struct("n_areas", *figures), "path").alias("f")).select(*keys, "f.*"))
     runs = Window.partitionBy("report_root", "zone_code").orderBy("run_id")
     return chosen.select(*keys, "n_areas", *figures, F.lag("run_id").over(runs).alias("previous_run_id"),

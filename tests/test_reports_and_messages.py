@@ -143,4 +143,9 @@ def test_no_cell_table_is_broadcast(spark, tmp_path):
     for job in (located, grids.table_body(cells, located), grids.fill_merged(cells, merges), grids.map_headers(cells, merges, located),
                 grids.reload_summaries(cells, merges), grids.reload_division_summaries(cells)):
         assert "Broadcast" not in job._jdf.queryExecution().executedPlan().toString()
-    assert grids.reload_summaries(cells, merges).count() == 200
+    reloaded = grids.reload_summaries(cells, merges)
+    files = reloaded.select(F.lit("/r").alias("report_root"), "path", F.col("path").alias("run_id"), F.lit("ZN1").alias("group_key"),
+                            F.lit("zone_summary").alias("kind"))
+    history = trends.zone_report_history(files, reloaded)
+    assert "Broadcast" not in history._jdf.queryExecution().executedPlan().toString()
+    assert history.count() == reloaded.count() == 200

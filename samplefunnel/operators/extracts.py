@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from samplefunnel.functions.dates import display_date
 from samplefunnel.operators.cleaning import clean_division_lines, clean_zone_lines, parse_dates
+from samplefunnel.operators.facts import collapse
 from samplefunnel.operators.rules import attach_status, final_status
 
 # Extract columns after group_key and row_ord, in file order.
@@ -65,18 +66,55 @@ def division_extract(lines: DataFrame, rules: DataFrame | None) -> DataFrame:
                       *DIVISION_EXTRACT_COLUMNS)
 
 
-def write_extracts(df: DataFrame, path: str, n_rows: int) -> None:
+def zone_parts(lines: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What ``zone_extract`` is made of, for ``write_extracts``: its lines as they are, and the statuses."""
+    return _parts(clean_zone_lines(lines, keep_all_columns=True), rules, "zone_code", ZONE_EXTRACT_COLUMNS)
+
+
+def division_parts(lines: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What ``division_extract`` is made of, for ``write_extracts``: its lines as they are, and the statuses."""
+    return _parts(clean_division_lines(lines, keep_all_columns=True), rules, "division_code", DIVISION_EXTRACT_COLUMNS)
+
+
+def _parts(kept: DataFrame, rules: DataFrame, code: str, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    rows = kept.select(F.col(code).alias("group_key"), "row_ord", *[c for c in columns if c != "final_status"])
+    statuses = collapse(kept, rules, (code, "area_code"), ())
+    return rows, statuses.select(F.col(code).alias("group_key"), "area_code", "request_id", "final_status")
+
+
+def _resolved_in_order(rows: DataFrame, statuses: DataFrame, n_tasks: int) -> DataFrame:
+    """Extract rows with their statuses and parsed dates, dealt out and sorted for writing.
+
+    Each status is laid before its request's lines in an area and dealt out with them. So
+    the lines, which are wide, are shuffled once, not once for their status and once to be
+    sorted. Lines without a request are keys of their own, and spread over the tasks.
+    """
+    both = rows.withColumn("_line", F.lit(True)).unionByName(statuses.withColumn("_line", F.lit(False)), allowMissingColumns=True)
+    no_request = F.col("request_id").isNull()
+    both = both.withColumns({"_no_request": no_request, "_own": F.when(no_request, F.col("row_ord"))})
+    request = ["group_key", "area_code", "_no_request", "request_id", "_own"]
+    status = F.first("final_status").over(Window.partitionBy(*request).orderBy("_line", "row_ord"))
+    filled = both.repartitionByRange(n_tasks, *request).withColumn("final_status", status).filter("_line")
+    return parse_dates(filled.sortWithinPartitions(*request, "_line", "row_ord")).drop("_line", "_no_request", "_own")
+
+
+def write_extracts(df: DataFrame, path: str, n_rows: int, statuses: DataFrame | None = None, whole: bool = True) -> None:
     """Write one sorted folder per ``group_key`` under ``path``, replacing earlier output.
 
     ``n_rows``, the number of rows of ``df``, sets the number of tasks, whatever the
     session's settings. They divide the full sort order (group_key, area_code,
     request_id, row_ord), so a large group gets many of them, its parts are in sort
-    order by part number, and a task retry rewrites only its own files.
+    order by part number, and a task retry rewrites only its own files. With ``statuses``,
+    ``df`` are lines still without one (see ``zone_parts``). Unless ``whole``, groups that
+    ``df`` lacks stay as they are.
     """
-    order = extract_order()
-    (df.repartitionByRange(max(1, -(-n_rows // ROWS_PER_TASK)), *order)
-       .sortWithinPartitions(*order)
-       .write.mode("overwrite")
+    order, n_tasks = extract_order(), max(1, -(-n_rows // ROWS_PER_TASK))
+    if statuses is None:
+        ordered = df.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+    else:
+        ordered = _resolved_in_order(df, statuses, n_tasks)
+    (ordered.write.mode("overwrite")
+       .option("partitionOverwriteMode", "static" if whole else "dynamic")
        .partitionBy("group_key")
        .parquet(path))
 

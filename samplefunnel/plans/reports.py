@@ -117,7 +117,8 @@ def complete_zone_reports(lines: DataFrame, rules: DataFrame, run_id: str, as_of
     base = f"{out_root.rstrip('/')}/{run_id}"
     _open_manifest(spark, f"{base}/manifest_zone")
     _write_groups(summary, f"{base}/zone_summary", [F.col("group_key"), F.col("position")])
-    extracts.write_extracts(extract, f"{base}/zone_extract", clean_zone_lines(lines).count())
+    rows, statuses = extracts.zone_parts(lines, rules)
+    extracts.write_extracts(rows, f"{base}/zone_extract", clean_zone_lines(lines).count(), statuses)
     return _zone_manifest(spark, base, run_id, summary.schema, extract.schema, names)
 
 
@@ -185,7 +186,8 @@ def complete_division_reports(lines: DataFrame, rules: DataFrame, run_id: str,
     sum_path, ext_path = f"{base}/division_summary", f"{base}/division_extract"
     _open_manifest(spark, f"{base}/manifest_division")
     _write_groups(summary, sum_path, [F.col("group_key")])
-    extracts.write_extracts(extract, ext_path, clean_division_lines(lines).count())
+    rows, statuses = extracts.division_parts(lines, rules)
+    extracts.write_extracts(rows, ext_path, clean_division_lines(lines).count(), statuses)
     manifest = (_manifest_part(spark, ext_path, extract.schema, "division_extract", run_id, names)
                 .unionByName(_manifest_part(spark, sum_path, summary.schema, "division_summary",
                                             run_id, names, key="division_code")))

@@ -217,3 +217,23 @@ def test_interrupted_run_is_finished(spark, delivered, tmp_path):
     files = {p: p.stat().st_mtime_ns for p in (tmp_path / "run").glob("zone_*/*/*.parquet")}
     assert not any(r["rewritten"] for r in reports.resume_zone_reports(*run).collect())
     assert files == {p: p.stat().st_mtime_ns for p in (tmp_path / "run").glob("zone_*/*/*.parquet")}
+
+
+def test_written_extracts_equal_the_resolved_ones(spark, delivered, tmp_path, monkeypatch):
+    monkeypatch.setattr(extracts, "ROWS_PER_TASK", 5)
+    # Requests in several areas and zones, one without an id, a late status without a rule, repeated lines.
+    lines = tracker(spark, [{"row_ord": i // 2, "request_id": None if i % 8 < 2 else f"R{i // 2 % 5}", "zone_code": f" ZN{i // 2 % 2}", "area_code": f"A{i // 2 % 3}",
+                             "division_code": "D1 ", "request_date": "02/01/2025", "status": "lost" if i // 2 == 17 else "delivered"} for i in range(40)])
+    for kind, parts_of, whole in (("zone", extracts.zone_parts, extracts.zone_extract), ("division", extracts.division_parts, extracts.division_extract)):
+        rows, statuses = parts_of(lines, delivered)
+        plan = extracts._resolved_in_order(rows, statuses, 8)._jdf.queryExecution().executedPlan().toString()
+        wide = [line for line in plan.splitlines() if "Exchange " in line and "rangepartitioning" in line]
+        assert len(wide) == 1 and "hashpartitioning(group_key" not in plan  # sorted as they were dealt out
+        extracts.write_extracts(rows, f"{tmp_path}/{kind}", 40, statuses)
+        want = whole(lines, delivered)
+        got = spark.read.schema(want.schema).parquet(f"{tmp_path}/{kind}").select(want.columns)
+        assert got.count() == 40 and got.exceptAll(want).count() == 0
+        for group in (tmp_path / kind).glob("group_key=*"):
+            parts = [spark.read.parquet(str(part)).collect() for part in sorted(group.glob("*.parquet"))]
+            order = [(r["area_code"], r["request_id"] is None, r["request_id"] or "", r["row_ord"]) for part in parts for r in part]
+            assert order == sorted(order)

@@ -64,9 +64,11 @@ def output_root(spark: SparkSession) -> str:
     return (spark.conf.get(CHECKPOINT_CONF, None) or shared_folder(spark)).rstrip("/") + "/reports"
 
 
-def _write_groups(df: DataFrame, path: str, sort_cols: list) -> None:
+def _write_groups(df: DataFrame, path: str, sort_cols: list, whole: bool = True) -> None:
+    """Write one folder per group. Unless ``whole``, groups that ``df`` lacks stay as they are."""
     (df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
-       .write.mode("overwrite").partitionBy("group_key").parquet(path))
+       .write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
+       .partitionBy("group_key").parquet(path))
 
 
 def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -152,21 +154,26 @@ def resume_zone_reports(lines: DataFrame, rules: DataFrame, run_id: str, as_of:
     summary, extract, names = _zone_reports(lines, rules, as_of)
     base = f"{out_root.rstrip('/')}/{run_id}"
     _open_manifest(spark, f"{base}/manifest_zone")
-    order = {"zone_summary": [F.col("group_key"), F.col("position")], "zone_extract": extracts.extract_order()}
+    extract_rows, statuses = extracts.zone_parts(lines, rules)
     reports = []
-    for kind, rows, key in (("zone_summary", cut_lineage(summary), "zone_code"), ("zone_extract", cut_lineage(extract), "group_key")):
+    for kind, rows, schema, key in (("zone_summary", cut_lineage(summary), summary.schema, "zone_code"),
+                                    ("zone_extract", extract_rows, extract.schema, "group_key")):
         path = f"{base}/{kind}"
-        write = lambda df, mode: (df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("group_key").parquet(path))
-        write(rows.limit(0), "append")  # the folder may not be there yet
-        stored = _stored_groups(spark, path, rows.schema, key)
+        # The folder may not be there yet.
+        spark.createDataFrame([], schema).write.mode("append").partitionBy("group_key").parquet(path)
+        stored = _stored_groups(spark, path, schema, key)
         found = (F.when(F.col("stored_rows").isNull(), "missing").when(F.col("stored_rows") != F.col("n_rows"), "incomplete")
                  .otherwise("whole"))
         groups = cut_lineage(rows.groupBy("group_key").agg(F.count(F.lit(1)).alias("n_rows"))
                              .join(stored, "group_key", "left").select("group_key", "n_rows", found.alias("found")))
-        lacking = rows.join(groups.filter("found <> 'whole'").select("group_key"), "group_key", "left_semi").select(rows.columns)
-        n_tasks = max(1, -(-lacking.count() // extracts.ROWS_PER_TASK))
-        write(lacking.repartitionByRange(n_tasks, *order[kind]).sortWithinPartitions(*order[kind]), "overwrite")
-        reports.append(groups.join(_stored_groups(spark, path, rows.schema, key), "group_key").withColumn("kind", F.lit(kind)))
+        missing = groups.filter("found <> 'whole'")
+        lacking = lambda df: df.join(missing.select("group_key"), "group_key", "left_semi").select(df.columns)
+        if kind == "zone_extract":
+            n_rows = missing.agg(F.sum("n_rows")).first()[0] or 0
+            extracts.write_extracts(lacking(rows), path, n_rows, lacking(statuses), whole=False)
+        else:
+            _write_groups(lacking(rows), path, [F.col("group_key"), F.col("position")], whole=False)
+        reports.append(groups.join(_stored_groups(spark, path, schema, key), "group_key").withColumn("kind", F.lit(kind)))
     manifest = _zone_manifest(spark, base, run_id, summary.schema, extract.schema, names).select("kind", "group_key", "path")
     return reports[0].unionByName(reports[1]).join(manifest, ["kind", "group_key"]).select(
         "kind", "group_key", "n_rows", "found", (F.col("found") != "whole").alias("rewritten"), "stored_rows", "path", "modified_at")

@@ -237,3 +237,12 @@ def test_written_extracts_equal_the_resolved_ones(spark, delivered, tmp_path, mo
             parts = [spark.read.parquet(str(part)).collect() for part in sorted(group.glob("*.parquet"))]
             order = [(r["area_code"], r["request_id"] is None, r["request_id"] or "", r["row_ord"]) for part in parts for r in part]
             assert order == sorted(order)
+
+
+def test_resuming_stores_no_copy_of_the_extract_lines(spark, delivered, tmp_path, monkeypatch):
+    stored, store = [], reports.cut_lineage
+    monkeypatch.setattr(reports, "cut_lineage", lambda df: stored.append(df.columns) or store(df))
+    lines = tracker(spark, [{"request_id": str(i), "zone_code": f"ZN{i % 3}"} for i in range(6)])
+    got = reports.resume_zone_reports(lines, delivered, "run", AS_OF, str(tmp_path)).collect()
+    assert len(got) == 6 and all(r["found"] == "missing" and r["stored_rows"] == r["n_rows"] for r in got)
+    assert stored and not any("docket_no" in columns for columns in stored)

@@ -34,8 +34,14 @@ def col_(c: str | Column) -> Column:
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode white space; inner spaces stay."""
-    return F.regexp_replace(col_(c), _EDGE_WS, "")
+    """Remove leading and trailing Unicode white space; inner spaces stay.
+
+    Texts that begin and end with a visible ASCII character, as most do, are told by
+    these two characters, which is much quicker than a regular expression.
+    """
+    c = col_(c)
+    bare = F.ascii(c).between(0x21, 0x7E) & F.ascii(F.substring(c, -1, 1)).between(0x21, 0x7E)
+    return F.when(bare, c).otherwise(F.regexp_replace(c, _EDGE_WS, ""))
 
 
 def norm(c: str | Column) -> Column:

@@ -8,6 +8,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from samplefunnel.functions import text
 from samplefunnel.operators import extracts, grids, outbox, rules
 from samplefunnel.operators.sheet_html import sheet_html
 from samplefunnel.plans import intake, mailing, reports
@@ -246,3 +247,9 @@ def test_resuming_stores_no_copy_of_the_extract_lines(spark, delivered, tmp_path
     got = reports.resume_zone_reports(lines, delivered, "run", AS_OF, str(tmp_path)).collect()
     assert len(got) == 6 and all(r["found"] == "missing" and r["stored_rows"] == r["n_rows"] for r in got)
     assert stored and not any("docket_no" in columns for columns in stored)
+
+
+def test_trimming_tells_bare_texts_from_spaced_ones(spark):
+    texts = [t for c in map(chr, [*range(1, 0x2100), 0x3000, 0x1F600]) for t in (c, f"{c}a", f"a{c}", f"a{c}b")] + ["", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert rows.filter(~text.strip_ws("t").eqNullSafe(F.regexp_replace("t", text._EDGE_WS, ""))).count() == 0

@@ -81,13 +81,15 @@ def attach_status(lines: DataFrame, resolved: DataFrame,
     """Give every line its request's final status; null request ids get nulls.
 
     A null request id joins under a key of its own row, so that such lines
-    spread over all partitions instead of hashing to one.
+    spread over all partitions instead of hashing to one. The join hashes the
+    statuses, one short row per request: a sort would spill the lines, which
+    are wide, and a broadcast would send every request to every task.
     """
     keyed = lines.withColumns({
         "_id": F.coalesce("request_id", F.lit("")),
         "_row": F.when(F.col("request_id").isNull(), F.monotonically_increasing_id()).otherwise(-1)})
     right = resolved.select(F.col("request_id").alias("_id"), F.lit(-1).cast("long").alias("_row"), *cols)
-    return keyed.join(right, ["_id", "_row"], "left").select(*lines.columns, *cols)
+    return keyed.join(right.hint("shuffle_hash"), ["_id", "_row"], "left").select(*lines.columns, *cols)
 
 
 def line_status(lines: DataFrame, rules: DataFrame) -> DataFrame:

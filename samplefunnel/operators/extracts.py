@@ -131,12 +131,19 @@ def displayed(c: str, dtype) -> Column:
 def column_widths(extract: DataFrame, columns: Sequence[str] = ZONE_EXTRACT_COLUMNS) -> DataFrame:
     """Per (group_key, column): longest displayed text or header, plus two, at most 50.
 
-    One aggregation per group computes every column's longest text at once
-    (map-side combined); only the small result is unpivoted.
+    Lines are joined to find their ``final_status``. It is measured apart, so that only
+    keys are shuffled for that join: Spark leaves it out where just the lines' own columns
+    are read, as these are combined where they are. Only the small result is unpivoted.
     """
     types = dict(extract.dtypes)
-    longest = extract.groupBy("group_key").agg(
-        *[F.max(F.length(displayed(c, types[c]))).alias(c) for c in columns])
+
+    def longest_texts(names: Sequence[str]) -> DataFrame:
+        return extract.groupBy("group_key").agg(*[F.max(F.length(displayed(c, types[c]))).alias(c) for c in names])
+
+    longest = longest_texts([c for c in columns if c != "final_status"])
+    if "final_status" in columns:
+        status = longest_texts(["final_status"]).withColumnRenamed("group_key", "_group")
+        longest = longest.join(status, F.col("group_key").eqNullSafe(F.col("_group"))).drop("_group")
     long_form = longest.unpivot("group_key", list(columns), "column_name", "longest")
     width = F.least(F.greatest(F.col("longest"), F.length("column_name")) + 2, F.lit(MAX_WIDTH))
     return long_form.select("group_key", "column_name", width.cast("int").alias("width"))

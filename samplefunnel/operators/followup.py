@@ -63,9 +63,10 @@ def item_demand(lines: DataFrame, rules: DataFrame) -> DataFrame:
     Repeated deliveries of a line count once. Lines whose date can't be read form a
     month of their own (null). The parts always add up to the quantity requested.
     """
-    once = lines.filter(F.col("item_code").isNotNull()).dropDuplicates(["row_ord"])
+    items = lines.filter(F.col("item_code").isNotNull()).withColumn("month", F.trunc(to_day("request_date"), "month"))
     statuses = final_status(lines, rules).select("request_id", "final_status")
-    demand = once.join(statuses, "request_id", "left").withColumn("month", F.trunc(to_day("request_date"), "month"))
+    once = items.select("row_ord", "item_code", "month", "request_id", "quantity").dropDuplicates(["row_ord"])
+    demand = once.join(statuses, "request_id", "left")
 
     def quantity(counts: Column) -> Column:
         return F.sum(F.when(counts, F.coalesce("quantity", F.lit(0))).otherwise(0).cast("decimal(28,0)")).cast("decimal(38,0)")
@@ -77,9 +78,17 @@ def item_demand(lines: DataFrame, rules: DataFrame) -> DataFrame:
     parts = {"delivered": in_bucket(status, "delivered"), "returned": in_bucket(status, "rto"),
              "cancelled": in_bucket(status, "cancelled"), "still_open": still_open, "unmapped": ~in_any_bucket(status)}
     per_month = demand.groupBy("item_code", "month").agg(
-        F.countDistinct("request_id").alias("n_requests"), F.countDistinct("hcp_code").alias("n_hcps"),
         quantity(F.lit(True)).alias("requested"), *[quantity(test).alias(name) for name, test in parts.items()])
-    names = once.groupBy("item_code").agg(first_nn("sku").alias("sku"))
+
+    def distinct(column: str, name: str) -> DataFrame:
+        counted = items.groupBy("item_code", "month").agg(F.countDistinct(column).alias(name))
+        return counted.withColumnsRenamed({"item_code": f"_item_{name}", "month": f"_month_{name}"})
+
+    # Counted one by one: together with the sums, each request and doctor would carry all of these in memory.
+    for column, name in (("request_id", "n_requests"), ("hcp_code", "n_hcps")):
+        same = (F.col("item_code") == F.col(f"_item_{name}")) & F.col("month").eqNullSafe(F.col(f"_month_{name}"))
+        per_month = per_month.join(distinct(column, name), same)
+    names = items.groupBy("item_code", "sku").agg(F.min("row_ord").alias("row_ord")).groupBy("item_code").agg(first_nn("sku").alias("sku"))
     return per_month.join(names, "item_code").select("item_code", "month", "sku", "n_requests", "n_hcps", "requested", *parts)
 
 

@@ -27,3 +27,13 @@ def test_widths_shuffle_only_keys_of_lines(spark, answers, capsys):
     widths = {r["column_name"]: r["width"] for r in out.collect()}
     assert len(widths) == len(extracts.ZONE_EXTRACT_COLUMNS)
     assert (widths["hcp_name"], widths["final_status"]) == (22, len("final_status") + 2)
+
+
+def test_item_demand_counts_without_copying_lines(spark, answers, capsys):
+    lines = tracker(spark, [
+        {"row_ord": i, "request_id": request, "hcp_code": hcp, "item_code": "I", "quantity": 2, "request_date": day, "status": "delivered"}
+        for i, request, hcp, day in ((1, "a", "h", "01/12/2024"), (2, "b", "h", "31/12/2024"), (2, "b", "h", "31/12/2024"), (3, None, None, "never"))])
+    out = followup.item_demand(lines, answers)
+    assert not any("Expand" in step for step in plan(out, capsys))
+    got = {str(r["month"]): (r["n_requests"], r["n_hcps"], int(r["requested"]), int(r["delivered"]), int(r["unmapped"])) for r in out.collect()}
+    assert got == {"2024-12-01": (2, 1, 4, 4, 0), "None": (0, 0, 2, 0, 2)}

@@ -25,9 +25,14 @@ def zone_labels(facts: DataFrame) -> DataFrame:
                  F.mode("zone_email", True).alias("zone_email")))
 
 
+def _variants(lines: DataFrame, *columns: str) -> DataFrame:
+    """Each combination of values once, where it comes first. It is found by hashing; first texts are found by sorting."""
+    return lines.groupBy(*columns).agg(F.min("row_ord").alias("row_ord"))
+
+
 def extract_zone_labels(lines: DataFrame) -> DataFrame:
     """Per cleaned zone code: the first trimmed zone name and first address in sheet order."""
-    kept = clean_zone_lines(lines, keep_all_columns=True)
+    kept = _variants(clean_zone_lines(lines, keep_all_columns=True), "zone_code", "zone_manager", "zone_email")
     return (kept.groupBy("zone_code")
             .agg(first_nn("zone_manager").alias("zone_name"),
                  first_nn("zone_email").alias("zone_email")))
@@ -35,7 +40,7 @@ def extract_zone_labels(lines: DataFrame) -> DataFrame:
 
 def division_labels(lines: DataFrame) -> DataFrame:
     """Per cleaned division code: the first affiliate and division name in sheet order."""
-    kept = clean_division_lines(lines)
+    kept = _variants(clean_division_lines(lines), "division_code", "affiliate", "division_name")
     return (kept.groupBy("division_code")
             .agg(first_nn("affiliate").alias("affiliate"),
                  first_nn("division_name").alias("division_name")))

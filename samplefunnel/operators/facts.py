@@ -5,12 +5,10 @@ first non-null value among its lines in ``row_ord`` order, so a fact can mix
 lines. The fact carries its request's final status, resolved over *all* the
 request's lines, whatever their keys.
 
-Plan: one line-level aggregation by (request_id, keys) that also collects
-each group's partial status set (map-side combined, so a hot key collapses
-before the shuffle); then a window over request_id unions the partial sets
-of a request, which shuffles only group-level rows; then a broadcast join
-with the compiled rules. Groups whose key is null take part in the status
-set and are dropped afterwards.
+Plan: lines are shuffled once, by request_id, with only the columns that facts
+need, and sorted once. A window over the request gives its status set, one over
+(request_id, keys) the facts; then a broadcast join with the compiled rules.
+Lines whose key is null take part in the status set and are dropped afterwards.
 """
 
 from __future__ import annotations
@@ -21,11 +19,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from samplefunnel.functions import sqltext
-from samplefunnel.functions.buckets import (REASON_CATEGORY_COLUMNS, classify_reason,
-                                            line_reason_categories)
-from samplefunnel.functions.text import first_nn, first_where, status_token
+from samplefunnel.functions.buckets import classify_reason, line_reason_categories
+from samplefunnel.functions.text import status_token
 from samplefunnel.operators.rules import resolve
 
+# All rows of a window's group.
+WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 ZONE_KEYS = ("zone_code", "area_code")
 DIVISION_KEYS = ("division_code",)
 
@@ -46,29 +46,21 @@ def collapse(lines: DataFrame, rules: DataFrame, keys: Sequence[str] = ZONE_KEYS
     (``_reason_cat``) rather than as text: reasons can be
     long remarks, and summaries need only the category.
     """
-    keyed = lines.filter(F.col("request_id").isNotNull())
-    extra = []
-    if reason_categories:
-        has_reason = F.col("rto_reason").isNotNull()
-        keyed = keyed.withColumns(line_reason_categories())
-        extra = [first_where(c, has_reason).alias(c) for c in REASON_CATEGORY_COLUMNS]
-    groups = keyed.groupBy("request_id", *keys).agg(
-        F.collect_set(status_token("status")).alias("_part_set"),
-        *[first_nn(c).alias(c) for c in values],
-        *extra,
-    )
-    per_request = Window.partitionBy("request_id")
-    groups = groups.withColumn(
-        "status_set",
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_part_set").over(per_request)))),
-    ).drop("_part_set")
-    resolved = resolve(groups, rules)
-    not_null_keys = F.lit(True)
-    for k in keys:
-        not_null_keys = not_null_keys & F.col(k).isNotNull()
-    return resolved.filter(not_null_keys).select(
-        "request_id", *keys, *values, *[e for e in REASON_CATEGORY_COLUMNS if reason_categories],
-        "final_status", "rule_matched")
+    categories = line_reason_categories() if reason_categories else {}
+    # A reason without a category is still the first one: a struct that holds null isn't null.
+    firsts = {c: F.when(F.col("rto_reason").isNotNull(), F.struct(category.alias("v"))) for c, category in categories.items()}
+    keyed = lines.filter(F.col("request_id").isNotNull()).select(
+        "request_id", *keys, "row_ord", *values, *[first.alias(c) for c, first in firsts.items()],
+        status_token("status").alias("_status"))
+    # Both windows need the same order, so that lines are sorted once.
+    per_request = Window.partitionBy("request_id").orderBy(*keys, "row_ord").rowsBetween(*WHOLE)
+    per_fact = Window.partitionBy("request_id", *keys).orderBy("row_ord")
+    groups = (keyed.withColumn("status_set", F.array_sort(F.collect_set("_status").over(per_request)))
+              .withColumns({c: F.first(c, ignorenulls=True).over(per_fact.rowsBetween(*WHOLE)) for c in (*values, *firsts)}
+                           | {"_line": F.row_number().over(per_fact)})
+              .filter("_line = 1").dropna(subset=list(keys)))
+    return resolve(groups, rules).select(
+        "request_id", *keys, *values, *[F.col(c)["v"].alias(c) for c in firsts], "final_status", "rule_matched")
 
 
 def request_fact(lines: DataFrame, rules: DataFrame) -> DataFrame:

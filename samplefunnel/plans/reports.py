@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from samplefunnel.functions.text import safe_name
-from samplefunnel.operators import dimensions, extracts, facts, funnel
+from samplefunnel.operators import dimensions, extracts, funnel
 from samplefunnel.operators.cleaning import clean_division_lines, clean_zone_lines
 from samplefunnel.session import CHECKPOINT_CONF, cut_lineage, shared_folder
 
@@ -83,12 +83,10 @@ def _manifest_part(spark: SparkSession, path: str, schema: T.StructType, kind: s
     ``key`` names the column that holds the group code inside the files; it
     is preferred to the folder name, which cannot carry an empty code.
     """
-    files = read_back(spark, path, schema).select(
-        F.col(key).alias("group_key"),
-        F.url_decode(F.replace(F.regexp_replace(F.input_file_name(), "/[^/]*$", ""),
-                               F.lit("+"), F.lit("%2B"))).alias("dir"))
-    per_group = files.groupBy("group_key").agg(F.count(F.lit(1)).alias("n_rows"),
-                                               F.min("dir").alias("path"))
+    rows = read_back(spark, path, schema).select(F.col(key).alias("group_key"), F.input_file_name().alias("file"))
+    files = rows.groupBy("group_key", "file").agg(F.count(F.lit(1)).alias("n"))
+    folder = F.url_decode(F.replace(F.regexp_replace("file", "/[^/]*$", ""), F.lit("+"), F.lit("%2B")))
+    per_group = files.groupBy("group_key").agg(F.sum("n").alias("n_rows"), F.min(folder).alias("path"))
     named = names.filter(F.col("kind") == kind).select("group_key", "file_name")
     return per_group.join(named, "group_key", "left").select(
         F.lit(run_id).alias("run_id"), F.lit(kind).alias("kind"), "group_key", "file_name",
@@ -102,7 +100,8 @@ def _open_manifest(spark: SparkSession, path: str) -> None:
 
 def _zone_reports(lines: DataFrame, rules: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
     """All rows of a run's zone summaries and zone extracts, by ``group_key``, and their file names."""
-    zone_facts = cut_lineage(facts.collapse(lines, rules))
+    labels = ("zone_manager", "zone_email", *funnel.ZONE_LABEL_VALUES)
+    zone_facts = cut_lineage(funnel.summary_facts(lines, rules, labels=labels))
     summary = funnel.zone_totals(funnel.zone_summary_from_facts(zone_facts))
     names = (file_names(dimensions.zone_labels(zone_facts), "zone_summary", "zone_code",
                         "zone_name", as_of)

@@ -37,3 +37,15 @@ def test_item_demand_counts_without_copying_lines(spark, answers, capsys):
     assert not any("Expand" in step for step in plan(out, capsys))
     got = {str(r["month"]): (r["n_requests"], r["n_hcps"], int(r["requested"]), int(r["delivered"]), int(r["unmapped"])) for r in out.collect()}
     assert got == {"2024-12-01": (2, 1, 4, 4, 0), "None": (0, 0, 2, 0, 2)}
+
+
+def test_facts_shuffle_lines_once(spark, answers, capsys):
+    lines = tracker(spark, [
+        {"row_ord": 1, "request_id": "a", "status": "return", "rto_reason": None, "rep_hq": None},
+        {"row_ord": 2, "request_id": "a", "status": "delivered", "rto_reason": "moved away", "rep_hq": "first"},
+        {"row_ord": 3, "request_id": "a", "status": "delivered", "rto_reason": "refused to accept", "rep_hq": "second"},
+        {"row_ord": 4, "request_id": "b", "status": "delivered", "zone_code": None}])
+    out = facts.collapse(lines, answers, values=("rep_hq",), reason_categories=True)
+    assert sum("Exchange hashpartitioning(request_id" in line for line in plan(out, capsys)) == 1
+    assert [(r["request_id"], r["rep_hq"], r["_reason_cat"], r["final_status"]) for r in out.collect()] == [
+        ("a", "first", None, "Partly returned")]

@@ -54,14 +54,14 @@ def zone_extract(lines: DataFrame, rules: DataFrame | None) -> DataFrame:
     line's own status stands in for the final status.
     """
     kept = clean_zone_lines(lines, keep_all_columns=True)
-    out = parse_dates(_with_status(kept, rules))
+    out = _with_status(parse_dates(kept), rules)  # days take less room in the join's shuffle than their texts
     return out.select(F.col("zone_code").alias("group_key"), "row_ord", *ZONE_EXTRACT_COLUMNS)
 
 
 def division_extract(lines: DataFrame, rules: DataFrame | None) -> DataFrame:
     """Cleaned division lines with final status, parsed dates and the zone columns."""
     kept = clean_division_lines(lines, keep_all_columns=True)
-    out = parse_dates(_with_status(kept, rules))
+    out = _with_status(parse_dates(kept), rules)
     return out.select(F.col("division_code").alias("group_key"), "row_ord",
                       *DIVISION_EXTRACT_COLUMNS)
 

@@ -49,3 +49,9 @@ def test_facts_shuffle_lines_once(spark, answers, capsys):
     assert sum("Exchange hashpartitioning(request_id" in line for line in plan(out, capsys)) == 1
     assert [(r["request_id"], r["rep_hq"], r["_reason_cat"], r["final_status"]) for r in out.collect()] == [
         ("a", "first", None, "Partly returned")]
+
+
+def test_days_are_parsed_before_lines_are_shuffled(spark, answers, capsys):
+    lines = tracker(spark, [{"row_ord": 1, "request_id": "a", "division_code": "D", "request_date": "31/12/2024"}])
+    steps = plan(extracts.division_extract(lines, answers), capsys)
+    assert any("Exchange hashpartitioning(_id" in step and "dd/MM/yyyy" in below for step, below in zip(steps, steps[1:]))
